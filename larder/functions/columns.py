@@ -51,9 +51,18 @@ def month_start(c: str | Column) -> Column:
     return F.trunc(col_of(c), "month")
 
 
+# Leading or trailing white space of any kind (Unicode-aware).
+SURROUNDING_WHITE_SPACE = r"(?U)^\s+|\s+$"
+
+
+def trim_white_space(c: str | Column) -> Column:
+    """Remove leading and trailing white space, Unicode white space included."""
+    return F.regexp_replace(col_of(c), SURROUNDING_WHITE_SPACE, "")
+
+
 def normalize_text(c: str | Column) -> Column:
     """Trim surrounding white space and lower-case, for matching."""
-    return F.lower(F.trim(col_of(c)))
+    return F.lower(trim_white_space(c))
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -15,9 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import customers as cust
+from larder.operators import history as hist
 from larder.operators import orders as ords
 from larder.operators import products as prods
+from larder.operators import quality as qual
 from larder.operators import staging as stg
+from larder.operators import timeseries as ts
 from larder.plans.build import MartBuild
 from larder.sources.readers import Sources
 
@@ -207,3 +210,188 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mask_pii(spark: SparkSession, source_dir: str) -> DataFrame:
     return cust.mask_pii(_build(spark, source_dir).dim_customer, salt="shop-salt")
+
+
+# --- quality checks -----------------------------------------------------------------
+
+def _staged_map(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    customers, products, orders, items = _staged(spark, source_dir)
+    return {"stg_customers": customers, "stg_products": products, "stg_orders": orders, "stg_order_items": items}
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qual.check_not_null(_staged_map(spark, source_dir))
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qual.check_unique(_staged_map(spark, source_dir))
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qual.check_accepted_values(_staged_map(spark, source_dir))
+
+
+def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All declared checks over a fresh build; the report is stored with the build.
+
+    Use :func:`larder.operators.quality.gate` (or the command line) to fail a
+    run on any failing check.
+    """
+    build = _build(spark, source_dir)
+    relations = {name: build.relation(name) for name, *_ in qual.DECLARED_CHECKS}
+    report = qual.suite_report(spark, relations)
+    return build.warehouse.write_table(report, build.namespace("fct_revenue"), "check_suite_report")
+
+
+def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return qual.check_relationships(s.lines, s.orders, s.products, s.customers)
+
+
+def check_positive_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return qual.check_positive_values(s.products, s.lines)
+
+
+def check_line_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qual.check_line_total(fct_order_items(spark, source_dir))
+
+
+def check_cancelled_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = _build(spark, source_dir)
+    stored = build.warehouse.write_table(
+        ords.fct_orders(build.stg_orders, build.stg_order_items), build.namespace("fct_revenue"), "fct_orders"
+    )
+    return qual.check_cancelled_revenue(stored)
+
+
+def check_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, _, orders, items = _staged(spark, source_dir)
+    return qual.check_order_totals(orders, items)
+
+
+def check_order_after_signup(spark: SparkSession, source_dir: str) -> DataFrame:
+    customers, _, orders, _ = _staged(spark, source_dir)
+    return qual.check_order_after_signup(orders, customers)
+
+
+def check_retired_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return qual.check_retired_products(s.lines, s.products)
+
+
+def check_email_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qual.check_email_format(_sources(spark, source_dir).customers)
+
+
+def check_order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qual.check_order_date_range(_sources(spark, source_dir).orders, as_of=dt.date(2026, 1, 1))
+
+
+FRESHNESS_SOURCES = ("shop_customers", "customer_updates", "shop_orders", "order_lines", "order_updates")
+
+
+def check_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return qual.check_source_freshness({name: s.table(name) for name in FRESHNESS_SOURCES})
+
+
+def check_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return qual.check_status_transitions(_sources(spark, source_dir).order_updates)
+
+
+RAW_TABLES = (
+    "shop_customers",
+    "customer_updates",
+    "shop_products",
+    "product_versions",
+    "shop_orders",
+    "order_lines",
+    "order_updates",
+)
+
+
+def check_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return qual.check_duplicate_rows({name: s.table(name) for name in RAW_TABLES})
+
+
+# --- history and change feeds ----------------------------------------------------------
+
+
+def current_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = _build(spark, source_dir)
+    s = build.sources
+    state = hist.current_order_state(s.orders, s.order_updates)
+    return build.warehouse.write_table(state, build.namespace("fct_revenue"), "current_orders")
+
+
+def current_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = _build(spark, source_dir)
+    s = build.sources
+    profile = hist.current_customer_profile(s.customers, s.customer_updates)
+    return build.warehouse.write_table(profile, build.namespace("customer_history"), "current_customer_profile")
+
+
+def scd2_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = _build(spark, source_dir)
+    history = hist.scd2_product_prices(build.sources.product_versions)
+    return build.warehouse.write_table(history, build.namespace("dim_product"), "product_price_history")
+
+
+def scd2_customer_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = _build(spark, source_dir)
+    s = build.sources
+    history = hist.scd2_customer_details(s.customers, s.customer_updates)
+    return build.warehouse.write_table(history, build.namespace("dim_customer"), "customer_detail_history")
+
+
+def price_realization(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = _build(spark, source_dir)
+    prices = build.warehouse.write_table(
+        hist.scd2_product_prices(build.sources.product_versions), build.namespace("dim_product"), "product_price_history"
+    )
+    return hist.price_realization(build.completed_lines, prices)
+
+
+def order_lifecycle_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hist.order_lifecycle_times(_sources(spark, source_dir).order_updates)
+
+
+def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return hist.late_arrivals({"order_updates": s.order_updates, "customer_updates": s.customer_updates})
+
+
+def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deduplicated lines with a reason; passing lines and quarantined lines stored apart."""
+    build = _build(spark, source_dir)
+    s = build.sources
+    checked = hist.clean_order_lines(s.lines, s.orders, s.products)
+    ns = build.namespace("completed_lines")
+    staged = build.warehouse.write_table(checked, ns, "order_lines_checked")
+    clean = build.warehouse.write_table(staged.where("reason IS NULL"), ns, "order_lines_clean")
+    quarantine = build.warehouse.write_table(staged.where("reason IS NOT NULL"), ns, "order_lines_quarantine")
+    return clean.unionByName(quarantine)
+
+
+# --- time series -------------------------------------------------------------------------
+
+
+def _daily(spark: SparkSession, source_dir: str):
+    _, _, orders, items = _staged(spark, source_dir)
+    return orders, ords.fct_daily_sales(ords.fct_orders(orders, items))
+
+
+def daily_sales_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders, daily = _daily(spark, source_dir)
+    return ts.daily_sales_filled(orders, daily)
+
+
+def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders, daily = _daily(spark, source_dir)
+    return ts.revenue_trend(ts.daily_sales_filled(orders, daily))
+
+
+def weekday_revenue_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ts.weekday_revenue_profile(_build(spark, source_dir).fct_revenue)

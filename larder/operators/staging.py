@@ -84,3 +84,34 @@ def dedupe_customers(customers: DataFrame) -> DataFrame:
         F.coalesce(F.col("_survivor"), F.col("customer_id")).alias("survivor_id"),
         F.coalesce(F.col("_size"), F.lit(1).cast("long")).alias("group_size"),
     )
+
+
+# --- Oracle SQL (DuckDB) ---
+
+STG_CUSTOMERS_SQL = "SELECT customer_id, first_name, last_name, email, city, created_at FROM shop_customers"
+STG_PRODUCTS_SQL = (
+    "SELECT product_id, product_name, category, CAST(price AS DECIMAL(18,2)) AS price, is_active FROM shop_products"
+)
+STG_ORDERS_SQL = (
+    "SELECT order_id, customer_id, order_date, status, CAST(total_amount AS DECIMAL(18,2)) AS total_amount "
+    "FROM shop_orders"
+)
+STG_ORDER_ITEMS_SQL = (
+    "SELECT order_item_id, order_id, product_id, quantity, CAST(unit_price AS DECIMAL(18,2)) AS unit_price "
+    "FROM order_lines"
+)
+
+NORMALIZE_TEXT_SQL = "SELECT customer_id, email, lower(trim(email)) AS email_normalized FROM shop_customers"
+
+DEDUPE_CUSTOMERS_SQL = """
+WITH keyed AS (SELECT customer_id, created_at, lower(trim(email)) AS e FROM shop_customers),
+grouped AS (
+    SELECT customer_id, e,
+           first_value(customer_id) OVER (PARTITION BY e ORDER BY created_at NULLS LAST, customer_id) AS survivor,
+           count(*) OVER (PARTITION BY e) AS size
+    FROM keyed)
+SELECT customer_id,
+       CASE WHEN e IS NULL THEN customer_id ELSE survivor END AS survivor_id,
+       CAST(CASE WHEN e IS NULL THEN 1 ELSE size END AS BIGINT) AS group_size
+FROM grouped
+"""

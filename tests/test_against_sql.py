@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from larder import jobs
-from larder.operators import customers, orders, products
+from larder.operators import customers, history, orders, products, quality, staging, timeseries
 from tests.conftest import assert_same_rows, data_dir
 
 PAIRS = [
@@ -41,6 +41,39 @@ PAIRS = [
     (jobs.basket_affinity_rules, products.BASKET_AFFINITY_RULES_SQL),
     (jobs.basket_size_by_category, products.BASKET_SIZE_BY_CATEGORY_SQL),
     (jobs.top_products_by_month, products.TOP_PRODUCTS_BY_MONTH_SQL),
+    (jobs.stg_customers, staging.STG_CUSTOMERS_SQL),
+    (jobs.stg_products, staging.STG_PRODUCTS_SQL),
+    (jobs.stg_orders, staging.STG_ORDERS_SQL),
+    (jobs.stg_order_items, staging.STG_ORDER_ITEMS_SQL),
+    (jobs.normalize_text, staging.NORMALIZE_TEXT_SQL),
+    (jobs.dedupe_customers, staging.DEDUPE_CUSTOMERS_SQL),
+    (jobs.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    (jobs.check_unique, quality.CHECK_UNIQUE_SQL),
+    (jobs.check_accepted_values, quality.CHECK_ACCEPTED_VALUES_SQL),
+    (jobs.check_suite, quality.CHECK_SUITE_SQL),
+    (jobs.check_relationships, quality.CHECK_RELATIONSHIPS_SQL),
+    (jobs.check_positive_values, quality.CHECK_POSITIVE_VALUES_SQL),
+    (jobs.check_line_total, quality.CHECK_LINE_TOTAL_SQL),
+    (jobs.check_cancelled_revenue, quality.CHECK_CANCELLED_REVENUE_SQL),
+    (jobs.check_order_totals, quality.CHECK_ORDER_TOTALS_SQL),
+    (jobs.check_order_after_signup, quality.CHECK_ORDER_AFTER_SIGNUP_SQL),
+    (jobs.check_retired_products, quality.CHECK_RETIRED_PRODUCTS_SQL),
+    (jobs.check_email_format, quality.CHECK_EMAIL_FORMAT_SQL),
+    (jobs.check_order_date_range, quality.CHECK_ORDER_DATE_RANGE_SQL),
+    (jobs.check_source_freshness, quality.CHECK_SOURCE_FRESHNESS_SQL),
+    (jobs.check_status_transitions, quality.CHECK_STATUS_TRANSITIONS_SQL),
+    (jobs.check_duplicate_rows, quality.CHECK_DUPLICATE_ROWS_SQL),
+    (jobs.current_order_state, history.CURRENT_ORDER_STATE_SQL),
+    (jobs.current_customer_profile, history.CURRENT_CUSTOMER_PROFILE_SQL),
+    (jobs.scd2_product_prices, history.SCD2_PRODUCT_PRICES_SQL),
+    (jobs.scd2_customer_details, history.SCD2_CUSTOMER_DETAILS_SQL),
+    (jobs.price_realization, history.PRICE_REALIZATION_SQL),
+    (jobs.order_lifecycle_times, history.ORDER_LIFECYCLE_TIMES_SQL),
+    (jobs.late_arrivals_report, history.LATE_ARRIVALS_REPORT_SQL),
+    (jobs.clean_order_lines, history.CLEAN_ORDER_LINES_SQL),
+    (jobs.daily_sales_filled, timeseries.DAILY_SALES_FILLED_SQL),
+    (jobs.revenue_trend, timeseries.REVENUE_TREND_SQL),
+    (jobs.weekday_revenue_profile, timeseries.WEEKDAY_REVENUE_PROFILE_SQL),
 ]
 
 
