@@ -21,6 +21,7 @@ from larder.operators import products as prods
 from larder.operators import quality as qual
 from larder.operators import staging as stg
 from larder.operators import timeseries as ts
+from larder.plans import incremental as inc
 from larder.plans.build import MartBuild
 from larder.sources.readers import Sources
 
@@ -395,3 +396,35 @@ def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_revenue_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return ts.weekday_revenue_profile(_build(spark, source_dir).fct_revenue)
+
+
+# --- incremental refreshes of the order fact ----------------------------------------------
+
+
+def incremental_orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start from the fact over the extract, then merge the feed in monthly batches of arrival."""
+    build = _build(spark, source_dir)
+    s = build.sources
+    items = stg.stg_order_items(s.lines)
+    merge = inc.OrderFactMerge(build.warehouse, build.namespace("fct_revenue"), buckets=32)
+    merge.initialize(stg.stg_orders(s.orders), items)
+    return inc.merge_in_arrival_batches(merge, s.order_updates, items, period="month")
+
+
+def incremental_orders_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = _build(spark, source_dir)
+    s = build.sources
+    items = stg.stg_order_items(s.lines)
+    ns = build.namespace("fct_revenue")
+    build.warehouse.write_table(ords.fct_orders(stg.stg_orders(s.orders), items), ns, "fct_orders_appended")
+    return inc.append_new_orders(build.warehouse, ns, "fct_orders_appended", s.order_updates, items)
+
+
+def incremental_orders_delete_insert(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = _build(spark, source_dir)
+    s = build.sources
+    items = stg.stg_order_items(s.lines)
+    orders = stg.stg_orders(s.orders)
+    ns = build.namespace("fct_revenue")
+    inc.store_by_month(build.warehouse, ns, "fct_orders_by_month", ords.fct_orders(orders, items))
+    return inc.replace_touched_months(build.warehouse, ns, "fct_orders_by_month", orders, s.order_updates, items)

@@ -381,3 +381,25 @@ SELECT order_item_id, order_id, product_id, quantity, unit_price, loaded_at,
             WHEN unit_price IS NULL OR unit_price <= 0 THEN 'bad_price' END AS reason
 FROM kept
 """
+
+
+def _incremental_sql() -> tuple[str, str]:
+    from larder.operators.orders import fct_orders_cte
+
+    rebuilt = (
+        f"WITH {CURRENT_ORDER_STATE_CTE},{fct_orders_cte('current_order_state')}\nSELECT * FROM fct_orders"
+    )
+    appended = f"""WITH {NEWEST_ORDER_CHANGES_CTE},
+headers AS (
+    SELECT order_id, customer_id, order_date, status FROM shop_orders
+    UNION ALL
+    SELECT order_id, customer_id, order_date, status FROM newest
+    WHERE op <> 'delete' AND order_id NOT IN (SELECT order_id FROM shop_orders)),{fct_orders_cte('headers')}
+SELECT * FROM fct_orders"""
+    return rebuilt, appended
+
+
+# The order fact over the merged current state, which the merge and the
+# delete+insert refreshes must both arrive at; and the append-only result.
+INCREMENTAL_ORDERS_MERGE_SQL, INCREMENTAL_ORDERS_APPEND_SQL = _incremental_sql()
+INCREMENTAL_ORDERS_DELETE_INSERT_SQL = INCREMENTAL_ORDERS_MERGE_SQL

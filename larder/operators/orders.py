@@ -214,21 +214,26 @@ fct_revenue AS (
     GROUP BY order_id, customer_id, order_date
 )"""
 
-FCT_ORDERS_CTE = """
+def fct_orders_cte(headers: str, name: str = "fct_orders") -> str:
+    """CTEs computing the order fact over the header relation ``headers``."""
+    return f"""
 line_totals AS (
     SELECT order_id, count(*) AS item_count,
            sum(CASE WHEN product_id IS NOT NULL
                     THEN CAST(quantity * CAST(unit_price AS DECIMAL(18,2)) AS DECIMAL(29,2)) END) AS line_revenue
     FROM order_lines WHERE order_id IS NOT NULL GROUP BY order_id
 ),
-fct_orders AS (
+{name} AS (
     SELECT o.order_id, o.customer_id, o.order_date, o.status,
            CAST(coalesce(t.item_count, 0) AS BIGINT) AS item_count,
            CAST(CASE WHEN o.status = 'completed' THEN coalesce(t.line_revenue, 0) ELSE 0 END AS DECIMAL(38,2))
                AS total_revenue
-    FROM shop_orders o LEFT JOIN line_totals t ON o.order_id = t.order_id
+    FROM {headers} o LEFT JOIN line_totals t ON o.order_id = t.order_id
 )"""
 
+
+FCT_ORDERS_CTE = fct_orders_cte("shop_orders")
+
 COMPLETED_LINES_SQL = f"WITH {COMPLETED_LINES_CTE}\nSELECT * FROM completed_lines"
 
 FCT_REVENUE_SQL = f"WITH {COMPLETED_LINES_CTE},{FCT_REVENUE_CTE}\nSELECT * FROM fct_revenue"

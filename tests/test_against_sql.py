@@ -74,6 +74,9 @@ PAIRS = [
     (jobs.daily_sales_filled, timeseries.DAILY_SALES_FILLED_SQL),
     (jobs.revenue_trend, timeseries.REVENUE_TREND_SQL),
     (jobs.weekday_revenue_profile, timeseries.WEEKDAY_REVENUE_PROFILE_SQL),
+    (jobs.incremental_orders_merge, history.INCREMENTAL_ORDERS_MERGE_SQL),
+    (jobs.incremental_orders_append, history.INCREMENTAL_ORDERS_APPEND_SQL),
+    (jobs.incremental_orders_delete_insert, history.INCREMENTAL_ORDERS_DELETE_INSERT_SQL),
 ]
 
 
