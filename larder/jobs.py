@@ -24,6 +24,7 @@ from larder.operators import timeseries as ts
 from larder.plans import incremental as inc
 from larder.plans.build import MartBuild
 from larder.sources.readers import Sources
+from larder.streaming import order_feed as feed
 
 
 def _build(spark: SparkSession, source_dir: str) -> MartBuild:
@@ -428,3 +429,60 @@ def incremental_orders_delete_insert(spark: SparkSession, source_dir: str) -> Da
     ns = build.namespace("fct_revenue")
     inc.store_by_month(build.warehouse, ns, "fct_orders_by_month", ords.fct_orders(orders, items))
     return inc.replace_touched_months(build.warehouse, ns, "fct_orders_by_month", orders, s.order_updates, items)
+
+
+# --- streaming over the order change feed -------------------------------------------------
+
+
+def _stream(spark: SparkSession, source_dir: str, sinks_for) -> None:
+    build = _build(spark, source_dir)
+    sinks = sinks_for(build)
+    transitions = feed.newest_change_transitions(feed.read_feed_stream(spark, source_dir))
+    feed.run_until_caught_up(transitions, sinks, build.warehouse.path("stream-checkpoints", "order_feed"))
+    return sinks
+
+
+def stream_apply_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the feed, read as a stream, into a current-orders table started from the extract."""
+
+    def sinks_for(build: MartBuild):
+        sink = feed.CurrentOrdersSink(build.warehouse, build.namespace("fct_revenue"))
+        sink.initialize(build.sources.orders)
+        return [sink]
+
+    (sink,) = _stream(spark, source_dir, sinks_for)
+    return sink.current()
+
+
+def stream_order_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per current status, maintained from the feed stream."""
+
+    def sinks_for(build: MartBuild):
+        sink = feed.VersionedTotalsSink(
+            build.warehouse, build.namespace("fct_revenue"), "order_status_counts", ("status",),
+            (("orders", "bigint"),), feed.status_deltas,
+        )
+        sink.initialize(spark)
+        return [sink]
+
+    (sink,) = _stream(spark, source_dir, sinks_for)
+    return sink.current()
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders and revenue per order date, maintained from the feed stream."""
+
+    def sinks_for(build: MartBuild):
+        s = build.sources
+        revenue = build.warehouse.write_table(
+            feed.order_revenue_from_lines(s.lines, s.products), build.namespace("fct_revenue"), "order_line_revenue"
+        )
+        sink = feed.VersionedTotalsSink(
+            build.warehouse, build.namespace("fct_revenue"), "daily_completed_revenue", ("order_date",),
+            (("completed_orders", "bigint"), ("revenue", "decimal(38,2)")), feed.daily_revenue_deltas(revenue),
+        )
+        sink.initialize(spark)
+        return [sink]
+
+    (sink,) = _stream(spark, source_dir, sinks_for)
+    return sink.current()

@@ -10,6 +10,7 @@ import pytest
 
 from larder import jobs
 from larder.operators import customers, history, orders, products, quality, staging, timeseries
+from larder.streaming import order_feed
 from tests.conftest import assert_same_rows, data_dir
 
 PAIRS = [
@@ -77,6 +78,9 @@ PAIRS = [
     (jobs.incremental_orders_merge, history.INCREMENTAL_ORDERS_MERGE_SQL),
     (jobs.incremental_orders_append, history.INCREMENTAL_ORDERS_APPEND_SQL),
     (jobs.incremental_orders_delete_insert, history.INCREMENTAL_ORDERS_DELETE_INSERT_SQL),
+    (jobs.stream_apply_order_updates, order_feed.STREAM_APPLY_ORDER_UPDATES_SQL),
+    (jobs.stream_order_status_counts, order_feed.STREAM_ORDER_STATUS_COUNTS_SQL),
+    (jobs.stream_daily_revenue, order_feed.STREAM_DAILY_REVENUE_SQL),
 ]
 
 
