@@ -14,8 +14,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators import approx as approx_ops
 from larder.operators import customers as cust
 from larder.operators import history as hist
+from larder.operators import identity as ident
 from larder.operators import orders as ords
 from larder.operators import products as prods
 from larder.operators import quality as qual
@@ -486,3 +488,19 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
     (sink,) = _stream(spark, source_dir, sinks_for)
     return sink.current()
+
+
+# --- identity and approximate aggregates ---------------------------------------------------
+
+
+def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _sources(spark, source_dir)
+    return ident.customer_identity_resolution(s.customers, s.customer_updates)
+
+
+def approx_buyers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_ops.approx_buyers_per_month(stg.stg_orders(_sources(spark, source_dir).orders))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx_ops.approx_order_value_quantiles(_build(spark, source_dir).fct_revenue)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from larder import jobs
-from larder.operators import customers, history, orders, products, quality, staging, timeseries
+from larder.operators import approx, customers, history, identity, orders, products, quality, staging, timeseries
 from larder.streaming import order_feed
 from tests.conftest import assert_same_rows, data_dir
 
@@ -81,6 +81,8 @@ PAIRS = [
     (jobs.stream_apply_order_updates, order_feed.STREAM_APPLY_ORDER_UPDATES_SQL),
     (jobs.stream_order_status_counts, order_feed.STREAM_ORDER_STATUS_COUNTS_SQL),
     (jobs.stream_daily_revenue, order_feed.STREAM_DAILY_REVENUE_SQL),
+    (jobs.customer_identity_resolution, identity.CUSTOMER_IDENTITY_RESOLUTION_SQL),
+    (jobs.approx_heavy_products, approx.APPROX_HEAVY_PRODUCTS_SQL),
 ]
 
 
