@@ -25,6 +25,7 @@ from larder.operators import staging as stg
 from larder.operators import timeseries as ts
 from larder.plans import incremental as inc
 from larder.plans.build import MartBuild
+from larder.plans.publish import publish_layers as publish
 from larder.sources.readers import Sources
 from larder.streaming import order_feed as feed
 
@@ -504,3 +505,16 @@ def approx_buyers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_ops.approx_order_value_quantiles(_build(spark, source_dir).fct_revenue)
+
+
+# --- publishing ----------------------------------------------------------------------------
+
+
+def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish all three layers into the 'dev' namespaces and check them.
+
+    Returns the published relations; the check verdicts are stored beside the
+    marts, and :func:`larder.plans.publish.publish_layers` reports whether the
+    run passed.
+    """
+    return publish(spark, source_dir, environment="dev").relations

@@ -156,12 +156,15 @@ def check_accepted_values(staged: Mapping[str, DataFrame]) -> DataFrame:
 def suite_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate every declared check over the built relations.
 
-    One row per check: failures are NULL rows (not_null), repeated values
+    Relations missing from ``relations`` are skipped. One row per check:
+    failures are NULL rows (not_null), repeated values
     (unique) or distinct unaccepted values (accepted_values); status is
     'fail' when failures > 0.
     """
     frames = []
     for name, not_null, unique, accepted in DECLARED_CHECKS:
+        if name not in relations:
+            continue
         df = relations[name]
         frames.append(null_counts(df, name, not_null).withColumn("check_name", F.lit(NOT_NULL)))
         if unique:

@@ -191,3 +191,35 @@ def relation_counts(build: MartBuild, names: list[str]) -> DataFrame:
 
 def stored_row_count(df: DataFrame) -> int:
     return df.select(F.count(F.lit(1))).first()[0]
+
+
+# --- Oracle SQL (DuckDB) ---
+
+
+def _relation_counts_sql(namespaces: dict[str, str] | None) -> str:
+    from larder.operators.customers import CUSTOMER_HISTORY_CTE
+    from larder.operators.orders import COMPLETED_LINES_CTE, FCT_REVENUE_CTE
+
+    sources = {
+        "stg_customers": "shop_customers",
+        "stg_products": "shop_products",
+        "stg_orders": "shop_orders",
+        "stg_order_items": "order_lines",
+        "completed_lines": "completed_lines",
+        "customer_history": "customer_history",
+        "fct_revenue": "fct_revenue",
+        "fct_customer_orders": "customer_history",
+        "dim_customer": "shop_customers",
+        "dim_product": "shop_products",
+    }
+    parts = []
+    for name, layer, materialization in RELATIONS:
+        middle = f"'{namespaces[layer]}' AS namespace" if namespaces else f"'{layer}' AS layer, '{materialization}' AS materialization"
+        parts.append(
+            f"SELECT '{name}' AS relation_name, {middle}, CAST(count(*) AS BIGINT) AS row_count FROM {sources[name]}"
+        )
+    return f"WITH {COMPLETED_LINES_CTE},{FCT_REVENUE_CTE},{CUSTOMER_HISTORY_CTE}\n" + "\nUNION ALL\n".join(parts)
+
+
+BUILD_MARTS_SQL = _relation_counts_sql(None)
+PUBLISH_LAYERS_SQL = _relation_counts_sql({layer: f"dev_{layer}" for layer in LAYERS})

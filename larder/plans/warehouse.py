@@ -111,6 +111,26 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ({pairs})")
         return self.spark.table(target)
 
+    def replace_table(
+        self,
+        df: DataFrame,
+        namespace: str,
+        name: str,
+        partition_by: tuple[str, ...] = (),
+        properties: dict[str, str] | None = None,
+    ) -> DataFrame:
+        """Write a new version under a temporary name, then swap it in.
+
+        If computing or writing the rows fails (a value that does not parse,
+        a lost job), the previous version of the table stays in place.
+        """
+        incoming = f"{name}__incoming"
+        self.drop(namespace, incoming)
+        self.write_table(df, namespace, incoming, partition_by=partition_by, properties=properties)
+        self.drop(namespace, name)
+        self.rename(namespace, incoming, name)
+        return self.table(namespace, name)
+
     def write_mart(
         self,
         df: DataFrame,
@@ -127,7 +147,15 @@ class Warehouse:
         problems = contract_mismatches(df.schema, contract)
         if problems:
             raise ContractViolation(f"{namespace}.{name}: " + "; ".join(problems))
-        return self.write_table(df, namespace, name, properties=properties)
+        return self.replace_table(df, namespace, name, properties=properties)
+
+    def offer_mart(self, df: DataFrame, namespace: str, name: str, contract: T.StructType) -> bool:
+        """Store the mart if it matches its contract; report whether it was stored."""
+        try:
+            self.write_mart(df, namespace, name, contract)
+        except ContractViolation:
+            return False
+        return True
 
     def table(self, namespace: str, name: str) -> DataFrame:
         return self.spark.table(qualified(namespace, name))

@@ -10,6 +10,7 @@ import pytest
 
 from larder import jobs
 from larder.operators import approx, customers, history, identity, orders, products, quality, staging, timeseries
+from larder.plans import build
 from larder.streaming import order_feed
 from tests.conftest import assert_same_rows, data_dir
 
@@ -83,6 +84,8 @@ PAIRS = [
     (jobs.stream_daily_revenue, order_feed.STREAM_DAILY_REVENUE_SQL),
     (jobs.customer_identity_resolution, identity.CUSTOMER_IDENTITY_RESOLUTION_SQL),
     (jobs.approx_heavy_products, approx.APPROX_HEAVY_PRODUCTS_SQL),
+    (jobs.build_marts, build.BUILD_MARTS_SQL),
+    (jobs.publish_layers, build.PUBLISH_LAYERS_SQL),
 ]
 
 
