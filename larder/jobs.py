@@ -440,8 +440,8 @@ def incremental_orders_delete_insert(spark: SparkSession, source_dir: str) -> Da
 def _stream(spark: SparkSession, source_dir: str, sinks_for) -> None:
     build = _build(spark, source_dir)
     sinks = sinks_for(build)
-    transitions = feed.newest_change_transitions(feed.read_feed_stream(spark, source_dir))
-    feed.run_until_caught_up(transitions, sinks, build.warehouse.path("stream-checkpoints", "order_feed"))
+    newest = feed.newest_changes(feed.read_feed_stream(spark, source_dir))
+    feed.run_until_caught_up(newest, sinks, build.warehouse.path("stream-checkpoints", "order_feed"))
     return sinks
 
 
@@ -466,10 +466,12 @@ def stream_order_status_counts(spark: SparkSession, source_dir: str) -> DataFram
             (("orders", "bigint"),), feed.status_deltas,
         )
         sink.initialize(spark)
-        return [sink]
+        transitions = feed.FeedTransitions(build.warehouse, build.namespace("fct_revenue"))
+        transitions.initialize(spark)
+        return [feed.TransitionSink(transitions, sink)]
 
     (sink,) = _stream(spark, source_dir, sinks_for)
-    return sink.current()
+    return sink.totals.current()
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -485,10 +487,12 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
             (("completed_orders", "bigint"), ("revenue", "decimal(38,2)")), feed.daily_revenue_deltas(revenue),
         )
         sink.initialize(spark)
-        return [sink]
+        transitions = feed.FeedTransitions(build.warehouse, build.namespace("fct_revenue"))
+        transitions.initialize(spark)
+        return [feed.TransitionSink(transitions, sink)]
 
     (sink,) = _stream(spark, source_dir, sinks_for)
-    return sink.current()
+    return sink.totals.current()
 
 
 # --- identity and approximate aggregates ---------------------------------------------------

@@ -16,7 +16,7 @@ from larder.sources.schemas import COMPLETED
 
 # Relative standard deviation of the distinct-count sketch: estimates stay
 # well within 5% of the exact count.
-BUYERS_RSD = 0.004
+BUYERS_RSD = 0.006
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 

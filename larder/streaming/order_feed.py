@@ -1,20 +1,25 @@
 """Structured Streaming over the order change feed.
 
-The feed is read as a file stream with its declared schema. One stateful
-operator (``applyInPandasWithState`` keyed by ``order_id``) keeps each
-order's newest change (greatest ``updated_at``, then ``change_id``) in Spark's
-checkpointed state store and emits a *transition* only when a micro-batch
-brings a newer change: the order's previous newest change and the new one.
-Late, out-of-order and repeated changes that are not newer emit nothing.
-
-Each sink applies transitions with ``foreachBatch`` so that replaying a batch
-after a stop gives the same table: on restart Spark restores the state as of
-the previous batch, the replayed batch emits the same transitions, and every
-sink write is a pure function of (previous version, transitions):
+The feed is read as a file stream with its declared schema. Each order's
+newest change (greatest ``updated_at``, then ``change_id``) is kept by a
+streaming aggregation, ``max`` over a struct of the change, so the state
+lives in Spark's checkpointed state store and is updated inside the JVM. In
+update mode every micro-batch emits the current newest change of the orders
+it touched; late, out-of-order and repeated changes cannot displace a newer
+one.
+
+Sinks apply each micro-batch with ``foreachBatch`` so that replaying a batch
+after a stop gives the same tables: on restart Spark restores the state as of
+the previous batch and the replayed batch emits the same rows.
 
 * :class:`CurrentOrdersSink` upserts and deletes rows of a current-orders
   table partitioned into hash buckets of ``order_id``, rewriting only the
   buckets the batch touches.
+* :class:`FeedTransitions` turns emitted rows into transitions (the order's
+  previous newest change and its new one) using a bucketed table that keeps,
+  per order, the newest change and the one it replaced together with the
+  batch id that wrote them; a replayed batch finds its own earlier write and
+  reuses the recorded previous change.
 * :class:`VersionedTotalsSink` keeps small aggregate tables (orders per
   status, completed revenue per day) as one version per batch id: version k
   is version k-1 plus the batch's deltas.
@@ -22,31 +27,17 @@ sink write is a pure function of (previous version, transitions):
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from larder.plans.incremental import dynamic_partition_overwrite
 from larder.plans.warehouse import Warehouse, qualified
 from larder.session import ensure_checkpoint_dir
 from larder.sources.schemas import RAW_SCHEMAS, SUM_MONEY
 
-NEWEST_STATE_SCHEMA = (
-    "ts long, change_id long, op string, customer_id long, order_date date, status string, "
-    "total_amount decimal(8,2)"
-)
-
-TRANSITION_SCHEMA = (
-    "order_id long, had_before boolean, old_op string, old_order_date date, old_status string, "
-    "ts long, change_id long, op string, customer_id long, order_date date, status string, "
-    "total_amount decimal(8,2)"
-)
-
-_CHANGE_FIELDS = ("_ts", "change_id", "op", "customer_id", "order_date", "status", "total_amount")
+CHANGE_FIELDS = ("updated_at", "change_id", "op", "customer_id", "order_date", "status", "total_amount")
 
 
 def read_feed_stream(
@@ -59,61 +50,111 @@ def read_feed_stream(
     return reader.parquet(folder)
 
 
-def _native(value):
-    if value is None:
-        return None
-    try:
-        if pd.isna(value):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
-def _advance_newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the order's newest change; emit (previous, new) when a newer one arrives."""
-    previous = state.get if state.exists else None
-    best = previous
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["_ts", "change_id"]).iloc[-1]
-        candidate = tuple(_native(top[c]) for c in _CHANGE_FIELDS)
-        if best is None or (candidate[0], candidate[1]) > (best[0], best[1]):
-            best = candidate
-    if best is None or best == previous:
-        return
-    state.update(best)
-    had = previous is not None
-    yield pd.DataFrame(
-        [
-            {
-                "order_id": key[0],
-                "had_before": had,
-                "old_op": previous[2] if had else None,
-                "old_order_date": previous[4] if had else None,
-                "old_status": previous[5] if had else None,
-                "ts": best[0],
-                "change_id": best[1],
-                "op": best[2],
-                "customer_id": best[3],
-                "order_date": best[4],
-                "status": best[5],
-                "total_amount": best[6],
-            }
-        ]
+def newest_changes(feed: DataFrame) -> DataFrame:
+    """Streaming: per order, its newest change so far (emitted for the orders each batch touches)."""
+    newest = F.max(F.struct(*CHANGE_FIELDS)).alias("_newest")
+    return (
+        feed.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(newest)
+        .select("order_id", *[F.col(f"_newest.{c}").alias(c) for c in CHANGE_FIELDS])
     )
 
 
-def newest_change_transitions(feed: DataFrame) -> DataFrame:
-    """Per micro-batch, one row per order whose newest change moved: its old and new change."""
-    keyed = feed.where(F.col("order_id").isNotNull()).select(
-        "order_id", F.unix_micros("updated_at").alias("_ts"), *_CHANGE_FIELDS[1:]
-    )
-    return keyed.groupBy("order_id").applyInPandasWithState(
-        _advance_newest, TRANSITION_SCHEMA, NEWEST_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+def _bucket_of(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+
+
+def _rewrite_buckets(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    ensure_checkpoint_dir(spark)
+    frozen = rows.checkpoint(eager=True)
+    with dynamic_partition_overwrite(spark):
+        frozen.write.insertInto(table, overwrite=True)
+
+
+@dataclass
+class FeedTransitions:
+    """Per batch, the orders whose newest change moved, with the change they left."""
+
+    warehouse: Warehouse
+    namespace: str
+    name: str = "order_feed_state"
+    buckets: int = 32
+
+    @property
+    def table(self) -> str:
+        return qualified(self.namespace, self.name)
+
+    def initialize(self, spark: SparkSession) -> None:
+        empty = spark.createDataFrame(
+            [],
+            "order_id bigint, cur_updated_at timestamp, cur_change_id bigint, cur_op string, cur_order_date date, "
+            "cur_status string, prev_exists boolean, prev_updated_at timestamp, prev_change_id bigint, "
+            "prev_op string, prev_order_date date, prev_status string, batch_id bigint, _bucket int",
+        )
+        self.warehouse.write_table(empty, self.namespace, self.name, partition_by=("_bucket",))
+
+    def __call__(self, newest: DataFrame, batch_id: int) -> DataFrame:
+        spark = newest.sparkSession
+        emitted = newest.withColumn("_bucket", _bucket_of(self.buckets))
+        # Bounded by the bucket count.
+        touched = [r[0] for r in emitted.select("_bucket").distinct().collect()]
+        if not touched:
+            return empty_transitions(spark)
+        stored = spark.table(self.table).where(F.col("_bucket").isin(touched))
+        replay = F.col("batch_id") == F.lit(batch_id)
+        previous = stored.select(
+            "order_id",
+            F.when(replay, F.col("prev_exists")).otherwise(F.lit(True)).alias("had_before"),
+            *[
+                F.when(replay, F.col(f"prev_{c}")).otherwise(F.col(f"cur_{c}")).alias(f"old_{c}")
+                for c in ("updated_at", "change_id", "op", "order_date", "status")
+            ],
+        )
+        joined = emitted.join(previous, "order_id", "left").withColumn(
+            "had_before", F.coalesce(F.col("had_before"), F.lit(False))
+        )
+        moved = ~F.col("had_before") | ~(
+            F.col("old_updated_at").eqNullSafe(F.col("updated_at")) & F.col("old_change_id").eqNullSafe(F.col("change_id"))
+        )
+        ensure_checkpoint_dir(spark)
+        decided = joined.withColumn("_moved", moved).checkpoint(eager=True)
+        untouched = stored.join(emitted.select("order_id"), "order_id", "left_anti")
+        written = decided.select(
+            "order_id",
+            *[F.col(c).alias(f"cur_{c}") for c in ("updated_at", "change_id", "op", "order_date", "status")],
+            F.col("had_before").alias("prev_exists"),
+            *[F.col(f"old_{c}").alias(f"prev_{c}") for c in ("updated_at", "change_id", "op", "order_date", "status")],
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            "_bucket",
+        )
+        _rewrite_buckets(spark, self.table, untouched.unionByName(written))
+        return decided.where(F.col("_moved")).select(*TRANSITION_COLUMNS)
+
+
+TRANSITION_COLUMNS = (
+    "order_id",
+    "had_before",
+    "old_op",
+    "old_order_date",
+    "old_status",
+    "updated_at",
+    "change_id",
+    "op",
+    "customer_id",
+    "order_date",
+    "status",
+    "total_amount",
+)
+
+
+def empty_transitions(spark: SparkSession) -> DataFrame:
+    """A transitions frame with no rows."""
+    return spark.createDataFrame(
+        [],
+        "order_id bigint, had_before boolean, old_op string, old_order_date date, old_status string, "
+        "updated_at timestamp, change_id bigint, op string, customer_id bigint, order_date date, status string, "
+        "total_amount decimal(8,2)",
     )
 
 
@@ -136,16 +177,16 @@ class CurrentOrdersSink:
         return qualified(self.namespace, self.name)
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
+        return _bucket_of(self.buckets)
 
     def initialize(self, orders: DataFrame) -> None:
         """Start the table from the extracted order headers."""
         start = orders.select(*CURRENT_ORDER_COLUMNS).withColumn("_bucket", self._bucket())
         self.warehouse.write_table(start, self.namespace, self.name, partition_by=("_bucket",))
 
-    def __call__(self, transitions: DataFrame, batch_id: int) -> None:
-        spark = transitions.sparkSession
-        changes = transitions.withColumn("_bucket", self._bucket())
+    def __call__(self, newest: DataFrame, batch_id: int) -> None:
+        spark = newest.sparkSession
+        changes = newest.withColumn("_bucket", self._bucket())
         # Bounded by the bucket count.
         touched = [r[0] for r in changes.select("_bucket").distinct().collect()]
         if not touched:
@@ -153,9 +194,7 @@ class CurrentOrdersSink:
         stored = spark.table(self.table).where(F.col("_bucket").isin(touched))
         kept = stored.join(changes.select("order_id"), "order_id", "left_anti")
         upserts = changes.where(F.col("op") != "delete").select(*CURRENT_ORDER_COLUMNS, "_bucket")
-        merged = kept.select(*CURRENT_ORDER_COLUMNS, "_bucket").unionByName(upserts).checkpoint(eager=True)
-        with dynamic_partition_overwrite(spark):
-            merged.write.insertInto(self.table, overwrite=True)
+        _rewrite_buckets(spark, self.table, kept.select(*CURRENT_ORDER_COLUMNS, "_bucket").unionByName(upserts))
 
     def current(self) -> DataFrame:
         return self.warehouse.spark.table(self.table).select(*CURRENT_ORDER_COLUMNS)
@@ -235,6 +274,17 @@ class VersionedTotalsSink:
         return stored.where(F.col("batch_id") == max(versions)).drop("batch_id")
 
 
+@dataclass
+class TransitionSink:
+    """Feeds a batch's transitions into a totals sink."""
+
+    transitions: FeedTransitions
+    totals: VersionedTotalsSink
+
+    def __call__(self, newest: DataFrame, batch_id: int) -> None:
+        self.totals(self.transitions(newest, batch_id), batch_id)
+
+
 def status_deltas(transitions: DataFrame) -> DataFrame:
     """-1 for the status an order leaves, +1 for the status it enters (deletes enter none)."""
     leave = transitions.where(F.col("had_before") & (F.col("old_op") != "delete")).select(
@@ -278,19 +328,22 @@ def order_revenue_from_lines(lines: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
-def run_until_caught_up(transitions: DataFrame, sinks: list, checkpoint: str) -> None:
-    """Process everything available now through the sinks, then stop (resumable from ``checkpoint``)."""
+def run_until_caught_up(newest: DataFrame, sinks: list, checkpoint: str) -> None:
+    """Process everything available now through the sinks, then stop (resumable from ``checkpoint``).
+
+    Each sink is called with the batch's newest changes and the batch id.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(batch.sparkSession)
         # Computed once per batch and stored in the shared checkpoint folder,
-        # so every sink reads the same transitions.
+        # so every sink reads the same rows.
         frozen = batch.checkpoint(eager=True)
         for sink in sinks:
             sink(frozen, batch_id)
 
     query = (
-        transitions.writeStream.outputMode("update")
+        newest.writeStream.outputMode("update")
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
