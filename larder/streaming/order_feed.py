@@ -65,11 +65,16 @@ def _bucket_of(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
 
-def _rewrite_buckets(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def _rewrite_buckets(spark: SparkSession, table: str, rows: DataFrame, touched: list[int] | None = None) -> None:
+    """Replace the buckets present in ``rows``; touched buckets left with no rows are dropped."""
     ensure_checkpoint_dir(spark)
     frozen = rows.checkpoint(eager=True)
     with dynamic_partition_overwrite(spark):
         frozen.write.insertInto(table, overwrite=True)
+    if touched:
+        written = {r[0] for r in frozen.select("_bucket").distinct().collect()}
+        for bucket in sorted(set(touched) - written):
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (_bucket = {bucket})")
 
 
 @dataclass
@@ -194,7 +199,8 @@ class CurrentOrdersSink:
         stored = spark.table(self.table).where(F.col("_bucket").isin(touched))
         kept = stored.join(changes.select("order_id"), "order_id", "left_anti")
         upserts = changes.where(F.col("op") != "delete").select(*CURRENT_ORDER_COLUMNS, "_bucket")
-        _rewrite_buckets(spark, self.table, kept.select(*CURRENT_ORDER_COLUMNS, "_bucket").unionByName(upserts))
+        merged = kept.select(*CURRENT_ORDER_COLUMNS, "_bucket").unionByName(upserts)
+        _rewrite_buckets(spark, self.table, merged, touched)
 
     def current(self) -> DataFrame:
         return self.warehouse.spark.table(self.table).select(*CURRENT_ORDER_COLUMNS)
