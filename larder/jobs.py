@@ -18,6 +18,7 @@ from larder.operators import approx as approx_ops
 from larder.operators import customers as cust
 from larder.operators import history as hist
 from larder.operators import identity as ident
+from larder.operators import modeling as models
 from larder.operators import orders as ords
 from larder.operators import products as prods
 from larder.operators import quality as qual
@@ -522,3 +523,27 @@ def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     run passed.
     """
     return publish(spark, source_dir, environment="dev").relations
+
+
+# --- calendar and models --------------------------------------------------------------------
+
+
+def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ts.dim_dates(stg.stg_orders(_sources(spark, source_dir).orders))
+
+
+def rfm_cluster_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.rfm_cluster_segments(_build(spark, source_dir).fct_revenue)
+
+
+def repeat_purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.repeat_purchase_propensity(_build(spark, source_dir).fct_revenue)
+
+
+def customer_lifetime_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_lifetime_value_forecast(_build(spark, source_dir).fct_revenue)
+
+
+def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders, daily = _daily(spark, source_dir)
+    return models.daily_revenue_forecast(ts.daily_sales_filled(orders, daily))

@@ -14,29 +14,28 @@ from larder.functions.columns import iso_weekday, month_start, ratio
 from larder.sources.schemas import SUM_MONEY
 
 
-def dim_dates(start: F.Column, end: F.Column, spark_df: DataFrame) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive, with ISO week, month, quarter and weekend flag.
+def order_calendar(orders: DataFrame) -> DataFrame:
+    """Every calendar day from the earliest to the latest non-NULL order date."""
+    bounds = orders.agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi")).where(
+        F.col("_lo").isNotNull()
+    )
+    return bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("order_date"))
 
-    ``spark_df`` supplies the single row the bounds are computed over.
-    """
-    days = spark_df.select(F.explode(F.sequence(start, end, F.expr("INTERVAL 1 DAY"))).alias("day"))
+
+def dim_dates(orders: DataFrame) -> DataFrame:
+    """Calendar of the order date range: ISO year and week, month, quarter, weekday and weekend flag."""
+    days = order_calendar(orders).withColumnRenamed("order_date", "day")
     return days.select(
         "day",
-        F.weekofyear("day").alias("week"),
+        F.expr("extract(YEAROFWEEK FROM day)").cast("int").alias("iso_year"),
+        F.weekofyear("day").alias("iso_week"),
         F.month("day").alias("month"),
         F.quarter("day").alias("quarter"),
+        iso_weekday("day").cast("int").alias("day_of_week"),
         (F.weekday("day") >= 5).alias("is_weekend"),
     )
 
 
-def order_calendar(orders: DataFrame) -> DataFrame:
-    """Every calendar day from the earliest to the latest non-NULL order date."""
-    bounds = orders.agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi")).where(
-        F.col("_lo").isNotNull()
-    )
-    return bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("order_date"))
-
-
 def daily_sales_filled(orders: DataFrame, daily_sales: DataFrame) -> DataFrame:
     """Daily totals with a zero row for every day without orders."""
     zero = F.lit(0).cast("long")
@@ -116,3 +115,12 @@ FROM fct_revenue WHERE order_date IS NOT NULL GROUP BY 1"""
 
 
 WEEKDAY_REVENUE_PROFILE_SQL = _weekday_sql()
+
+DIM_DATES_SQL = """
+WITH calendar AS (
+    SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM shop_orders)
+SELECT day, CAST(isoyear(day) AS INTEGER) AS iso_year, CAST(week(day) AS INTEGER) AS iso_week,
+       CAST(month(day) AS INTEGER) AS month, CAST(quarter(day) AS INTEGER) AS quarter,
+       CAST(isodow(day) AS INTEGER) AS day_of_week, isodow(day) >= 6 AS is_weekend
+FROM calendar"""

@@ -86,6 +86,7 @@ PAIRS = [
     (jobs.approx_heavy_products, approx.APPROX_HEAVY_PRODUCTS_SQL),
     (jobs.build_marts, build.BUILD_MARTS_SQL),
     (jobs.publish_layers, build.PUBLISH_LAYERS_SQL),
+    (jobs.dim_dates, timeseries.DIM_DATES_SQL),
 ]
 
 
