@@ -113,8 +113,12 @@ class MartBuild:
 
     # -- intermediate (tables) --------------------------------------------------
 
-    def _table(self, name: str, df: DataFrame) -> DataFrame:
-        return self.warehouse.write_table(df, self.namespace(name), self.stored_name(name))
+    def _table(self, name: str, df: DataFrame, bucket_by: tuple[int, str] | None = None) -> DataFrame:
+        return self.warehouse.write_table(df, self.namespace(name), self.stored_name(name), bucket_by=bucket_by)
+
+    def _order_buckets(self) -> int:
+        """Buckets of tables keyed by order: the session's shuffle partition count."""
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _mart(self, name: str, df: DataFrame) -> DataFrame:
         return self.warehouse.write_mart(
@@ -123,8 +127,11 @@ class MartBuild:
 
     @cached_property
     def completed_lines(self) -> DataFrame:
+        # Bucketed by order so the revenue fact groups co-located lines without a shuffle.
         return self._table(
-            "completed_lines", ords.completed_lines(self.stg_orders, self.stg_order_items, self.stg_products)
+            "completed_lines",
+            ords.completed_lines(self.stg_orders, self.stg_order_items, self.stg_products),
+            bucket_by=(self._order_buckets(), "order_id"),
         )
 
     @cached_property

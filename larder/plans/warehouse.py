@@ -98,13 +98,20 @@ class Warehouse:
         name: str,
         partition_by: tuple[str, ...] = (),
         properties: dict[str, str] | None = None,
+        bucket_by: tuple[int, str] | None = None,
     ) -> DataFrame:
-        """Store ``df`` as a Parquet table, replacing the previous version; return the stored table."""
+        """Store ``df`` as a Parquet table, replacing the previous version; return the stored table.
+
+        ``bucket_by=(n, column)`` hash-buckets the table on ``column``, so
+        later joins and groupings on it read co-located rows without a shuffle.
+        """
         self.ensure_namespace(namespace)
         target = qualified(namespace, name)
         writer = df.write.format("parquet").mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if bucket_by:
+            writer = writer.bucketBy(bucket_by[0], bucket_by[1]).sortBy(bucket_by[1])
         writer.saveAsTable(target)
         if properties:
             pairs = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
