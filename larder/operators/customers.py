@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.columns import month_start, normalize_text, ratio, sha256_hex, zero_fill
-from larder.operators.ranking import min_rank
+from larder.operators.ranking import min_ranks
 from larder.sources.schemas import PII_COLUMNS, SUM_MONEY
 
 CUSTOMER_ATTRIBUTES = ("customer_id", "first_name", "last_name", "email", "city", "created_at")
@@ -230,8 +230,8 @@ def rfm_scores(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF, bands: int =
 
     score = 1 + floor(bands * (rank - 1) / n), with ties sharing the lowest
     rank; recency is ranked from the oldest last order, the others from the
-    smallest value. Ranks come from :func:`min_rank`, which never gathers the
-    buyers into one task.
+    smallest value. Ranks come from :func:`min_ranks`, which ranks all three
+    in one pass and never gathers the buyers into one task.
     """
     buyers = history.where((F.col("total_orders") > 0) & F.col("last_order_date").isNotNull()).select(
         "customer_id",
@@ -240,9 +240,12 @@ def rfm_scores(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF, bands: int =
         F.col("lifetime_revenue").alias("monetary"),
     )
     n = buyers.count()
-    ranked = min_rank(buyers, "recency_days", "_r_rank", descending=True)
-    ranked = min_rank(ranked, "frequency", "_f_rank")
-    ranked = min_rank(ranked, "monetary", "_m_rank")
+    ranks = min_ranks(
+        buyers,
+        "customer_id",
+        {"_r_rank": ("recency_days", True), "_f_rank": ("frequency", False), "_m_rank": ("monetary", False)},
+    )
+    ranked = buyers.join(ranks, "customer_id")
 
     def score(rank_col: str):
         return (F.floor(F.lit(bands) * (F.col(rank_col) - 1) / F.lit(max(n, 1))) + 1).cast("int")
