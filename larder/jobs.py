@@ -547,3 +547,11 @@ def customer_lifetime_value_forecast(spark: SparkSession, source_dir: str) -> Da
 def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     orders, daily = _daily(spark, source_dir)
     return models.daily_revenue_forecast(ts.daily_sales_filled(orders, daily))
+
+
+def category_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prods.category_share_by_month(_lines(spark, source_dir))
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hist.product_price_changes(hist.scd2_product_prices(_sources(spark, source_dir).product_versions))

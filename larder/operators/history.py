@@ -403,3 +403,42 @@ SELECT * FROM fct_orders"""
 # delete+insert refreshes must both arrive at; and the append-only result.
 INCREMENTAL_ORDERS_MERGE_SQL, INCREMENTAL_ORDERS_APPEND_SQL = _incremental_sql()
 INCREMENTAL_ORDERS_DELETE_INSERT_SQL = INCREMENTAL_ORDERS_MERGE_SQL
+
+
+def product_price_changes(price_history: DataFrame) -> DataFrame:
+    """Every change of a product's list price between consecutive versions of its type-2 history.
+
+    One row per version whose price differs from the previous version's
+    (NULL prices included as values): old and new price, the change in
+    percent of the old price (NULL when the old price is 0 or NULL) and when
+    it took effect. Versions that changed only the active flag are skipped.
+    """
+    sequence = Window.partitionBy("product_id").orderBy("valid_from")
+    with_previous = price_history.select(
+        "product_id",
+        "valid_from",
+        F.lag("price").over(sequence).alias("old_price"),
+        F.col("price").alias("new_price"),
+        F.row_number().over(sequence).alias("_n"),
+    )
+    changed = with_previous.where((F.col("_n") > 1) & ~F.col("old_price").eqNullSafe(F.col("new_price")))
+    return changed.select(
+        "product_id",
+        F.col("valid_from").alias("changed_at"),
+        "old_price",
+        "new_price",
+        F.when(
+            F.col("old_price") != 0,
+            (F.col("new_price") - F.col("old_price")).cast("double") / F.col("old_price").cast("double") * 100.0,
+        ).alias("change_percent"),
+    )
+
+
+PRODUCT_PRICE_CHANGES_SQL = f"""WITH {SCD2_PRODUCT_PRICES_CTE},
+price_steps AS (
+    SELECT product_id, valid_from, lag(price) OVER w AS old_price, price AS new_price, row_number() OVER w AS n
+    FROM price_history WINDOW w AS (PARTITION BY product_id ORDER BY valid_from))
+SELECT product_id, valid_from AS changed_at, old_price, new_price,
+       CASE WHEN old_price <> 0 THEN CAST(new_price - old_price AS DOUBLE) / CAST(old_price AS DOUBLE) * 100.0 END
+           AS change_percent
+FROM price_steps WHERE n > 1 AND old_price IS DISTINCT FROM new_price"""

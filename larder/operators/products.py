@@ -216,3 +216,33 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY revenue DESC
            FROM monthly)
 SELECT month, CAST(rank AS INTEGER) AS rank, product_id, revenue FROM ranked WHERE rank <= 10"""
 )
+
+
+def category_share_by_month(lines: DataFrame) -> DataFrame:
+    """Completed revenue of each category per month and its share of the month's revenue.
+
+    Categories are grouped as stored. The month total comes from a window
+    over the aggregated (month, category) rows, a handful per month.
+    """
+    monthly = (
+        lines.where(F.col("order_date").isNotNull())
+        .groupBy(month_start("order_date").alias("month"), "category")
+        .agg(F.sum("line_total").cast(SUM_MONEY).alias("revenue"))
+    )
+    month_total = F.sum("revenue").over(Window.partitionBy("month"))
+    return monthly.withColumn(
+        "share", F.when(month_total != 0, F.col("revenue").cast("double") / month_total.cast("double"))
+    )
+
+
+CATEGORY_SHARE_BY_MONTH_SQL = (
+    _lines_cte()
+    + """,
+monthly AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, category,
+                   CAST(sum(line_total) AS DECIMAL(38,2)) AS revenue
+            FROM completed_lines WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT month, category, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY month) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE) END AS share
+FROM monthly"""
+)

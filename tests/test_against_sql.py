@@ -87,6 +87,8 @@ PAIRS = [
     (jobs.build_marts, build.BUILD_MARTS_SQL),
     (jobs.publish_layers, build.PUBLISH_LAYERS_SQL),
     (jobs.dim_dates, timeseries.DIM_DATES_SQL),
+    (jobs.category_share_by_month, products.CATEGORY_SHARE_BY_MONTH_SQL),
+    (jobs.product_price_changes, history.PRODUCT_PRICE_CHANGES_SQL),
 ]
 
 
