@@ -555,3 +555,11 @@ def category_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.product_price_changes(hist.scd2_product_prices(_sources(spark, source_dir).product_versions))
+
+
+def customer_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.customer_reactivation(_build(spark, source_dir).fct_revenue)
+
+
+def fulfilment_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hist.fulfilment_funnel(_sources(spark, source_dir).order_updates)

@@ -433,3 +433,32 @@ SELECT customer_id,
        CASE WHEN email IS NOT NULL THEN sha256('shop-salt' || email) END AS email,
        city, created_at
 FROM shop_customers"""
+
+
+def customer_reactivation(revenue_fact: DataFrame, lapse_days: int = 180) -> DataFrame:
+    """Returns of lapsed buyers: consecutive distinct completed order dates more than ``lapse_days`` apart.
+
+    One row per return: customer_id, lapsed_after (the last order before the
+    gap), returned_on and gap_days. The window runs per customer over
+    distinct order days, bounded by the calendar.
+    """
+    days = _dated_buyer_orders(revenue_fact).select("customer_id", "order_date").distinct()
+    previous = Window.partitionBy("customer_id").orderBy("order_date")
+    steps = days.select(
+        "customer_id", F.lag("order_date").over(previous).alias("lapsed_after"), F.col("order_date").alias("returned_on")
+    )
+    return steps.where(F.datediff("returned_on", "lapsed_after") > lapse_days).select(
+        "customer_id", "lapsed_after", "returned_on", F.datediff("returned_on", "lapsed_after").alias("gap_days")
+    )
+
+
+CUSTOMER_REACTIVATION_SQL = (
+    _with("completed_lines", "fct_revenue")
+    + """,
+days AS (SELECT DISTINCT customer_id, order_date FROM fct_revenue
+         WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+steps AS (SELECT customer_id, lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS lapsed_after,
+                 order_date AS returned_on FROM days)
+SELECT customer_id, lapsed_after, returned_on, CAST(returned_on - lapsed_after AS INTEGER) AS gap_days
+FROM steps WHERE returned_on - lapsed_after > 180"""
+)

@@ -442,3 +442,42 @@ SELECT product_id, valid_from AS changed_at, old_price, new_price,
        CASE WHEN old_price <> 0 THEN CAST(new_price - old_price AS DOUBLE) / CAST(old_price AS DOUBLE) * 100.0 END
            AS change_percent
 FROM price_steps WHERE n > 1 AND old_price IS DISTINCT FROM new_price"""
+
+
+def fulfilment_funnel(order_updates: DataFrame) -> DataFrame:
+    """Per month of first placement in the feed: orders placed, then processed, completed and cancelled.
+
+    Counts orders whose feed history holds a 'placed' change; each later
+    stage counts the orders whose history also holds that status.
+    """
+    upserts = distinct_changes(order_updates).where(F.col("op") == "upsert")
+    per_order = upserts.groupBy("order_id").agg(
+        F.min(F.when(F.col("status") == "placed", F.col("updated_at"))).alias("_placed_at"),
+        F.max((F.col("status") == "processing").cast("int")).alias("_processing"),
+        F.max((F.col("status") == "completed").cast("int")).alias("_completed"),
+        F.max((F.col("status") == "cancelled").cast("int")).alias("_cancelled"),
+    )
+    return (
+        per_order.where(F.col("_placed_at").isNotNull())
+        .groupBy(month_start(utc_date("_placed_at")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("placed"),
+            F.sum("_processing").cast("long").alias("processed"),
+            F.sum("_completed").cast("long").alias("completed"),
+            F.sum("_cancelled").cast("long").alias("cancelled"),
+        )
+    )
+
+
+FULFILMENT_FUNNEL_SQL = """
+WITH u AS (SELECT DISTINCT * FROM order_updates WHERE op = 'upsert'),
+per_order AS (
+    SELECT order_id, min(updated_at) FILTER (WHERE status = 'placed') AS placed_at,
+           max(CASE WHEN status = 'processing' THEN 1 ELSE 0 END) AS processing,
+           max(CASE WHEN status = 'completed' THEN 1 ELSE 0 END) AS completed,
+           max(CASE WHEN status = 'cancelled' THEN 1 ELSE 0 END) AS cancelled
+    FROM u GROUP BY order_id)
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', placed_at) AS DATE)) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS placed, CAST(sum(processing) AS BIGINT) AS processed,
+       CAST(sum(completed) AS BIGINT) AS completed, CAST(sum(cancelled) AS BIGINT) AS cancelled
+FROM per_order WHERE placed_at IS NOT NULL GROUP BY 1"""

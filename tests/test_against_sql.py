@@ -89,6 +89,8 @@ PAIRS = [
     (jobs.dim_dates, timeseries.DIM_DATES_SQL),
     (jobs.category_share_by_month, products.CATEGORY_SHARE_BY_MONTH_SQL),
     (jobs.product_price_changes, history.PRODUCT_PRICE_CHANGES_SQL),
+    (jobs.customer_reactivation, customers.CUSTOMER_REACTIVATION_SQL),
+    (jobs.fulfilment_funnel, history.FULFILMENT_FUNNEL_SQL),
 ]
 
 
