@@ -563,3 +563,31 @@ def customer_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fulfilment_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return hist.fulfilment_funnel(_sources(spark, source_dir).order_updates)
+
+
+# --- building blocks of the intermediates --------------------------------------------------
+
+
+def join_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders expanded into their lines, before products are matched."""
+    _, _, orders, items = _staged(spark, source_dir)
+    return ords.completed_order_lines(orders, items)
+
+
+def _customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.customer_order_totals(_build(spark, source_dir).fct_revenue)
+
+
+def customer_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct completed orders per known customer id."""
+    return _customer_totals(spark, source_dir).select("customer_id", "total_orders")
+
+
+def customer_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of completed line totals per known customer id."""
+    return _customer_totals(spark, source_dir).select("customer_id", "lifetime_revenue")
+
+
+def customer_order_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last completed order date per known customer id."""
+    return _customer_totals(spark, source_dir).select("customer_id", "first_order_date", "last_order_date")

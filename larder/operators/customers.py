@@ -462,3 +462,23 @@ steps AS (SELECT customer_id, lag(order_date) OVER (PARTITION BY customer_id ORD
 SELECT customer_id, lapsed_after, returned_on, CAST(returned_on - lapsed_after AS INTEGER) AS gap_days
 FROM steps WHERE returned_on - lapsed_after > 180"""
 )
+
+
+CUSTOMER_TOTALS_CTE = """
+customer_totals AS (
+    SELECT customer_id, CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders,
+           CAST(sum(line_total) AS DECIMAL(38,2)) AS lifetime_revenue,
+           min(order_date) AS first_order_date, max(order_date) AS last_order_date
+    FROM completed_lines WHERE customer_id IS NOT NULL GROUP BY customer_id
+)"""
+
+
+def _totals_sql(columns: str) -> str:
+    from larder.operators.orders import COMPLETED_LINES_CTE
+
+    return f"WITH {COMPLETED_LINES_CTE},{CUSTOMER_TOTALS_CTE}\nSELECT customer_id, {columns} FROM customer_totals"
+
+
+CUSTOMER_ORDER_COUNT_SQL = _totals_sql("total_orders")
+CUSTOMER_LIFETIME_REVENUE_SQL = _totals_sql("lifetime_revenue")
+CUSTOMER_ORDER_SPAN_SQL = _totals_sql("first_order_date, last_order_date")

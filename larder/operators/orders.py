@@ -40,6 +40,15 @@ def completed_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status") == F.lit(COMPLETED))
 
 
+def completed_order_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Each completed order expanded into its line rows (one-to-many), before the product match."""
+    o = completed_orders(orders).select("order_id", "customer_id", "order_date", "status")
+    li = order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
+    return o.join(li, "order_id", "inner").select(
+        "order_item_id", "order_id", "customer_id", "product_id", "order_date", "status", "quantity", "unit_price"
+    )
+
+
 def completed_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame) -> DataFrame:
     """Every line of a completed order whose product is known, with its line total.
 
@@ -277,3 +286,10 @@ SELECT status, CAST(count(*) AS BIGINT) AS orders,
        CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
 FROM shop_orders GROUP BY status
 """
+
+JOIN_ORDER_LINES_SQL = """
+SELECT l.order_item_id, l.order_id, o.customer_id, l.product_id, o.order_date, o.status, l.quantity,
+       CAST(l.unit_price AS DECIMAL(18,2)) AS unit_price
+FROM shop_orders o JOIN order_lines l ON o.order_id = l.order_id
+WHERE o.status = 'completed'
+"""

@@ -91,6 +91,10 @@ PAIRS = [
     (jobs.product_price_changes, history.PRODUCT_PRICE_CHANGES_SQL),
     (jobs.customer_reactivation, customers.CUSTOMER_REACTIVATION_SQL),
     (jobs.fulfilment_funnel, history.FULFILMENT_FUNNEL_SQL),
+    (jobs.join_order_lines, orders.JOIN_ORDER_LINES_SQL),
+    (jobs.customer_order_count, customers.CUSTOMER_ORDER_COUNT_SQL),
+    (jobs.customer_lifetime_revenue, customers.CUSTOMER_LIFETIME_REVENUE_SQL),
+    (jobs.customer_order_span, customers.CUSTOMER_ORDER_SPAN_SQL),
 ]
 
 
