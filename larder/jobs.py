@@ -32,7 +32,8 @@ from larder.streaming import order_feed as feed
 
 
 def _build(spark: SparkSession, source_dir: str) -> MartBuild:
-    return MartBuild.open(spark, source_dir)
+    """The models a single job needs; staged relations are not published as views."""
+    return MartBuild.open(spark, source_dir, staging_views=False)
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -98,7 +99,7 @@ def active_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).build()
+    return MartBuild.open(spark, source_dir).build()
 
 
 # --- order facts ----------------------------------------------------------------

@@ -70,10 +70,16 @@ class MartBuild:
     warehouse: Warehouse
     environment: str = field(default_factory=scratch_environment)
     suffix: str = ""
+    staging_views: bool = True
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, environment: str | None = None) -> "MartBuild":
-        return cls(Sources(spark, source_dir), Warehouse.open(spark), environment or scratch_environment())
+    def open(
+        cls, spark: SparkSession, source_dir: str, environment: str | None = None, staging_views: bool = True
+    ) -> "MartBuild":
+        """A build over ``source_dir``; without ``staging_views`` staged relations stay unnamed DataFrames."""
+        return cls(
+            Sources(spark, source_dir), Warehouse.open(spark), environment or scratch_environment(), "", staging_views
+        )
 
     @property
     def spark(self) -> SparkSession:
@@ -92,6 +98,8 @@ class MartBuild:
 
     def _staging_view(self, name: str) -> DataFrame:
         source, _ = STAGING_EXPRESSIONS[name]
+        if not self.staging_views:
+            return stage(name, self.sources.table(source))
         relation = f"parquet.`{self.sources.path(source)}`"
         return self.warehouse.create_view(self.namespace(name), self.stored_name(name), staging_view_sql(name, relation))
 
