@@ -76,9 +76,6 @@ DECLARED_CHECKS: tuple[tuple[str, tuple[str, ...], tuple[str, ...], tuple[str, .
 
 STAGING_RELATIONS = ("stg_customers", "stg_products", "stg_orders", "stg_order_items")
 
-REPORT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint"
-
-
 class DataQualityError(RuntimeError):
     """At least one check at severity error failed."""
 

@@ -16,7 +16,6 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.operators import customers as cust
 from larder.operators import orders as ords
@@ -198,15 +197,6 @@ class MartBuild:
         return self.warehouse.table(self.namespace(name), name)
 
 
-def relation_counts(build: MartBuild, names: list[str]) -> DataFrame:
-    """One row per published relation: name, namespace and row count."""
-    rows = [(n, build.namespace(n), build.warehouse.row_count(build.namespace(n), n)) for n in names]
-    return build.spark.createDataFrame(rows, "relation_name string, namespace string, row_count bigint")
-
-
-def stored_row_count(df: DataFrame) -> int:
-    return df.select(F.count(F.lit(1))).first()[0]
-
 
 # --- Oracle SQL (DuckDB) ---
 

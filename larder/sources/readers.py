@@ -106,11 +106,3 @@ def read_csv_header(spark: SparkSession, path: str) -> list[str]:
     if not first:
         return []
     return [name.strip() for name in first[0][0].split(",")]
-
-
-def check_csv_header(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Raise :class:`HeaderMismatch` unless the header names exactly the declared columns."""
-    header = read_csv_header(spark, path)
-    expected = schema.fieldNames()
-    if sorted(header) != sorted(expected) or len(header) != len(expected):
-        raise HeaderMismatch(f"header {header} does not name the declared columns {expected}")
