@@ -153,7 +153,19 @@ def test_stream_survives_restart_and_equals_batch_state(spark, small, scratch_di
     counts.initialize(spark)
     transitions = feed.FeedTransitions(wh, "laws_stream", buckets=4)
     transitions.initialize(spark)
-    sinks = [apply_sink, feed.TransitionSink(transitions, counts)]
+    products = spark.createDataFrame(
+        [(1001, "rye loaf", "bread", Decimal("2.50"), True), (1002, "bun", "bread", Decimal("2.00"), True)],
+        RAW_SCHEMAS["shop_products"],
+    )
+    revenue = feed.order_revenue_from_lines(lines, products)
+    daily = feed.VersionedTotalsSink(
+        wh, "laws_stream", "daily_revenue", ("order_date",),
+        (("completed_orders", "bigint"), ("revenue", "decimal(38,2)")), feed.daily_revenue_deltas(revenue),
+    )
+    daily.initialize(spark)
+    daily_transitions = feed.FeedTransitions(wh, "laws_stream", name="daily_feed_state", buckets=4)
+    daily_transitions.initialize(spark)
+    sinks = [apply_sink, feed.TransitionSink(transitions, counts), feed.TransitionSink(daily_transitions, daily)]
     checkpoint = wh.path("stream-checkpoint")
     by_arrival = sorted(FEED, key=lambda r: r[8])
     _write_feed_files(spark, folder, [by_arrival[:3], by_arrival[3:5]])
@@ -165,6 +177,12 @@ def test_stream_survives_restart_and_equals_batch_state(spark, small, scratch_di
     assert rows(apply_sink.current()) == rows(expected)
     newest = hist.newest_order_changes(feed_df).where(F.col("op") != "delete")
     assert rows(counts.current()) == rows(newest.groupBy("status").agg(F.count(F.lit(1)).alias("orders")))
+    # Order 1 (two lines of a known product) and order 4 (only lines without a
+    # known product or quantity) end completed.
+    assert rows(daily.current()) == [
+        (dt.date(2025, 10, 1), 1, Decimal("10.00")),
+        (dt.date(2025, 10, 3), 1, Decimal("0.00")),
+    ]
 
 
 def test_versioned_totals_replay_is_idempotent(spark, small):
