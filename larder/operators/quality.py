@@ -154,45 +154,58 @@ def suite_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> Dat
     """Evaluate every declared check over the built relations.
 
     Relations missing from ``relations`` are skipped. One row per check:
-    failures are NULL rows (not_null), repeated values
-    (unique) or distinct unaccepted values (accepted_values); status is
-    'fail' when failures > 0.
+    failures are NULL rows (not_null), repeated values (unique) or distinct
+    unaccepted values (accepted_values); status is 'fail' when failures > 0.
+
+    Each relation is scanned once for its not-null and accepted-values checks
+    (one aggregate of conditional counts), and the uniqueness checks of all
+    relations share one grouping over stacked (relation, column, value) rows.
     """
     frames = []
+    stacked = []
+    declared_unique = []
     for name, not_null, unique, accepted in DECLARED_CHECKS:
         if name not in relations:
             continue
         df = relations[name]
-        frames.append(null_counts(df, name, not_null).withColumn("check_name", F.lit(NOT_NULL)))
-        if unique:
-            repeats = (
-                stacked_values(df, unique)
-                .groupBy("column_name", "value")
-                .agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1)
-                .groupBy("column_name")
-                .agg(F.count(F.lit(1)).alias("_repeats"))
-            )
-            declared = spark.createDataFrame([(c,) for c in unique], "column_name string")
-            frames.append(
-                declared.join(repeats, "column_name", "left").select(
-                    F.lit(name).alias("table_name"),
-                    "column_name",
-                    F.coalesce(F.col("_repeats"), F.lit(0)).cast("long").alias("failures"),
-                    F.lit(UNIQUE).alias("check_name"),
-                )
-            )
+        measures = [F.count_if(F.col(c).isNull()).alias(f"{NOT_NULL}:{c}") for c in not_null]
         for column in accepted:
             c = F.col(column)
-            frames.append(
-                df.agg(F.count_distinct(F.when(c.isNotNull() & ~c.isin(*ACCEPTED_VALUES[column]), c)).alias("failures"))
-                .select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(column).alias("column_name"),
-                    F.col("failures").cast("long").alias("failures"),
-                    F.lit(ACCEPTED).alias("check_name"),
-                )
+            unaccepted = F.when(c.isNotNull() & ~c.isin(*ACCEPTED_VALUES[column]), c)
+            measures.append(F.count_distinct(unaccepted).alias(f"{ACCEPTED}:{column}"))
+        counts = df.agg(*measures)
+        long_form = counts.unpivot([], counts.columns, "_check", "failures")
+        frames.append(
+            long_form.select(
+                F.lit(name).alias("table_name"),
+                F.split("_check", ":")[1].alias("column_name"),
+                F.split("_check", ":")[0].alias("check_name"),
+                F.col("failures").cast("long").alias("failures"),
             )
+        )
+        if unique:
+            stacked.append(stacked_values(df, unique).withColumn("table_name", F.lit(name)))
+            declared_unique.extend((name, c) for c in unique)
+    if stacked:
+        values = stacked[0]
+        for frame in stacked[1:]:
+            values = values.unionByName(frame)
+        repeats = (
+            values.groupBy("table_name", "column_name", "value")
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1)
+            .groupBy("table_name", "column_name")
+            .agg(F.count(F.lit(1)).alias("_repeats"))
+        )
+        declared = spark.createDataFrame(declared_unique, "table_name string, column_name string")
+        frames.append(
+            declared.join(repeats, ["table_name", "column_name"], "left").select(
+                "table_name",
+                "column_name",
+                F.lit(UNIQUE).alias("check_name"),
+                F.coalesce(F.col("_repeats"), F.lit(0)).cast("long").alias("failures"),
+            )
+        )
     report = _union([f.select("table_name", "column_name", "check_name", "failures") for f in frames])
     return report.withColumn("status", F.when(F.col("failures") > 0, "fail").otherwise("pass"))
 
