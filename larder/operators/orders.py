@@ -156,7 +156,11 @@ def order_line_totals(order_items: DataFrame) -> DataFrame:
 
 def fct_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """One row per order header of any status with its line count and recognised revenue."""
-    totals = order_line_totals(order_items.where(F.col("order_id").isNotNull()))
+    return fct_orders_from_totals(orders, order_line_totals(order_items.where(F.col("order_id").isNotNull())))
+
+
+def fct_orders_from_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """The order fact from headers and per-order line totals (see :func:`order_line_totals`)."""
     zero = F.lit(0).cast(SUM_MONEY)
     joined = orders.select("order_id", "customer_id", "order_date", "status").join(totals, "order_id", "left")
     return joined.select(

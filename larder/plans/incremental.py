@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.columns import month_start
 from larder.operators.history import current_order_state, newest_order_changes
-from larder.operators.orders import fct_orders
+from larder.operators.orders import fct_orders, fct_orders_from_totals, order_line_totals
 from larder.plans.warehouse import Warehouse, qualified
 from larder.session import ensure_checkpoint_dir
 from larder.sources.schemas import FCT_ORDERS_SCHEMA
@@ -112,8 +112,21 @@ class OrderFactMerge:
     def _bucket(self, key: str = "order_id") -> F.Column:
         return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
+    @property
+    def totals_table(self) -> str:
+        return qualified(self.namespace, f"{self.name}_line_totals")
+
     def initialize(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
-        """Store the fact over the extracted orders; extracted rows carry no change yet."""
+        """Store the fact over the extracted orders; extracted rows carry no change yet.
+
+        Per-order line totals are stored beside it, bucketed by order, so a
+        refresh looks up the changed orders' totals instead of rescanning
+        every line.
+        """
+        totals = order_line_totals(lines.where(F.col("order_id").isNotNull()))
+        self.warehouse.write_table(
+            totals, self.namespace, f"{self.name}_line_totals", bucket_by=(self.buckets, "order_id")
+        )
         fact = fct_orders(orders, lines).select(
             *FACT_COLUMNS,
             F.lit(None).cast("timestamp").alias("_updated_at"),
@@ -124,8 +137,12 @@ class OrderFactMerge:
         self.warehouse.write_table(fact, self.namespace, self.name, partition_by=("_bucket",))
         return self.current()
 
-    def refresh(self, feed: DataFrame, lines: DataFrame) -> int:
-        """Apply the feed rows newer than the high-water mark; returns the number of orders changed."""
+    def refresh(self, feed: DataFrame, lines: DataFrame | None = None) -> int:
+        """Apply the feed rows newer than the high-water mark; returns the number of buckets rewritten.
+
+        Line totals come from the table stored by :meth:`initialize`;
+        ``lines`` is accepted for symmetry with the other refreshes.
+        """
         mark = read_high_water_mark(self.spark, self.table)
         batch = newer_than(feed, mark)
         arrived = newest_arrival(batch)
@@ -135,12 +152,12 @@ class OrderFactMerge:
         # The set of touched buckets is bounded by the bucket count.
         touched = [r[0] for r in changes.select("_bucket").distinct().collect()]
         stored = self.spark.table(self.table).where(F.col("_bucket").isin(touched))
-        merged = self._merge(stored, changes, lines)
+        merged = self._merge(stored, changes, self.spark.table(self.totals_table))
         _overwrite_partitions(merged, self.table)
         store_high_water_mark(self.spark, self.table, arrived)
         return len(touched)
 
-    def _merge(self, stored: DataFrame, changes: DataFrame, lines: DataFrame) -> DataFrame:
+    def _merge(self, stored: DataFrame, changes: DataFrame, totals: DataFrame) -> DataFrame:
         s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in stored.columns if c != "_bucket"], "order_id", "_bucket")
         c = changes.select(
             "order_id",
@@ -169,9 +186,7 @@ class OrderFactMerge:
             (F.col("_c_op") == "delete").alias("_deleted"),
             F.col("_c_bucket").alias("_bucket"),
         )
-        recomputed = fct_orders(winners.select("order_id", "customer_id", "order_date", "status"), lines.join(
-            winners.select("order_id"), "order_id", "left_semi"
-        ))
+        recomputed = fct_orders_from_totals(winners.select("order_id", "customer_id", "order_date", "status"), totals)
         refreshed = winners.select("order_id", "_updated_at", "_change_id", "_deleted", "_bucket").join(
             recomputed, "order_id"
         )
