@@ -148,7 +148,9 @@ class OrderFactMerge:
         arrived = newest_arrival(batch)
         if arrived is None:
             return 0
-        changes = newest_order_changes(batch).withColumn("_bucket", self._bucket())
+        ensure_checkpoint_dir(self.spark)
+        # Computed once: used for the touched buckets and for the merge.
+        changes = newest_order_changes(batch).withColumn("_bucket", self._bucket()).checkpoint(eager=True)
         # The set of touched buckets is bounded by the bucket count.
         touched = [r[0] for r in changes.select("_bucket").distinct().collect()]
         stored = self.spark.table(self.table).where(F.col("_bucket").isin(touched))
