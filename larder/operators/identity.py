@@ -4,10 +4,11 @@ Accounts and their normalised emails (registered and from profile edits)
 form a bipartite graph; each connected group of accounts is one person,
 identified by its smallest account id. Labels are found by min-label
 propagation: every round, each email takes the smallest label among its
-accounts and each account the smallest label among its emails. Both steps
-are grouped ``min`` aggregations, partially aggregated before their shuffles,
-so an email shared by a large share of all accounts does not gather them in
-one task. Rounds stop when no label changes; the labels are checkpointed to
+accounts, each account the smallest label among its emails, and then the
+label of its label (pointer jumping, so chains shrink geometrically). The
+label steps are grouped ``min`` aggregations, partially aggregated before
+their shuffles, so an email shared by a large share of all accounts does not
+gather them in one task. Rounds stop when no label changes; the labels are checkpointed to
 the shared checkpoint folder every round, which keeps the plan small and
 lets a lost executor recompute only the last round.
 """
@@ -40,13 +41,22 @@ def connected_accounts(accounts: DataFrame, links: DataFrame, max_rounds: int =
     for _ in range(max_rounds):
         email_labels = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label"))
         offered = links.join(email_labels, "email").groupBy("customer_id").agg(F.min("label").alias("offered"))
+        propagated = labels.join(offered, "customer_id", "left").select(
+            "customer_id",
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("_next"),
+        )
+        # Pointer jumping: an account also takes the label of its label (an
+        # account of the same group), which halves long chains every round.
+        jumps = propagated.select(F.col("customer_id").alias("_next"), F.col("_next").alias("_jump"))
         updated = (
-            labels.join(offered, "customer_id", "left")
+            propagated.join(jumps, "_next", "left")
             .select(
                 "customer_id",
-                F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-                (F.col("offered") < F.col("label")).alias("_changed"),
+                F.least(F.col("_next"), F.coalesce(F.col("_jump"), F.col("_next"))).alias("_new"),
+                "label",
             )
+            .select("customer_id", F.col("_new").alias("label"), (F.col("_new") < F.col("label")).alias("_changed"))
             .checkpoint(eager=True)
         )
         changed = updated.where(F.col("_changed")).limit(1).count()

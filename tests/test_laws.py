@@ -292,3 +292,22 @@ def test_revenue_agrees_across_grains(spark):
     assert customers_total == known.agg(F.sum("order_revenue")).first()[0]
     segments = cust.customer_segments(build.customer_history).agg(F.sum("lifetime_revenue")).first()[0]
     assert segments == customers_total
+
+
+def test_identity_chain_resolves_to_smallest_account(spark):
+    # Made-up accounts linked in a long chain: account i shares an email with i + 1.
+    n = 40
+    loaded = dt.datetime(2025, 1, 1, tzinfo=UTC)
+    accounts = spark.createDataFrame(
+        [(i, "A", "B", f"link{i}@example.com", "Town", dt.date(2024, 1, 1), loaded) for i in range(n)]
+        + [(1000, "C", "D", None, "Town", None, loaded)],
+        RAW_SCHEMAS["shop_customers"],
+    )
+    edits = spark.createDataFrame(
+        [(i, i + 1, "A", "B", f" LINK{i}@example.com", "Town", loaded, loaded) for i in range(n - 1)]
+        + [(999, 5000, "X", "Y", "link0@example.com", "Town", loaded, loaded)],
+        RAW_SCHEMAS["customer_updates"],
+    )
+    people = {r.customer_id: (r.person_id, r.group_size) for r in ident.customer_identity_resolution(accounts, edits).collect()}
+    assert all(people[i] == (0, n) for i in range(n))
+    assert people[1000] == (1000, 1) and 5000 not in people
