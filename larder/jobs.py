@@ -44,26 +44,32 @@ def _sources(spark: SparkSession, source_dir: str) -> Sources:
 
 
 def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged accounts: six typed columns, nothing cleaned."""
     return stg.stg_customers(_sources(spark, source_dir).customers)
 
 
 def stg_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged products: five typed columns, retired and dirty rows kept."""
     return stg.stg_products(_sources(spark, source_dir).products)
 
 
 def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged order headers: five typed columns, status text kept exactly."""
     return stg.stg_orders(_sources(spark, source_dir).orders)
 
 
 def stg_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged order lines: five typed columns, repeated deliveries kept."""
     return stg.stg_order_items(_sources(spark, source_dir).lines)
 
 
 def normalize_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account's email trimmed and lower-cased for matching."""
     return stg.normalized_emails(_sources(spark, source_dir).customers)
 
 
 def dedupe_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each account mapped to the surviving account of its normalised email."""
     return stg.dedupe_customers(stg.stg_customers(_sources(spark, source_dir).customers))
 
 
@@ -71,34 +77,42 @@ def dedupe_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def completed_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of completed orders with known products and line totals, stored bucketed by order."""
     return _build(spark, source_dir).completed_lines
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account with lifetime completed orders, revenue and order dates, stored."""
     return _build(spark, source_dir).customer_history
 
 
 def fct_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line count, units and revenue per completed order, stored under its contract."""
     return _build(spark, source_dir).fct_revenue
 
 
 def fct_customer_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime completed-order measures per account, stored under its contract."""
     return _build(spark, source_dir).fct_customer_orders
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account attributes with personal data tagged, stored under its contract."""
     return _build(spark, source_dir).dim_customer
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product with list price and active flag, stored under its contract."""
     return _build(spark, source_dir).dim_product
 
 
 def active_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current catalogue: products whose active flag is true."""
     return prods.active_products(_build(spark, source_dir).dim_product)
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full build of views, intermediates and marts, swapped in after success; row counts per relation."""
     return MartBuild.open(spark, source_dir).build()
 
 
@@ -116,11 +130,13 @@ def _staged(spark: SparkSession, source_dir: str):
 
 
 def order_line_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line of any status with its order, product and customer city."""
     customers, products, orders, items = _staged(spark, source_dir)
     return ords.order_line_details(items, orders, products, customers)
 
 
 def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line-level fact of every line, stored partitioned by order month."""
     build = _build(spark, source_dir)
     fact = ords.with_order_month(ords.fct_order_items(build.stg_order_items, build.stg_orders))
     stored = build.warehouse.write_table(fact, build.namespace("fct_revenue"), "fct_order_items", ("order_month",))
@@ -128,16 +144,19 @@ def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per order header with its line count and recognised revenue."""
     _, _, orders, items = _staged(spark, source_dir)
     return ords.fct_orders(orders, items)
 
 
 def fct_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders placed, completed, revenue and mean order value per order date."""
     _, _, orders, items = _staged(spark, source_dir)
     return ords.fct_daily_sales(ords.fct_orders(orders, items))
 
 
 def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and share of orders per status as stored."""
     return ords.order_status_mix(stg.stg_orders(_sources(spark, source_dir).orders))
 
 
@@ -149,30 +168,37 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders, units and revenue per product and day."""
     return prods.fct_product_sales(_lines(spark, source_dir))
 
 
 def category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed units and revenue by product, by category and overall."""
     return prods.category_rollup(_lines(spark, source_dir))
 
 
 def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought in the same completed order, counted once per order."""
     return prods.product_pairs(_lines(spark, source_dir))
 
 
 def basket_affinity_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support, confidence and lift of product pairs seen in at least 20 orders."""
     return prods.basket_affinity_rules(_lines(spark, source_dir))
 
 
 def basket_size_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean units of a category per completed order containing it."""
     return prods.basket_size_by_category(_lines(spark, source_dir))
 
 
 def top_products_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest completed revenue per month."""
     return prods.top_products_by_month(_lines(spark, source_dir))
 
 
 def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on more than 1% of completed lines, with their line counts."""
     return prods.heavy_products(_lines(spark, source_dir))
 
 
@@ -180,42 +206,52 @@ def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime value and a segment from each account's completed order count."""
     return cust.customer_segments(_build(spark, source_dir).customer_history)
 
 
 def customer_churn_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days since each account's last completed order and whether it lapsed."""
     return cust.customer_churn_flags(_build(spark, source_dir).customer_history)
 
 
 def order_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps in days between each buyer's consecutive completed order dates."""
     return cust.order_gap_days(_build(spark, source_dir).fct_revenue)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Retention of buyers by month of their first completed order."""
     return cust.cohort_retention(_build(spark, source_dir).fct_revenue)
 
 
 def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, completed orders, buyers, mean order value and new buyers."""
     return cust.monthly_kpis(_build(spark, source_dir).fct_revenue)
 
 
 def new_vs_returning_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue of first-month buyers, returning buyers and unattributed orders."""
     return cust.new_vs_returning_revenue(_build(spark, source_dir).fct_revenue)
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hundred accounts with the highest lifetime completed revenue."""
     return cust.top_customers_by_revenue(_build(spark, source_dir).customer_history)
 
 
 def city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers and revenue per city, names matched without case or surrounding spaces."""
     return cust.city_revenue(_build(spark, source_dir).customer_history)
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 to 5 for every buyer."""
     return cust.rfm_scores(_build(spark, source_dir).customer_history, as_of=dt.date(2026, 1, 1))
 
 
 def mask_pii(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension with personal data replaced by salted SHA-256 digests."""
     return cust.mask_pii(_build(spark, source_dir).dim_customer, salt="shop-salt")
 
 
@@ -227,14 +263,17 @@ def _staged_map(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every column the staging layer declares not null."""
     return qual.check_not_null(_staged_map(spark, source_dir))
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values repeated in columns the staging layer declares unique."""
     return qual.check_unique(_staged_map(spark, source_dir))
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category and status values outside their accepted lists."""
     return qual.check_accepted_values(_staged_map(spark, source_dir))
 
 
@@ -251,20 +290,24 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines without their order or product, and orders without their customer."""
     s = _sources(spark, source_dir)
     return qual.check_relationships(s.lines, s.orders, s.products, s.customers)
 
 
 def check_positive_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-positive list prices, quantities and unit prices."""
     s = _sources(spark, source_dir)
     return qual.check_positive_values(s.products, s.lines)
 
 
 def check_line_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored line totals more than 0.01 from quantity times unit price."""
     return qual.check_line_total(fct_order_items(spark, source_dir))
 
 
 def check_cancelled_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled orders carrying positive revenue in the stored order fact."""
     build = _build(spark, source_dir)
     stored = build.warehouse.write_table(
         ords.fct_orders(build.stg_orders, build.stg_order_items), build.namespace("fct_revenue"), "fct_orders"
@@ -273,25 +316,30 @@ def check_cancelled_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order headers whose total differs from the sum of their lines."""
     _, _, orders, items = _staged(spark, source_dir)
     return qual.check_order_totals(orders, items)
 
 
 def check_order_after_signup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders dated before their customer's account was created."""
     customers, _, orders, _ = _staged(spark, source_dir)
     return qual.check_order_after_signup(orders, customers)
 
 
 def check_retired_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines for retired products."""
     s = _sources(spark, source_dir)
     return qual.check_retired_products(s.lines, s.products)
 
 
 def check_email_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose email is not shaped like an address."""
     return qual.check_email_format(_sources(spark, source_dir).customers)
 
 
 def check_order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders dated after 2026-01-01."""
     return qual.check_order_date_range(_sources(spark, source_dir).orders, as_of=dt.date(2026, 1, 1))
 
 
@@ -299,11 +347,13 @@ FRESHNESS_SOURCES = ("shop_customers", "customer_updates", "shop_orders", "order
 
 
 def check_source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age of each raw source's newest loaded row, as ok, warn or error."""
     s = _sources(spark, source_dir)
     return qual.check_source_freshness({name: s.table(name) for name in FRESHNESS_SOURCES})
 
 
 def check_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consecutive feed changes of an order that break its lifecycle."""
     return qual.check_status_transitions(_sources(spark, source_dir).order_updates)
 
 
@@ -319,6 +369,7 @@ RAW_TABLES = (
 
 
 def check_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows delivered more than once and keys held by several rows, per raw table."""
     s = _sources(spark, source_dir)
     return qual.check_duplicate_rows({name: s.table(name) for name in RAW_TABLES})
 
@@ -327,6 +378,7 @@ def check_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extracted orders with the change feed merged in, stored."""
     build = _build(spark, source_dir)
     s = build.sources
     state = hist.current_order_state(s.orders, s.order_updates)
@@ -334,6 +386,7 @@ def current_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with their newest profile edit applied, stored."""
     build = _build(spark, source_dir)
     s = build.sources
     profile = hist.current_customer_profile(s.customers, s.customer_updates)
@@ -341,12 +394,14 @@ def current_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scd2_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of list prices and active flags, stored."""
     build = _build(spark, source_dir)
     history = hist.scd2_product_prices(build.sources.product_versions)
     return build.warehouse.write_table(history, build.namespace("dim_product"), "product_price_history")
 
 
 def scd2_customer_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of names, email and city, stored."""
     build = _build(spark, source_dir)
     s = build.sources
     history = hist.scd2_customer_details(s.customers, s.customer_updates)
@@ -354,6 +409,7 @@ def scd2_customer_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_realization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid revenue against revenue at the list price of the order date, per product and month."""
     build = _build(spark, source_dir)
     prices = build.warehouse.write_table(
         hist.scd2_product_prices(build.sources.product_versions), build.namespace("dim_product"), "product_price_history"
@@ -362,10 +418,12 @@ def price_realization(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_lifecycle_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from placement to completion or cancellation, from the feed."""
     return hist.order_lifecycle_times(_sources(spark, source_dir).order_updates)
 
 
 def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes arriving more than a day late, per feed and arrival day."""
     s = _sources(spark, source_dir)
     return hist.late_arrivals({"order_updates": s.order_updates, "customer_updates": s.customer_updates})
 
@@ -391,16 +449,19 @@ def _daily(spark: SparkSession, source_dir: str):
 
 
 def daily_sales_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily totals with a zero row for every day without orders."""
     orders, daily = _daily(spark, source_dir)
     return ts.daily_sales_filled(orders, daily)
 
 
 def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue with change, running total and three-month moving average."""
     orders, daily = _daily(spark, source_dir)
     return ts.revenue_trend(ts.daily_sales_filled(orders, daily))
 
 
 def weekday_revenue_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed orders and revenue by ISO day of the week."""
     return ts.weekday_revenue_profile(_build(spark, source_dir).fct_revenue)
 
 
@@ -418,6 +479,7 @@ def incremental_orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_orders_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append-only refresh of the order fact with new orders from the feed."""
     build = _build(spark, source_dir)
     s = build.sources
     items = stg.stg_order_items(s.lines)
@@ -427,6 +489,7 @@ def incremental_orders_append(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def incremental_orders_delete_insert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh of the month-partitioned order fact by replacing touched months."""
     build = _build(spark, source_dir)
     s = build.sources
     items = stg.stg_order_items(s.lines)
@@ -501,15 +564,18 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts linked through shared emails into people."""
     s = _sources(spark, source_dir)
     return ident.customer_identity_resolution(s.customers, s.customer_updates)
 
 
 def approx_buyers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month of completed orders."""
     return approx_ops.approx_buyers_per_month(stg.stg_orders(_sources(spark, source_dir).orders))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order revenue per month."""
     return approx_ops.approx_order_value_quantiles(_build(spark, source_dir).fct_revenue)
 
 
@@ -530,39 +596,48 @@ def publish_layers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar of the order date range."""
     return ts.dim_dates(stg.stg_orders(_sources(spark, source_dir).orders))
 
 
 def rfm_cluster_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behavioural segments of buyers from k-means on recency, frequency and value."""
     return models.rfm_cluster_segments(_build(spark, source_dir).fct_revenue)
 
 
 def repeat_purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each buyer's chance of another completed order within 90 days."""
     return models.repeat_purchase_propensity(_build(spark, source_dir).fct_revenue)
 
 
 def customer_lifetime_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each buyer's predicted completed revenue over the next twelve months."""
     return models.customer_lifetime_value_forecast(_build(spark, source_dir).fct_revenue)
 
 
 def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completed revenue forecast for each of the next 28 days."""
     orders, daily = _daily(spark, source_dir)
     return models.daily_revenue_forecast(ts.daily_sales_filled(orders, daily))
 
 
 def category_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly completed revenue of each category and its share of the month."""
     return prods.category_share_by_month(_lines(spark, source_dir))
 
 
 def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each change of a product's list price in its type-2 history."""
     return hist.product_price_changes(hist.scd2_product_prices(_sources(spark, source_dir).product_versions))
 
 
 def customer_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns of buyers after more than 180 days without a completed order."""
     return cust.customer_reactivation(_build(spark, source_dir).fct_revenue)
 
 
 def fulfilment_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of first placement: orders placed, processed, completed and cancelled."""
     return hist.fulfilment_funnel(_sources(spark, source_dir).order_updates)
 
 
