@@ -36,10 +36,10 @@ def publish_layers(
 ) -> PublishResult:
     """Build and publish the chosen layers, then check what was published."""
     build = MartBuild(Sources(spark, source_dir), warehouse or Warehouse.open(spark), environment)
-    build.build(layers)
+    counts = {r.relation_name: r.row_count for r in build.build(layers).collect()}
     published = [name for name, layer, _ in RELATIONS if layer in layers]
     relations = spark.createDataFrame(
-        [(n, build.namespace(n), build.warehouse.row_count(build.namespace(n), n)) for n in published],
+        [(n, build.namespace(n), counts[n]) for n in published],
         "relation_name string, namespace string, row_count bigint",
     )
     checked = {name: build.published(name) for name, *_ in DECLARED_CHECKS if name in published}
