@@ -12,11 +12,9 @@ same string at that position form a bucket. Buckets are settled on their own:
 1. Buckets with one run hold no repeat and are dropped.
 2. Long ties are resolved by rank: a run whose whole text occurs again repeats
    with all its suffixes.
-3. Only the suffixes of the remaining runs are compared one by one, with one
-   run for each text that step 2 found repeated.
-
-Every step is a grouped count or a join on hashes of the text. No bucket is
-gathered in a task, however many documents share a passage.
+3. The remaining runs, with one run for each text that step 2 found repeated,
+   are sorted suffix by suffix, one bucket at a time. A bucket with very many
+   texts is dealt to several tasks by the suffixes' distance to the sample.
 """
 
 from __future__ import annotations
@@ -31,6 +29,10 @@ from pyspark.sql import functions as F
 from larder.llm.common import stored, text_digest
 from larder.llm.rolling import RollingHash
 
+#: Different texts of a bucket that are sorted together.
+BUCKET_TEXTS = 20_000
+#: Bytes of small buckets that are sorted together.
+SORTED_AT_ONCE = 1 << 21
 #: Low bits of a sample's sort key that hold its position.
 POSITION_BITS = 31
 
@@ -61,9 +63,9 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of(data: bytes, length: int) -> dict[str, np.ndarray]:
-    """Runs of suffixes with a common sample: its hash, the hash of the run's text, first and last start."""
+    """Runs of suffixes with a common sample: its hash and place, the hash of the run's text, first and last start."""
     if len(data) < length:
-        return {"anchor": np.empty(0, np.int64), "span": np.empty(0, np.int64), "first": np.empty(0, np.int32), "last": np.empty(0, np.int32)}
+        return {"anchor": np.empty(0, np.int64)}
     sample = max(1, length // 3)
     hashes = RollingHash(data)
     grams = hashes.all(sample)
@@ -75,6 +77,7 @@ def runs_of(data: bytes, length: int) -> dict[str, np.ndarray]:
     span = (hashes.sums[last + length] - hashes.sums[first]) * hashes.inverse[first] + (last - first).astype(np.uint64)
     return {
         "anchor": grams[position[first]].view(np.int64),
+        "sample": position[first].astype(np.int32),
         "span": span.view(np.int64),
         "first": first.astype(np.int32),
         "last": last.astype(np.int32),
@@ -82,8 +85,8 @@ def runs_of(data: bytes, length: int) -> dict[str, np.ndarray]:
 
 
 def _runs(texts: DataFrame, length: int, columns: list[str]) -> DataFrame:
-    """One row for every run of every text, with ``columns`` of (id, digest, anchor, span, first, last)."""
-    kinds = {"id": "long", "digest": "long", "anchor": "long", "span": "long", "first": "int", "last": "int"}
+    """One row for every run of every text, with ``columns`` of (id, digest, anchor, sample, span, first, last)."""
+    kinds = {"id": "long", "digest": "long", "anchor": "long", "sample": "int", "span": "long", "first": "int", "last": "int"}
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,6 +101,81 @@ def _runs(texts: DataFrame, length: int, columns: list[str]) -> DataFrame:
     return texts.mapInArrow(sample, ", ".join(f"{name} {kinds[name]}" for name in columns))
 
 
+DEALT = "anchor long, slice int, id long, digest long, first int, closed boolean, text binary"
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The text of each run that is to be sorted, cut by distance to the sample where its bucket is large."""
+    names = ["anchor", "slice", "id", "digest", "first", "closed", "text"]
+    for batch in batches:
+        for id_, digest, data, runs in zip(*(batch.column(i) for i in range(4))):
+            data, rows = data.as_py(), []
+            for run in runs.as_py():
+                slices = min(length, -(-run["texts"] // BUCKET_TEXTS))
+                for part in range(slices):
+                    # Distances from part * length / slices up to the next part's.
+                    first = max(run["first"], run["sample"] - ((part + 1) * length - 1) // slices)
+                    last = min(run["last"], run["sample"] - -(-part * length // slices))
+                    if first <= last:
+                        text = data[first : last + length]
+                        rows.append((run["anchor"], part, id_.as_py(), digest.as_py(), first, run["closed"], text))
+            if rows:
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+
+def _repeated_starts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Sorts the suffixes of whole buckets, which come one after another, and returns stretches of repeated ones."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        group = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
+        new = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(axis=0)) + 1
+        same = held and (held[-1].column(0)[-1], held[-1].column(1)[-1]) == (batch.column(0)[0], batch.column(1)[0])
+        starts = new if same else np.insert(new, 0, 0)
+        at = 0
+        for start in starts:
+            if sum(part.nbytes for part in held) + (start - at) * 2 * length >= SORTED_AT_ONCE:
+                yield from _sorted([*held, batch.slice(at, start - at)], length)
+                held, at = [], start
+        held.append(batch.slice(at))
+    yield from _sorted(held, length)
+
+
+def _sorted(parts: list[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    if not sum(part.num_rows for part in parts):
+        return
+    rows = pa.Table.from_batches(parts).combine_chunks()
+    texts = rows["text"].to_pylist()
+    sizes = np.array([len(text) for text in texts])
+    count = sizes - length + 1
+    run = np.repeat(np.arange(len(texts)), count)
+    offset = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    hashes = RollingHash(b"".join(texts)).at(np.repeat(np.cumsum(sizes) - sizes, count) + offset, length)
+    # The bucket joins the key, so that only suffixes of one bucket can be equal.
+    bucket = rows["anchor"].to_numpy().view(np.uint64) * np.uint64(3) + rows["slice"].to_numpy().astype(np.uint64)
+    order = np.lexsort((hashes, bucket[run]))
+    differs = (np.diff(hashes[order]) != 0) | (np.diff(bucket[run][order]) != 0)
+    rank = np.empty(len(run), np.int64)
+    rank[order] = np.concatenate([[0], np.cumsum(differs)])
+    closed = rows["closed"].to_numpy()
+    repeated = np.bincount(rank) > 1
+    repeated[rank[closed[run]]] = True
+    hit = np.flatnonzero(repeated[rank] & ~closed[run])
+    if len(hit):
+        new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(run[hit], prepend=-1) != 0))
+        first, last = hit[new], hit[np.append(new[1:], len(hit)) - 1]
+        owner = rows.take(pa.array(run[first]))
+        start = owner["first"].to_numpy()
+        yield pa.record_batch(
+            {
+                "id": owner["id"].combine_chunks(),
+                "digest": owner["digest"].combine_chunks(),
+                "first": (start + offset[first]).astype(np.int32),
+                "last": (start + offset[last]).astype(np.int32),
+            }
+        )
+
+
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) of every row of ``docs``.
 
@@ -111,71 +189,52 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     content = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_digest(F.col(text_col)).alias("digest"), content.alias("text"))
     repeated = _runs(texts, length, ["anchor"]).groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    runs = stored(
-        _runs(texts, length, ["id", "digest", "anchor", "span", "first", "last"]).join(repeated, "anchor"), "runs"
-    )
+    columns = ["id", "digest", "anchor", "sample", "span", "first", "last"]
+    runs = stored(_runs(texts, length, columns).join(repeated, "anchor"), "runs")
 
     place = F.struct("id", "digest", "first")
     ranked = runs.groupBy("anchor", "span").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place"))
-    mixed = ranked.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") > 1).select("anchor", F.lit(True).alias("mixed"))
+    buckets = ranked.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"))
     # Stored, so that a run with very many copies can be split in the join.
-    ranks = stored(ranked.join(mixed, "anchor", "left"), "ranks")
+    ranks = stored(ranked.join(buckets, "anchor"), "ranks")
     closed = F.col("copies") > 1
-    judged = (
+    judged = stored(
         runs.join(ranks, ["anchor", "span"])
-        .withColumn("compare", F.coalesce("mixed", F.lit(False)) & (~closed | (F.col("place") == place)))
-        .where(closed | F.col("compare"))
-        .groupBy("id", "digest")
-        .agg(F.collect_set(F.struct("anchor", "first", "last", closed.alias("closed"), "compare")).alias("runs"))
+        .withColumn("closed", closed)
+        .withColumn("sorted", (F.col("texts") > 1) & (~closed | (F.col("place") == place)))
+        .where(F.col("closed") | F.col("sorted"))
+        .select("id", "digest", "anchor", "sample", "first", "last", "closed", "sorted", "texts"),
+        "judged-runs",
     )
-
     key = F.struct("id", "digest").alias("key")
-    found = stored(
-        texts.select(key, "text").join(judged.select(key, "runs"), "key", "left").select("key.id", "key.digest", "text", "runs"),
-        "repeats",
+    wanted = (
+        judged.where("sorted")
+        .groupBy(key)
+        .agg(F.collect_set(F.struct("anchor", "sample", "first", "last", "closed", "texts")).alias("runs"))
     )
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                id_, digest, data, runs = (batch.column(i)[row].as_py() for i in range(4))
-                hashes = RollingHash(data)
-                for run in runs:
-                    if run["compare"]:
-                        starts = np.arange(run["first"], run["last"] + 1)
-                        n = len(starts)
-                        yield pa.record_batch(
-                            {
-                                "id": pa.array([id_] * n, pa.int64()),
-                                "digest": np.full(n, digest),
-                                "anchor": np.full(n, run["anchor"]),
-                                "suffix": hashes.at(starts, length).view(np.int64),
-                                "start": starts.astype(np.int32),
-                                "closed": np.full(n, run["closed"]),
-                            }
-                        )
-
-    compared = found.where(F.exists("runs", lambda run: run["compare"])).mapInArrow(
-        suffixes, "id long, digest long, anchor long, suffix long, start int, closed boolean"
-    )
-    compared = stored(compared, "suffixes")
-    again = compared.groupBy("anchor", "suffix").agg(
-        F.count(F.lit(1)).alias("n"), F.max("closed").alias("known")
-    ).where((F.col("n") > 1) | F.col("known")).select("anchor", "suffix")
     single = (
-        compared.where(~F.col("closed"))
-        .join(again, ["anchor", "suffix"])
-        .groupBy("id", "digest")
-        .agg(F.collect_set("start").alias("starts"))
+        texts.select(key, "text")
+        .join(wanted, "key")
+        .select("key.id", "key.digest", "text", "runs")
+        .mapInArrow(lambda batches: _dealt(batches, length), DEALT)
+        .repartition("anchor", "slice")
+        .sortWithinPartitions("anchor", "slice")
+        .mapInArrow(lambda batches: _repeated_starts(batches, length), "id long, digest long, first int, last int")
+    )
+    removed = (
+        judged.where("closed")
+        .select("id", "digest", "first", "last")
+        .unionByName(single)
+        .groupBy(key)
+        .agg(F.collect_set(F.struct("first", "last")).alias("starts"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in range(batch.num_rows):
-                id_, data, runs, starts = (batch.column(i)[row].as_py() for i in range(4))
-                whole = [(run["first"], run["last"] + length) for run in runs or [] if run["closed"]]
-                removed = covered(len(data), whole + [(start, start + length) for start in starts or []])
+                id_, data, starts = (batch.column(i)[row].as_py() for i in range(3))
+                removed = covered(len(data), [(run["first"], run["last"] + length) for run in starts or []])
                 kept = np.frombuffer(data, np.uint8)[~removed].tobytes() if removed.any() else data
                 n_spans = int(np.count_nonzero(np.diff(removed, prepend=False) & removed))
                 rows.append((id_, len(data), int(removed.sum()), n_spans, kept))
@@ -185,8 +244,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
                 )
 
     return (
-        found.select(key, "text", "runs")
-        .join(single.select(key, "starts"), "key", "left")
-        .select("key.id", "text", "runs", "starts")
+        texts.select(key, "text")
+        .join(removed, "key", "left")
+        .select("key.id", "text", "starts")
         .mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     )
