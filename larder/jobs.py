@@ -1,11 +1,11 @@
 """Runnable jobs: each takes a session and the folder of raw Parquet sources.
 
 Every job reads the raw shop tables from ``source_dir`` (``<name>.parquet``),
-builds what it needs in a fresh warehouse run folder under the session's
-shared folder (``spark.checkpoint.dir``, else ``spark.sql.warehouse.dir``)
-and returns its result as a DataFrame. Jobs whose relation is declared as
-stored (intermediates, marts, history tables) write it and return the stored
-table read back.
+and returns its result as a DataFrame. Analyses are composed as one plan and
+store nothing. Jobs whose relation is declared as stored (intermediates,
+marts, history tables) write it to a fresh run folder under the session's
+shared folder (``spark.checkpoint.dir``, else ``spark.sql.warehouse.dir``) and
+return the stored table read back.
 """
 
 from __future__ import annotations
@@ -36,6 +36,11 @@ def _build(spark: SparkSession, source_dir: str) -> MartBuild:
     return MartBuild.open(spark, source_dir, staging_views=False)
 
 
+def _plans(spark: SparkSession, source_dir: str) -> MartBuild:
+    """The models an analysis is composed of, as plans: none of them is stored."""
+    return MartBuild.open(spark, source_dir, staging_views=False, stored=False)
+
+
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 
@@ -108,7 +113,7 @@ def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def active_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current catalogue: products whose active flag is true."""
-    return prods.active_products(_build(spark, source_dir).dim_product)
+    return prods.active_products(_plans(spark, source_dir).dim_product)
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -137,7 +142,7 @@ def order_line_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line-level fact of every line, stored partitioned by order month."""
-    build = _build(spark, source_dir)
+    build = _plans(spark, source_dir)
     fact = ords.with_order_month(ords.fct_order_items(build.stg_order_items, build.stg_orders))
     stored = build.warehouse.write_table(fact, build.namespace("fct_revenue"), "fct_order_items", ("order_month",))
     return stored.select(*[c for c in fact.columns if c != "order_month"])
@@ -164,7 +169,7 @@ def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _build(spark, source_dir).completed_lines
+    return _plans(spark, source_dir).completed_lines
 
 
 def fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -207,52 +212,52 @@ def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime value and a segment from each account's completed order count."""
-    return cust.customer_segments(_build(spark, source_dir).customer_history)
+    return cust.customer_segments(_plans(spark, source_dir).customer_history)
 
 
 def customer_churn_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days since each account's last completed order and whether it lapsed."""
-    return cust.customer_churn_flags(_build(spark, source_dir).customer_history)
+    return cust.customer_churn_flags(_plans(spark, source_dir).customer_history)
 
 
 def order_gap_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gaps in days between each buyer's consecutive completed order dates."""
-    return cust.order_gap_days(_build(spark, source_dir).fct_revenue)
+    return cust.order_gap_days(_plans(spark, source_dir).fct_revenue)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Retention of buyers by month of their first completed order."""
-    return cust.cohort_retention(_build(spark, source_dir).fct_revenue)
+    return cust.cohort_retention(_plans(spark, source_dir).fct_revenue)
 
 
 def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue, completed orders, buyers, mean order value and new buyers."""
-    return cust.monthly_kpis(_build(spark, source_dir).fct_revenue)
+    return cust.monthly_kpis(_plans(spark, source_dir).fct_revenue)
 
 
 def new_vs_returning_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue of first-month buyers, returning buyers and unattributed orders."""
-    return cust.new_vs_returning_revenue(_build(spark, source_dir).fct_revenue)
+    return cust.new_vs_returning_revenue(_plans(spark, source_dir).fct_revenue)
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hundred accounts with the highest lifetime completed revenue."""
-    return cust.top_customers_by_revenue(_build(spark, source_dir).customer_history)
+    return cust.top_customers_by_revenue(_plans(spark, source_dir).customer_history)
 
 
 def city_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers and revenue per city, names matched without case or surrounding spaces."""
-    return cust.city_revenue(_build(spark, source_dir).customer_history)
+    return cust.city_revenue(_plans(spark, source_dir).customer_history)
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores from 1 to 5 for every buyer."""
-    return cust.rfm_scores(_build(spark, source_dir).customer_history, as_of=dt.date(2026, 1, 1))
+    return cust.rfm_scores(_plans(spark, source_dir).customer_history, as_of=dt.date(2026, 1, 1))
 
 
 def mask_pii(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension with personal data replaced by salted SHA-256 digests."""
-    return cust.mask_pii(_build(spark, source_dir).dim_customer, salt="shop-salt")
+    return cust.mask_pii(_plans(spark, source_dir).dim_customer, salt="shop-salt")
 
 
 # --- quality checks -----------------------------------------------------------------
@@ -283,7 +288,7 @@ def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     Use :func:`larder.operators.quality.gate` (or the command line) to fail a
     run on any failing check.
     """
-    build = _build(spark, source_dir)
+    build = _plans(spark, source_dir)
     relations = {name: build.relation(name) for name, *_ in qual.DECLARED_CHECKS}
     report = qual.suite_report(spark, relations)
     return build.warehouse.write_table(report, build.namespace("fct_revenue"), "check_suite_report")
@@ -308,7 +313,7 @@ def check_line_total(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_cancelled_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancelled orders carrying positive revenue in the stored order fact."""
-    build = _build(spark, source_dir)
+    build = _plans(spark, source_dir)
     stored = build.warehouse.write_table(
         ords.fct_orders(build.stg_orders, build.stg_order_items), build.namespace("fct_revenue"), "fct_orders"
     )
@@ -379,7 +384,7 @@ def check_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extracted orders with the change feed merged in, stored."""
-    build = _build(spark, source_dir)
+    build = _plans(spark, source_dir)
     s = build.sources
     state = hist.current_order_state(s.orders, s.order_updates)
     return build.warehouse.write_table(state, build.namespace("fct_revenue"), "current_orders")
@@ -387,7 +392,7 @@ def current_order_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts with their newest profile edit applied, stored."""
-    build = _build(spark, source_dir)
+    build = _plans(spark, source_dir)
     s = build.sources
     profile = hist.current_customer_profile(s.customers, s.customer_updates)
     return build.warehouse.write_table(profile, build.namespace("customer_history"), "current_customer_profile")
@@ -395,14 +400,14 @@ def current_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scd2_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of list prices and active flags, stored."""
-    build = _build(spark, source_dir)
+    build = _plans(spark, source_dir)
     history = hist.scd2_product_prices(build.sources.product_versions)
     return build.warehouse.write_table(history, build.namespace("dim_product"), "product_price_history")
 
 
 def scd2_customer_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of names, email and city, stored."""
-    build = _build(spark, source_dir)
+    build = _plans(spark, source_dir)
     s = build.sources
     history = hist.scd2_customer_details(s.customers, s.customer_updates)
     return build.warehouse.write_table(history, build.namespace("dim_customer"), "customer_detail_history")
@@ -410,7 +415,7 @@ def scd2_customer_details(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_realization(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paid revenue against revenue at the list price of the order date, per product and month."""
-    build = _build(spark, source_dir)
+    build = _plans(spark, source_dir)
     prices = build.warehouse.write_table(
         hist.scd2_product_prices(build.sources.product_versions), build.namespace("dim_product"), "product_price_history"
     )
@@ -430,7 +435,7 @@ def late_arrivals_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deduplicated lines with a reason; passing lines and quarantined lines stored apart."""
-    build = _build(spark, source_dir)
+    build = _plans(spark, source_dir)
     s = build.sources
     checked = hist.clean_order_lines(s.lines, s.orders, s.products)
     ns = build.namespace("completed_lines")
@@ -462,7 +467,7 @@ def revenue_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekday_revenue_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed orders and revenue by ISO day of the week."""
-    return ts.weekday_revenue_profile(_build(spark, source_dir).fct_revenue)
+    return ts.weekday_revenue_profile(_plans(spark, source_dir).fct_revenue)
 
 
 # --- incremental refreshes of the order fact ----------------------------------------------
@@ -472,10 +477,9 @@ def incremental_orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start from the fact over the extract, then merge the feed in monthly batches of arrival."""
     build = _build(spark, source_dir)
     s = build.sources
-    items = stg.stg_order_items(s.lines)
     merge = inc.OrderFactMerge(build.warehouse, build.namespace("fct_revenue"), buckets=32)
-    merge.initialize(stg.stg_orders(s.orders), items)
-    return inc.merge_in_arrival_batches(merge, s.order_updates, items, period="month")
+    merge.initialize(stg.stg_orders(s.orders), s.lines)
+    return inc.merge_in_arrival_batches(merge, s.order_updates, s.lines, period="month")
 
 
 def incremental_orders_append(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -576,7 +580,7 @@ def approx_buyers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of order revenue per month."""
-    return approx_ops.approx_order_value_quantiles(_build(spark, source_dir).fct_revenue)
+    return approx_ops.approx_order_value_quantiles(_plans(spark, source_dir).fct_revenue)
 
 
 # --- publishing ----------------------------------------------------------------------------
@@ -602,17 +606,17 @@ def dim_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rfm_cluster_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Behavioural segments of buyers from k-means on recency, frequency and value."""
-    return models.rfm_cluster_segments(_build(spark, source_dir).fct_revenue)
+    return models.rfm_cluster_segments(_plans(spark, source_dir).fct_revenue)
 
 
 def repeat_purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each buyer's chance of another completed order within 90 days."""
-    return models.repeat_purchase_propensity(_build(spark, source_dir).fct_revenue)
+    return models.repeat_purchase_propensity(_plans(spark, source_dir).fct_revenue)
 
 
 def customer_lifetime_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each buyer's predicted completed revenue over the next twelve months."""
-    return models.customer_lifetime_value_forecast(_build(spark, source_dir).fct_revenue)
+    return models.customer_lifetime_value_forecast(_plans(spark, source_dir).fct_revenue)
 
 
 def daily_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -633,7 +637,7 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns of buyers after more than 180 days without a completed order."""
-    return cust.customer_reactivation(_build(spark, source_dir).fct_revenue)
+    return cust.customer_reactivation(_plans(spark, source_dir).fct_revenue)
 
 
 def fulfilment_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -651,7 +655,7 @@ def join_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cust.customer_order_totals(_build(spark, source_dir).fct_revenue)
+    return cust.customer_order_totals(_plans(spark, source_dir).fct_revenue)
 
 
 def customer_order_count(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,8 +64,9 @@ def tag_personal_data(df: DataFrame, columns: tuple[str, ...] = PII_COLUMNS) ->
     return df
 
 
-def dim_customer(history: DataFrame) -> DataFrame:
-    return tag_personal_data(history.select(*CUSTOMER_ATTRIBUTES))
+def dim_customer(customers: DataFrame) -> DataFrame:
+    """One row per account with its attributes; needs the accounts alone."""
+    return tag_personal_data(customers.select(*CUSTOMER_ATTRIBUTES))
 
 
 def customer_segments(history: DataFrame) -> DataFrame:

@@ -143,14 +143,13 @@ def with_order_month(df: DataFrame, date_column: str = "order_date") -> DataFram
 def order_line_totals(order_items: DataFrame) -> DataFrame:
     """Per order id: number of line rows and the exact sum of their line totals.
 
-    Lines with a NULL product or a NULL factor add nothing to the sum; the sum
-    is NULL when no line has both factors. Aggregated before any join, so the
+    Lines with a NULL factor add nothing to the sum, whatever their product;
+    the sum is NULL when no line has both factors. Aggregated before any join, so the
     join with headers is one-to-one.
     """
-    summable = F.when(F.col("product_id").isNotNull(), line_total())
     return order_items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
-        F.sum(summable).cast(SUM_MONEY).alias("line_revenue"),
+        F.sum(line_total()).cast(SUM_MONEY).alias("line_revenue"),
     )
 
 
@@ -232,8 +231,7 @@ def fct_orders_cte(headers: str, name: str = "fct_orders") -> str:
     return f"""
 line_totals AS (
     SELECT order_id, count(*) AS item_count,
-           sum(CASE WHEN product_id IS NOT NULL
-                    THEN CAST(quantity * CAST(unit_price AS DECIMAL(18,2)) AS DECIMAL(29,2)) END) AS line_revenue
+           sum(CAST(quantity * CAST(unit_price AS DECIMAL(18,2)) AS DECIMAL(29,2))) AS line_revenue
     FROM order_lines WHERE order_id IS NOT NULL GROUP BY order_id
 ),
 {name} AS (

@@ -70,14 +70,30 @@ class MartBuild:
     environment: str = field(default_factory=scratch_environment)
     suffix: str = ""
     staging_views: bool = True
+    stored: bool = True
 
     @classmethod
     def open(
-        cls, spark: SparkSession, source_dir: str, environment: str | None = None, staging_views: bool = True
+        cls,
+        spark: SparkSession,
+        source_dir: str,
+        environment: str | None = None,
+        staging_views: bool = True,
+        stored: bool = True,
     ) -> "MartBuild":
-        """A build over ``source_dir``; without ``staging_views`` staged relations stay unnamed DataFrames."""
+        """A build over ``source_dir``.
+
+        Without ``staging_views`` staged relations stay unnamed DataFrames;
+        without ``stored`` so do intermediates and marts, and a job reads only
+        the columns it needs.
+        """
         return cls(
-            Sources(spark, source_dir), Warehouse.open(spark), environment or scratch_environment(), "", staging_views
+            Sources(spark, source_dir),
+            Warehouse.open(spark),
+            environment or scratch_environment(),
+            "",
+            staging_views,
+            stored,
         )
 
     @property
@@ -121,6 +137,8 @@ class MartBuild:
     # -- intermediate (tables) --------------------------------------------------
 
     def _table(self, name: str, df: DataFrame, bucket_by: tuple[int, str] | None = None) -> DataFrame:
+        if not self.stored:
+            return df
         return self.warehouse.write_table(df, self.namespace(name), self.stored_name(name), bucket_by=bucket_by)
 
     def _order_buckets(self) -> int:
@@ -128,6 +146,8 @@ class MartBuild:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _mart(self, name: str, df: DataFrame) -> DataFrame:
+        if not self.stored:
+            return df
         return self.warehouse.write_mart(
             df, self.namespace(name), self.stored_name(name), MART_CONTRACTS[name], MART_PROPERTIES[name]
         )
@@ -157,7 +177,7 @@ class MartBuild:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._mart("dim_customer", cust.dim_customer(self.customer_history))
+        return self._mart("dim_customer", cust.dim_customer(self.stg_customers))
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -185,6 +205,11 @@ class MartBuild:
             else:
                 self.warehouse.drop(ns, name)
                 self.warehouse.rename(ns, name + "__next", name)
+        for name, layer, materialization in RELATIONS:
+            # What a chosen relation needed from other layers served this build alone.
+            if layer not in layers and name in staged.__dict__:
+                drop = self.warehouse.drop_view if materialization == "view" else self.warehouse.drop
+                drop(self.namespace(name), name + "__next")
         rows = [
             (name, layer, materialization, self.warehouse.row_count(self.namespace(name), name))
             for name, layer, materialization in built

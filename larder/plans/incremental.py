@@ -36,7 +36,7 @@ from larder.operators.history import current_order_state, newest_order_changes
 from larder.operators.orders import fct_orders, fct_orders_from_totals, order_line_totals
 from larder.plans.warehouse import Warehouse, qualified
 from larder.session import ensure_checkpoint_dir
-from larder.sources.schemas import FCT_ORDERS_SCHEMA
+from larder.sources.schemas import FCT_ORDERS_SCHEMA, SUM_MONEY
 
 HIGH_WATER_MARK = "larder.high_water_mark"
 FACT_COLUMNS = tuple(FCT_ORDERS_SCHEMA.fieldNames())
@@ -116,6 +116,25 @@ class OrderFactMerge:
     def totals_table(self) -> str:
         return qualified(self.namespace, f"{self.name}_line_totals")
 
+    def line_totals(self) -> DataFrame:
+        """Totals per order over all lines loaded so far."""
+        return self.spark.table(self.totals_table).groupBy("order_id").agg(
+            F.sum("item_count").alias("item_count"), F.sum("line_revenue").cast(SUM_MONEY).alias("line_revenue")
+        )
+
+    def _add_lines(self, lines: DataFrame) -> DataFrame | None:
+        """Add the totals of lines loaded since the last refresh; returns the orders that gained lines."""
+        new = newer_than(lines, read_high_water_mark(self.spark, self.totals_table))
+        arrived = newest_arrival(new)
+        if arrived is None:
+            return None
+        ensure_checkpoint_dir(self.spark)
+        gained = order_line_totals(new.where(F.col("order_id").isNotNull())).checkpoint(eager=True)
+        stored = self.spark.table(self.totals_table)
+        gained.select(*stored.columns).write.insertInto(self.totals_table, overwrite=False)
+        store_high_water_mark(self.spark, self.totals_table, arrived)
+        return gained.select("order_id", self._bucket().alias("_bucket"))
+
     def initialize(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         """Store the fact over the extracted orders; extracted rows carry no change yet.
 
@@ -127,6 +146,8 @@ class OrderFactMerge:
         self.warehouse.write_table(
             totals, self.namespace, f"{self.name}_line_totals", bucket_by=(self.buckets, "order_id")
         )
+        if "loaded_at" in lines.columns:
+            store_high_water_mark(self.spark, self.totals_table, newest_arrival(lines))
         fact = fct_orders(orders, lines).select(
             *FACT_COLUMNS,
             F.lit(None).cast("timestamp").alias("_updated_at"),
@@ -140,25 +161,40 @@ class OrderFactMerge:
     def refresh(self, feed: DataFrame, lines: DataFrame | None = None) -> int:
         """Apply the feed rows newer than the high-water mark; returns the number of buckets rewritten.
 
-        Line totals come from the table stored by :meth:`initialize`;
-        ``lines`` is accepted for symmetry with the other refreshes.
+        Line totals come from the table stored by :meth:`initialize`. If
+        ``lines`` are given with their ``loaded_at``, those loaded since the
+        last refresh are added first, and orders that gained lines are
+        recomputed even without a change of their own.
         """
+        gained = self._add_lines(lines) if lines is not None and "loaded_at" in lines.columns else None
         mark = read_high_water_mark(self.spark, self.table)
         batch = newer_than(feed, mark)
         arrived = newest_arrival(batch)
-        if arrived is None:
+        if arrived is None and gained is None:
             return 0
         ensure_checkpoint_dir(self.spark)
         # Computed once: used for the touched buckets and for the merge.
         changes = newest_order_changes(batch).withColumn("_bucket", self._bucket()).checkpoint(eager=True)
         # The set of touched buckets is bounded by the bucket count.
-        touched = [r[0] for r in changes.select("_bucket").distinct().collect()]
+        buckets = changes.select("_bucket") if gained is None else changes.select("_bucket").union(gained.select("_bucket"))
+        touched = [r[0] for r in buckets.distinct().collect()]
         stored = self.spark.table(self.table).where(F.col("_bucket").isin(touched))
-        merged = self._merge(stored, changes, self.spark.table(self.totals_table))
+        totals = self.line_totals()
+        if gained is not None:
+            stored = self._recomputed(stored, gained.select("order_id"), totals)
+        merged = self._merge(stored, changes, totals)
         _overwrite_partitions(merged, self.table)
         store_high_water_mark(self.spark, self.table, arrived)
         return len(touched)
 
+    @staticmethod
+    def _recomputed(stored: DataFrame, gained: DataFrame, totals: DataFrame) -> DataFrame:
+        """``stored`` with item count and revenue of the orders in ``gained`` computed anew."""
+        headers = stored.join(gained, "order_id", "left_semi")
+        fresh = fct_orders_from_totals(headers, totals)
+        state = headers.select("order_id", "_updated_at", "_change_id", "_deleted", "_bucket")
+        return stored.join(gained, "order_id", "left_anti").unionByName(fresh.join(state, "order_id"))
+
     def _merge(self, stored: DataFrame, changes: DataFrame, totals: DataFrame) -> DataFrame:
         s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in stored.columns if c != "_bucket"], "order_id", "_bucket")
         c = changes.select(
@@ -228,8 +264,8 @@ def append_new_orders(
 ) -> DataFrame:
     """Add orders from the feed that the stored fact does not hold; never change existing rows.
 
-    New orders take their newest change (unless it is a delete). The
-    high-water mark of loaded_at is stored with the table, and keys already
+    New orders take their newest change in the whole ``feed``, unless it is a
+    delete; so pass the feed from its beginning, not a batch. The high-water mark of loaded_at is stored with the table, and keys already
     present are skipped, so replaying the feed adds nothing.
     """
     spark = warehouse.spark
@@ -240,7 +276,10 @@ def append_new_orders(
     if arrived is None:
         return spark.table(table)
     existing = spark.table(table).select("order_id")
-    newest = newest_order_changes(batch).join(existing, "order_id", "left_anti").where(F.col("op") != "delete")
+    # An older change can arrive after the order's deletion, so the newest change
+    # of a batch's orders is taken from everything the feed has said about them.
+    unknown = batch.select("order_id").distinct().join(existing, "order_id", "left_anti")
+    newest = newest_order_changes(feed.join(unknown, "order_id", "left_semi")).where(F.col("op") != "delete")
     headers = newest.select("order_id", "customer_id", "order_date", "status")
     additions = fct_orders(headers, lines.join(headers.select("order_id"), "order_id", "left_semi"))
     ensure_checkpoint_dir(spark)

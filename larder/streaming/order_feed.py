@@ -41,13 +41,17 @@ CHANGE_FIELDS = ("updated_at", "change_id", "op", "customer_id", "order_date", "
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, file_glob: str = "order_updates.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, file_glob: str = "order_updates.parque[t]", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The order change feed files in ``folder`` matching ``file_glob``, as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["order_updates"]).option("pathGlobFilter", file_glob)
+    """The order change feed in ``folder`` as a stream: what matches ``file_glob``, be it files or folders of part files.
+
+    The glob is part of the path. As a filter on file names it would drop the
+    part files of a table stored as a folder.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS["order_updates"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 def newest_changes(feed: DataFrame) -> DataFrame:
