@@ -27,7 +27,7 @@ from larder.llm.tokenizer_files import byte_level_bpe
 HASH_WINDOW = 32
 MEAN_CHUNK = 1024
 #: Chunks and repaired joins that a task remembers; bounds its memory, not the result.
-REMEMBERED = 30_000
+REMEMBERED = 10_000
 #: Texts encoded together, in bytes.
 TEXTS_AT_ONCE = 4_000_000
 

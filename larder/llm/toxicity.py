@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,12 +33,16 @@ TRAINING_ROWS = 40_000
 #: Terms kept at most, by strength.
 MOST_TERMS = 20_000
 #: Chi-square of a term's 2x2 table with the label from which it is kept.
-LEAST_CHI_SQUARE = 30.0
+LEAST_CHI_SQUARE = 24.0
 BLOCK_EXAMPLES = 64
 #: Weight of the prior among the votes, in units of a neighbour with cosine 1.
 PRIOR_WEIGHT = 0.25
 #: Terms that a task counts before it passes the counts on; bounds its memory, not the result.
-COUNTED_AT_ONCE = 500_000
+COUNTED_AT_ONCE = 100_000
+#: Words whose terms a task remembers; bounds its memory, not the result.
+REMEMBERED = 100_000
+#: Blocks that are scored first, to find a cosine that the others must reach.
+FIRST_BLOCKS = 4
 
 
 class Judgement(NamedTuple):
@@ -58,31 +62,57 @@ def terms_of(text: str) -> Counter:
     return counts
 
 
+class KnownTerms(dict):
+    """The terms among ``kept`` that each word stands for, remembered by word."""
+
+    def __init__(self, kept: frozenset[str]) -> None:
+        super().__init__()
+        self.kept = kept
+
+    def __reduce__(self):
+        return KnownTerms, (self.kept,)
+
+    def __missing__(self, word: str) -> tuple[str, ...]:
+        stems = (word[:size] + "*" for size in STEM_CHARS if len(word) > size)
+        found = self[word] = tuple(term for term in (word, *stems) if term in self.kept)
+        return found
+
+    def count(self, text: str) -> dict[str, int]:
+        """Numbers of occurrences of the kept terms in ``text``, as :func:`terms_of` counts them."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        counts: dict[str, int] = {}
+        for word in WORD.findall(text.lower()):
+            for term in self[word]:
+                counts[term] = counts.get(term, 0) + 1
+        return counts
+
+
 class ExampleIndex:
     """Inverted index of labelled examples with block maxima."""
 
-    def __init__(self, idf: dict[str, float], prior: float, examples: list[tuple[int, int, dict[str, int]]], k: int) -> None:
+    def __init__(self, idf: dict[str, float], prior: float, examples: Iterable[tuple[int, int, dict[str, int]]], k: int) -> None:
         self.k, self.prior = k, prior
         self.term = {term: i for i, term in enumerate(sorted(idf))}
         self.idf = np.array([idf[term] for term in sorted(idf)])
-        self.stems = {term[:-1] for term in idf if term.endswith("*")}
-        examples = sorted((number, label, counts) for number, label, counts in examples if counts)
-        self.ids = np.array([number for number, _, _ in examples], np.int64)
-        self.labels = np.array([label for _, label, _ in examples], float)
-        postings: list[list[tuple[int, float]]] = [[] for _ in self.term]
-        for place, (_, _, counts) in enumerate(examples):
-            for term, weight in zip(*self.weigh(counts)):
-                postings[term].append((place, weight))
-        self.places = [np.array([place for place, _ in posting], np.int64) for posting in postings]
-        self.weights = [np.array([weight for _, weight in posting]) for posting in postings]
-        self.blocks = -(-len(examples) // BLOCK_EXAMPLES)
-        self.highest = np.zeros((len(self.term), self.blocks))
-        for term, (places, weights) in enumerate(zip(self.places, self.weights)):
-            np.maximum.at(self.highest[term], places // BLOCK_EXAMPLES, weights)
-
-    def counts_of(self, text: str) -> dict[str, int]:
-        """Numbers of occurrences of the index's terms in ``text``."""
-        return {term: n for term, n in terms_of(text).items() if term in self.term}
+        self.known = KnownTerms(frozenset(idf))
+        # Arrays from the start: as Python numbers, the postings would take many times their memory.
+        found = [(number, label, *self.weigh(counts)) for number, label, counts in examples if counts]
+        found.sort(key=lambda example: example[:2])
+        self.ids = np.array([example[0] for example in found], np.int64)
+        self.labels = np.array([example[1] for example in found], float)
+        self.blocks = -(-len(found) // BLOCK_EXAMPLES)
+        terms = np.concatenate([np.empty(0, np.int64), *(example[2] for example in found)])
+        weights = np.concatenate([np.empty(0), *(example[3] for example in found)])
+        places = np.repeat(np.arange(len(found)), [len(example[2]) for example in found])
+        order = np.lexsort((places, terms))
+        terms, places, weights = terms[order], places[order], weights[order]
+        #: (where each term's entries begin, places, weights), by example and, as maxima, by block.
+        self.postings = np.searchsorted(terms, np.arange(len(self.term) + 1)), places, weights
+        blocks = places // BLOCK_EXAMPLES
+        first = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(blocks, prepend=-1) != 0))
+        maxima = np.maximum.reduceat(weights, first) if len(first) else weights
+        self.highest = np.searchsorted(terms[first], np.arange(len(self.term) + 1)), blocks[first], maxima
 
     def weigh(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """(terms, weights) of unit length."""
@@ -93,29 +123,38 @@ class ExampleIndex:
     def nearest(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """(places, cosines) of the k examples with the highest cosine above 0, ties to the smaller id."""
         terms, weights = self.weigh(counts)
-        bounds = weights @ self.highest[terms]
-        places, cosines, floor = np.empty(0, np.int64), np.empty(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            # A little slack, as the bound and the cosine are rounded differently.
-            if bounds[block] <= 0 or bounds[block] < floor * (1 - 1e-12):
-                break
-            first = block * BLOCK_EXAMPLES
-            scores = np.zeros(BLOCK_EXAMPLES)
-            for term, weight in zip(terms, weights):
-                if self.highest[term, block]:
-                    a, b = np.searchsorted(self.places[term], (first, first + BLOCK_EXAMPLES))
-                    scores[self.places[term][a:b] - first] += weight * self.weights[term][a:b]
-            found = np.flatnonzero(scores)
-            places, cosines = np.concatenate([places, found + first]), np.concatenate([cosines, scores[found]])
-            best = np.lexsort((places, -cosines.round(12)))[: self.k]
-            places, cosines = places[best], cosines[best]
-            if len(places) == self.k:
-                floor = cosines[-1]
-        return places, cosines
+        bounds = self._sums(self.highest, terms, weights, self.blocks)
+        first = np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]
+        chosen = np.zeros(self.blocks, bool)
+        chosen[first] = True
+        _, cosines = self._best(terms, weights, chosen)
+        # A little slack, as the bound and the cosine are rounded differently.
+        floor = cosines[-1] * (1 - 1e-9) if len(cosines) == self.k else 0.0
+        return self._best(terms, weights, (bounds > 0) & (bounds >= floor))
+
+    @staticmethod
+    def _sums(table: tuple, terms: np.ndarray, weights: np.ndarray, size: int, chosen: np.ndarray | None = None) -> np.ndarray:
+        """Weighted sums of the terms' entries by place; only of the ``chosen`` blocks, if given."""
+        begins, places, values = table
+        total = np.zeros(size)
+        for term, weight in zip(terms, weights):
+            at = slice(begins[term], begins[term + 1])
+            there, value = places[at], values[at]
+            if chosen is not None:
+                wanted = chosen[there // BLOCK_EXAMPLES]
+                there, value = there[wanted], value[wanted]
+            total[there] += weight * value  # a term has one entry for each place
+        return total
+
+    def _best(self, terms: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scores = self._sums(self.postings, terms, weights, len(self.ids), chosen)
+        found = np.flatnonzero(scores)
+        best = found[np.lexsort((found, -scores[found].round(12)))[: self.k]]
+        return best, scores[best]
 
     def judge(self, text: str) -> Judgement:
         """Score and evidence of one text; the prior alone if it shares no term with an example."""
-        counts = self.counts_of(text)
+        counts = self.known.count(text)
         if not counts or not len(self.ids):
             return Judgement(self.prior, [], [])
         places, cosines = self.nearest(counts)
@@ -202,8 +241,9 @@ def train_toxicity(
     idf = {term: float(np.log((1 + n_docs) / (1 + frequency.get(term, 0))) + 1) for term in kept}
 
     def count_kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownTerms(kept)
         for batch in batches:
-            counts = [{t: n for t, n in terms_of(x.as_py()).items() if t in kept} for x in batch.column("text")]
+            counts = [known.count(x.as_py()) for x in batch.column("text")]
             yield pa.record_batch(
                 {
                     "id": batch.column("id").cast(pa.int64()),
@@ -214,7 +254,7 @@ def train_toxicity(
             )
 
     rows = examples.mapInArrow(count_kept, "id long, label int, terms array<string>, counts array<int>")
-    found = [(r.id, r.label, dict(zip(r.terms, r.counts))) for r in rows.where(F.size("terms") > 0).toLocalIterator()]
+    found = ((r.id, r.label, dict(zip(r.terms, r.counts))) for r in rows.where(F.size("terms") > 0).toLocalIterator())
     return ExampleIndex(idf, prior, found, k)
 
 
@@ -222,11 +262,11 @@ def document_frequencies(texts: DataFrame, terms: frozenset[str]) -> dict[str |
     """Number of texts that hold each of ``terms``, and under None the number of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+        seen, known = Counter(), KnownTerms(terms)
         for batch in batches:
             seen[None] += batch.num_rows
             for text in batch.column(0):
-                seen.update(terms & terms_of(text.as_py()).keys())
+                seen.update(known.count(text.as_py()).keys())
         yield pa.record_batch({"term": pa.array(list(seen), pa.string()), "n": pa.array(list(seen.values()), pa.int64())})
 
     # At most one row for each term.
