@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,8 +40,6 @@ BLOCK_EXAMPLES = 64
 PRIOR_WEIGHT = 0.25
 #: Terms that a task counts before it passes the counts on; bounds its memory, not the result.
 COUNTED_AT_ONCE = 100_000
-#: Words whose terms a task remembers; bounds its memory, not the result.
-REMEMBERED = 100_000
 #: Blocks that are scored first, to find a cosine that the others must reach.
 FIRST_BLOCKS = 4
 
@@ -51,43 +50,53 @@ class Judgement(NamedTuple):
     cosines: list[float]
 
 
-def terms_of(text: str) -> Counter:
-    """Words of ``text`` and their stems (marked ``*``), with their numbers of occurrences."""
-    words = Counter(WORD.findall(text.lower()))
-    counts = Counter(words)
-    for word, n in words.items():
-        for size in STEM_CHARS:
-            if len(word) > size:
-                counts[word[:size] + "*"] += n
-    return counts
+def terms_of(text: str) -> set[str]:
+    """Different words of ``text`` and their stems (marked ``*``)."""
+    words = set(WORD.findall(text.lower()))
+    return words.union(*({word[:size] + "*" for word in words if len(word) > size} for size in STEM_CHARS))
 
 
-class KnownTerms(dict):
-    """The terms among ``kept`` that each word stands for, remembered by word."""
+def in_word(char: str) -> bool:
+    """Whether ``char`` is one that :data:`WORD` takes."""
+    return char.isalnum() and not char.isdecimal()
+
+
+class KnownTerms:
+    """Finds the terms among ``kept`` in texts, by one automaton over all of them."""
 
     def __init__(self, kept: frozenset[str]) -> None:
-        super().__init__()
         self.kept = kept
+        self.automaton = ahocorasick.Automaton()
+        for letters in {term.removesuffix("*") for term in kept}:
+            self.automaton.add_word(letters, (len(letters), letters, letters + "*"))
+        self.automaton.make_automaton()
 
     def __reduce__(self):
         return KnownTerms, (self.kept,)
 
-    def __missing__(self, word: str) -> tuple[str, ...]:
-        stems = (word[:size] + "*" for size in STEM_CHARS if len(word) > size)
-        found = self[word] = tuple(term for term in (word, *stems) if term in self.kept)
-        return found
-
     def count(self, text: str) -> dict[str, int]:
-        """Numbers of occurrences of the kept terms in ``text``, as :func:`terms_of` counts them."""
-        if len(self) > REMEMBERED:
-            self.clear()
+        """Numbers of occurrences of the kept terms in ``text``."""
         counts: dict[str, int] = {}
-        for word in WORD.findall(text.lower()):
-            for term in self[word]:
+        if not self.kept:
+            return counts
+        text = f" {text.lower()} "
+        for end, (size, word, stem) in self.automaton.iter(text):
+            before = text[end - size]
+            if before.isalpha() or in_word(before):  # most hits lie inside a word, which the first test tells fast
+                continue
+            term = stem if in_word(text[end + 1]) else word
+            if term in self.kept:
                 counts[term] = counts.get(term, 0) + 1
         return counts
 
 
+def ranges(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges, one range after the other, and the range that each comes from."""
+    sizes = ends - begins
+    source = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(source)) + (begins - (np.cumsum(sizes) - sizes))[source], source
+
+
 class ExampleIndex:
     """Inverted index of labelled examples with block maxima."""
 
@@ -98,7 +107,8 @@ class ExampleIndex:
         self.known = KnownTerms(frozenset(idf))
         # Arrays from the start: as Python numbers, the postings would take many times their memory.
         found = [(number, label, *self.weigh(counts)) for number, label, counts in examples if counts]
-        found.sort(key=lambda example: example[:2])
+        # Examples with the same heaviest term share blocks, so that few blocks can hold a near one.
+        found.sort(key=lambda example: (example[2][example[3].argmax()], example[0], example[1]))
         self.ids = np.array([example[0] for example in found], np.int64)
         self.labels = np.array([example[1] for example in found], float)
         self.blocks = -(-len(found) // BLOCK_EXAMPLES)
@@ -107,12 +117,14 @@ class ExampleIndex:
         places = np.repeat(np.arange(len(found)), [len(example[2]) for example in found])
         order = np.lexsort((places, terms))
         terms, places, weights = terms[order], places[order], weights[order]
-        #: (where each term's entries begin, places, weights), by example and, as maxima, by block.
-        self.postings = np.searchsorted(terms, np.arange(len(self.term) + 1)), places, weights
+        self.places, self.weights = places, weights
         blocks = places // BLOCK_EXAMPLES
         first = np.flatnonzero((np.diff(terms, prepend=-1) != 0) | (np.diff(blocks, prepend=-1) != 0))
-        maxima = np.maximum.reduceat(weights, first) if len(first) else weights
-        self.highest = np.searchsorted(terms[first], np.arange(len(self.term) + 1)), blocks[first], maxima
+        #: A run is the entries of one term in one block: its block, its highest weight, and where it begins.
+        self.run_blocks = blocks[first]
+        self.run_highest = np.maximum.reduceat(weights, first) if len(first) else weights
+        self.run_begins = np.append(first, len(terms))
+        self.term_begins = np.searchsorted(terms[first], np.arange(len(self.term) + 1))
 
     def weigh(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """(terms, weights) of unit length."""
@@ -123,34 +135,37 @@ class ExampleIndex:
     def nearest(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """(places, cosines) of the k examples with the highest cosine above 0, ties to the smaller id."""
         terms, weights = self.weigh(counts)
-        bounds = self._sums(self.highest, terms, weights, self.blocks)
-        first = np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]
+        runs, of_term = ranges(self.term_begins[terms], self.term_begins[terms + 1])
+        factors, blocks = weights[of_term], self.run_blocks[runs]
+        bounds = np.bincount(blocks, factors * self.run_highest[runs], self.blocks)
         chosen = np.zeros(self.blocks, bool)
-        chosen[first] = True
-        _, cosines = self._best(terms, weights, chosen)
+        chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        places, cosines = self._best(runs[chosen[blocks]], factors[chosen[blocks]])
         # A little slack, as the bound and the cosine are rounded differently.
         floor = cosines[-1] * (1 - 1e-9) if len(cosines) == self.k else 0.0
-        return self._best(terms, weights, (bounds > 0) & (bounds >= floor))
-
-    @staticmethod
-    def _sums(table: tuple, terms: np.ndarray, weights: np.ndarray, size: int, chosen: np.ndarray | None = None) -> np.ndarray:
-        """Weighted sums of the terms' entries by place; only of the ``chosen`` blocks, if given."""
-        begins, places, values = table
-        total = np.zeros(size)
-        for term, weight in zip(terms, weights):
-            at = slice(begins[term], begins[term + 1])
-            there, value = places[at], values[at]
-            if chosen is not None:
-                wanted = chosen[there // BLOCK_EXAMPLES]
-                there, value = there[wanted], value[wanted]
-            total[there] += weight * value  # a term has one entry for each place
-        return total
-
-    def _best(self, terms: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        scores = self._sums(self.postings, terms, weights, len(self.ids), chosen)
-        found = np.flatnonzero(scores)
-        best = found[np.lexsort((found, -scores[found].round(12)))[: self.k]]
-        return best, scores[best]
+        needed = (bounds > 0) & (bounds >= floor)
+        if not (needed & ~chosen).any():
+            return places, cosines
+        return self._best(runs[needed[blocks]], factors[needed[blocks]])
+
+    def _best(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(places, cosines) of the k best examples in the ``runs``, whose weights count ``factors`` times."""
+        entries, of_run = ranges(self.run_begins[runs], self.run_begins[runs + 1])
+        # Only the blocks of the runs have a slot for each of their examples.
+        present = np.flatnonzero(np.bincount(self.run_blocks[runs], minlength=self.blocks))
+        slot = np.zeros(self.blocks, np.int64)
+        slot[present] = np.arange(len(present)) * BLOCK_EXAMPLES
+        slots = slot[self.run_blocks[runs]][of_run] + self.places[entries] % BLOCK_EXAMPLES
+        scores = np.bincount(slots, factors[of_run] * self.weights[entries])
+        filled = np.flatnonzero(scores)
+        found = present[filled // BLOCK_EXAMPLES] * BLOCK_EXAMPLES + filled % BLOCK_EXAMPLES
+        cosines = scores[filled]
+        rounded = cosines.round(12)
+        if len(found) > self.k:  # ties with the last rank stay in until the sort
+            near = rounded >= np.partition(rounded, -self.k)[-self.k]
+            found, cosines, rounded = found[near], cosines[near], rounded[near]
+        best = np.lexsort((self.labels[found], self.ids[found], -rounded))[: self.k]
+        return found[best], cosines[best]
 
     def judge(self, text: str) -> Judgement:
         """Score and evidence of one text; the prior alone if it shares no term with an example."""
@@ -213,7 +228,7 @@ def train_toxicity(
 
         for batch in batches:
             for label, text in zip(batch.column("label").to_pylist(), batch.column("text")):
-                seen[label].update(terms_of(text.as_py()).keys())
+                seen[label].update(terms_of(text.as_py()))
                 if len(seen[0]) + len(seen[1]) > COUNTED_AT_ONCE:
                     yield counted()
                     seen = (Counter(), Counter())
