@@ -1,7 +1,7 @@
 """Toxicity by nearest labelled examples.
 
 Training reads a bounded sample of labelled documents. Words and word stems
-that go with one label more than chance allows become the terms; their
+that are clearly tied to one label become the terms; their
 document frequencies are counted over the whole corpus. The labelled examples
 form an inverted index of TF-IDF weights, cut into blocks that know the
 highest weight of each term. A document is compared with blocks in the order
@@ -33,8 +33,11 @@ STEM_CHARS = (4, 5, 6)
 TRAINING_ROWS = 40_000
 #: Terms kept at most, by strength.
 MOST_TERMS = 20_000
-#: Chi-square of a term's 2x2 table with the label from which it is kept.
+#: Chi-square of a term's 2x2 table with the label from which chance is ruled out.
 LEAST_CHI_SQUARE = 24.0
+#: Squared correlation with the label (chi-square by sample size) from which a term is kept. Chi-square alone
+#: grows with the sample, and would admit ever commoner and weaker terms.
+LEAST_CORRELATION = 0.006
 BLOCK_EXAMPLES = 64
 #: Weight of the prior among the votes, in units of a neighbour with cosine 1.
 PRIOR_WEIGHT = 0.25
@@ -246,7 +249,7 @@ def train_toxicity(
         .groupBy("term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .withColumn("strength", chi_square)
-        .where(F.col("strength") >= LEAST_CHI_SQUARE)
+        .where(F.col("strength") >= max(LEAST_CHI_SQUARE, LEAST_CORRELATION * (toxic + clean)))
         .orderBy(F.desc("strength"), "term")
         .limit(MOST_TERMS)
     )
