@@ -203,3 +203,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((r.score >= 0.5) == bool(r.toxic) for r in judged)
     assert 0 <= index.judge("").score < 0.5
     assert train_toxicity(df.drop("toxic"), df.limit(0)).judge("grubbixa").score == 0.0
+
+
+def test_weak_common_words_are_no_toxicity_terms_however_large_the_sample(spark):
+    # "lantern" stands in 56 % of the toxic and 50 % of the other texts: no chance among 12,000, but of little use.
+    rows = [
+        (i, " ".join(["grubbix"] * (i % 4 == 0) + ["lantern"] * ((i // 4) % 25 < 14 if i % 4 == 0 else (i // 4) % 2 == 0)), int(i % 4 == 0))
+        for i in range(12_000)
+    ]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = train_toxicity(df.drop("toxic"), df.select("doc_id", "toxic"))
+    assert "grubbix" in index.term and "lantern" not in index.term
