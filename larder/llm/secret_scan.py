@@ -53,7 +53,18 @@ SENSITIVE = {
     "secret": 1.0,
     "token": 0.9,
 }
-PLACEHOLDER = re.compile(r"[$<{%*]|example|change|your|xxx|none|null|true|false", re.IGNORECASE)
+#: What stands for a value that is filled in elsewhere: a template field, a variable, asterisks, or plain words.
+PLACEHOLDER = re.compile(
+    r"""
+    (?:(?:\$\{[^{}]*\}|\$\([^()]*\)|\{\{[^{}]*\}\}|\{[\w.]*\}|<[^<>]*>|%\([^()]*\)[a-z]|%[a-z_]+%)[-_.:/@]*)+
+    | \$[a-z]*\d*(?:_[a-z]*\d*)*(?:(?:->|::|\.)[a-z]+\d*(?:_[a-z]*\d*)*)*
+    | \*+
+    | (?=.*(?:example|change|your|xxx|none|null|true|false))
+      (?:(?:example|change|your|x|none|null|true|false|access|api|auth|client|enter|here|insert|key|me|my|passwd|password
+        |please|replace|secret|the|this|token|user|value|with)[-_.]*)+
+    """,
+    re.IGNORECASE | re.VERBOSE,
+)
 #: Bits of a literal from which it counts as fully random.
 RANDOM_BITS = 40.0
 LEAST_SCORE = 0.5
@@ -67,7 +78,7 @@ def name_weight(name: str) -> float:
 def literal_score(literal: str) -> float:
     """0 to 1: how much ``literal`` looks like a random string."""
     kinds = sum(bool(re.search(kind, literal)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    if kinds < 2 or len(literal) < 8 or re.search(r"\s", literal) or PLACEHOLDER.search(literal):
+    if kinds < 2 or len(literal) < 8 or re.search(r"\s", literal) or PLACEHOLDER.fullmatch(literal):
         return 0.0
     bits = -sum(n * math.log2(n / len(literal)) for n in Counter(literal).values())
     return min(1.0, bits / RANDOM_BITS)

@@ -129,6 +129,23 @@ def test_secrets_by_pattern_and_by_target_name():
     assert find_secrets("") == [] and redacted("clean", "#") == "clean"
 
 
+@pytest.mark.parametrize("value", ["S3cure$Pa55w0rd!", "q8{Zr<41*xTT%mm", "Yourk9#Vt2-null7Qz", "$ecretPa55w0rd"])
+def test_passwords_may_hold_signs_and_words_of_placeholders(value):
+    # The passwords are made up for the test.
+    text = f'password = "{value}"'
+    assert value in [text[start:end] for _, _, end, start in find_secrets(text)]
+    assert redacted(text, "#") == 'password = "#"'
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["${DB_PASSWORD}", "{{vault.db_pass1}}", "<Password-1>", "%(db_pass)s", "$DB_PASS1", "*" * 9, "your-key-here",
+     "CHANGE_me_please", "${USER}:${PASS1}"],
+)
+def test_whole_placeholders_are_no_secrets(value):
+    assert find_secrets(f'pwd = "{value}"') == []
+
+
 def test_chunked_encoding_equals_the_tokenizer(docs):
     path = vocabulary_file("byte_bpe_50k.json")
     plain, pick = Tokenizer.from_file(path), random.Random(5)
