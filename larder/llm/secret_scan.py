@@ -1,7 +1,8 @@
 """Secret scan: fixed patterns plus literals that source or configuration assigns to sensitive names.
 
 The lexer reads every assignment of a text (``name = "literal"``,
-``"name": value``, ``name := other``) into name-literal pairs. A name that is
+``name: type = "literal"``, ``"name": value``, ``name := other``) into
+name-literal pairs. A name that is
 assigned another name takes over its literals, so a constant is found where
 it ends up: in ``K = "..."`` followed by ``password = K``, the literal of
 ``K`` is scored as a password. A literal's score is the weight of its target
@@ -32,6 +33,16 @@ OPERATOR = re.compile(r"(?<![=!<>:+*/-])(?::=|=>|=(?![=~])|:(?![:/]))")
 #: The name before an operator: quoted, or an identifier with its path.
 TARGET = re.compile(r"""(?:["']([\w .$-]{1,80})["']|([A-Za-z_$][\w$.-]{0,79}))[ \t]*$""")
 TARGET_REACH = 100
+#: A type with its arguments, nested once at most, such as ``Optional[str]``, ``&'static str`` or ``String?``.
+TYPE = (
+    r"(?:&[ \t]*(?:'\w+[ \t]+)?(?:mut[ \t]+)?)?[A-Za-z_][\w.]*(?:::[\w.]+)*"
+    r"(?:\[[^][;\n]*(?:\[[^][;\n]*\][^][;\n]*)*\]|<[^<>;\n]*(?:<[^<>;\n]*>[^<>;\n]*)*>)*[?!]?"
+)
+#: The name before a type annotation that ends at the operator.
+TYPED_TARGET = re.compile(rf"([A-Za-z_$][\w$.-]{{0,79}})[?!]?[ \t]*:[ \t]*{TYPE}(?:[ \t]*\|[ \t]*{TYPE})*[ \t]*$")
+TYPED_REACH = 200
+#: Types of texts. They are no constants, though a literal may follow them.
+TEXT_TYPES = frozenset({"&str", "Any", "String", "String?", "any", "bytes", "str", "string"})
 #: The value after an operator, or after "+": a quoted literal, or a name or bare literal.
 VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]]+))""")
 JOINED = re.compile(r"[ \t]*\+")
@@ -89,10 +100,17 @@ def assigned_literals(text: str) -> list[tuple[str, int, int]]:
     pairs = []
     constants: dict[str, list[tuple[int, int]]] = {}
     for operator in OPERATOR.finditer(text):
-        target = TARGET.search(text, max(0, operator.start() - TARGET_REACH), operator.start())
-        if not target:
+        names = []
+        if target := TARGET.search(text, max(0, operator.start() - TARGET_REACH), operator.start()):
+            names.append(target[1] or target[2])
+        if operator[0] == "=" and (
+            typed := TYPED_TARGET.search(text, max(0, operator.start() - TYPED_REACH), operator.start())
+        ):
+            # The name after the colon stays: it is no type in "if debug: password = ...".
+            names.append(typed[1])
+        if not names:
             continue
-        name, at, literals = target[1] or target[2], operator.end(), []
+        at, literals = operator.end(), []
         while value := VALUE.match(text, at):
             group = value.lastindex
             if group == 3 and value[3] in constants:
@@ -104,8 +122,8 @@ def assigned_literals(text: str) -> list[tuple[str, int, int]]:
                 break
             at = joined.end()
         if literals:
-            constants[name] = literals
-            pairs += [(name, start, end) for start, end in literals]
+            constants |= {name: literals for name in names if name not in TEXT_TYPES}
+            pairs += [(name, start, end) for name in names for start, end in literals]
     return pairs
 
 

@@ -146,6 +146,18 @@ def test_whole_placeholders_are_no_secrets(value):
     assert find_secrets(f'pwd = "{value}"') == []
 
 
+@pytest.mark.parametrize(
+    "declared",
+    ["password: str", "db_password: Optional[str]", "password: str | None", "const apiKey: string", "apiKey?: string | null",
+     "val apiKey: String?", "static API_KEY: &'static str", "token: Dict[str, List[str]]", "if debug: password"],
+)
+def test_typed_declarations_keep_their_name(declared):
+    # The secret is made up for the test.
+    text = f'label: str = "Plain-Label-2024"\n{declared} = "q8Zr-41xTT-mmPw-07"'
+    found = [text[start:end] for _, _, end, start in find_secrets(text)]
+    assert "q8Zr-41xTT-mmPw-07" in found and "Plain-Label-2024" not in found
+
+
 def test_chunked_encoding_equals_the_tokenizer(docs):
     path = vocabulary_file("byte_bpe_50k.json")
     plain, pick = Tokenizer.from_file(path), random.Random(5)
