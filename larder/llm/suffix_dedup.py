@@ -13,8 +13,9 @@ same string at that position form a bucket. Buckets are settled on their own:
 2. Long ties are resolved by rank: a run whose whole text occurs again repeats
    with all its suffixes.
 3. The remaining runs, with one run for each text that step 2 found repeated,
-   are sorted suffix by suffix, one bucket at a time. A bucket with very many
-   texts is dealt to several tasks by the suffixes' distance to the sample.
+   are sorted suffix by suffix, one bucket at a time.
+4. Buckets with very many texts, as around a common line, are not gathered:
+   their suffixes are dealt out one by one and counted by hash.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ from pyspark.sql import functions as F
 from larder.llm.common import stored, text_digest
 from larder.llm.rolling import RollingHash
 
-#: Different texts of a bucket that are sorted together.
+#: Different texts of a bucket that are sorted together at most; the suffixes of larger buckets are counted one by one.
 BUCKET_TEXTS = 20_000
+#: Suffixes that a task passes on together.
+SUFFIXES_AT_ONCE = 100_000
 #: Bytes of small buckets that are sorted together.
 SORTED_AT_ONCE = 1 << 21
 #: Low bits of a sample's sort key that hold its position.
@@ -42,7 +45,7 @@ RESULT = pa.schema(
 )
 
 
-def covered(size: int, spans: list[tuple[int, int]]) -> np.ndarray:
+def covered(size: int, spans: list[tuple[int, int]] | np.ndarray) -> np.ndarray:
     """For each of ``size`` places whether one of ``spans`` holds it."""
     edges = np.array(spans, np.int64).reshape(-1, 2)
     depth = np.zeros(size + 1, np.int64)
@@ -63,7 +66,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of(data: bytes, length: int) -> dict[str, np.ndarray]:
-    """Runs of suffixes with a common sample: its hash and place, the hash of the run's text, first and last start."""
+    """Runs of suffixes with a common sample: its hash, the hash of the run's text, first and last start."""
     if len(data) < length:
         return {"anchor": np.empty(0, np.int64)}
     sample = max(1, length // 3)
@@ -77,7 +80,6 @@ def runs_of(data: bytes, length: int) -> dict[str, np.ndarray]:
     span = (hashes.sums[last + length] - hashes.sums[first]) * hashes.inverse[first] + (last - first).astype(np.uint64)
     return {
         "anchor": grams[position[first]].view(np.int64),
-        "sample": position[first].astype(np.int32),
         "span": span.view(np.int64),
         "first": first.astype(np.int32),
         "last": last.astype(np.int32),
@@ -85,8 +87,8 @@ def runs_of(data: bytes, length: int) -> dict[str, np.ndarray]:
 
 
 def _runs(texts: DataFrame, length: int, columns: list[str]) -> DataFrame:
-    """One row for every run of every text, with ``columns`` of (id, digest, anchor, sample, span, first, last)."""
-    kinds = {"id": "long", "digest": "long", "anchor": "long", "sample": "int", "span": "long", "first": "int", "last": "int"}
+    """One row for every run of every text, with ``columns`` of (id, digest, anchor, span, first, last)."""
+    kinds = {"id": "long", "digest": "long", "anchor": "long", "span": "long", "first": "int", "last": "int"}
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,36 +103,56 @@ def _runs(texts: DataFrame, length: int, columns: list[str]) -> DataFrame:
     return texts.mapInArrow(sample, ", ".join(f"{name} {kinds[name]}" for name in columns))
 
 
-DEALT = "anchor long, slice int, id long, digest long, first int, closed boolean, text binary"
+SINGLE = "anchor long, id long, digest long, first int, closed boolean, text binary"
 
 
-def _dealt(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The text of each run that is to be sorted, cut by distance to the sample where its bucket is large."""
-    names = ["anchor", "slice", "id", "digest", "first", "closed", "text"]
+def _run_texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The text of each run that is to be sorted."""
+    names = ["anchor", "id", "digest", "first", "closed", "text"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
     for batch in batches:
         for id_, digest, data, runs in zip(*(batch.column(i) for i in range(4))):
-            data, rows = data.as_py(), []
-            for run in runs.as_py():
-                slices = min(length, -(-run["texts"] // BUCKET_TEXTS))
-                for part in range(slices):
-                    # Distances from part * length / slices up to the next part's.
-                    first = max(run["first"], run["sample"] - ((part + 1) * length - 1) // slices)
-                    last = min(run["last"], run["sample"] - -(-part * length // slices))
-                    if first <= last:
-                        text = data[first : last + length]
-                        rows.append((run["anchor"], part, id_.as_py(), digest.as_py(), first, run["closed"], text))
-            if rows:
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+            id_, digest, data = id_.as_py(), digest.as_py(), data.as_py()
+            rows = [
+                (run["anchor"], id_, digest, run["first"], run["closed"], data[run["first"] : run["last"] + length])
+                for run in runs.as_py()
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Bucket, hash and place of every suffix of the runs."""
+    owners, parts, held = [], [], 0
+
+    def gathered() -> pa.RecordBatch:
+        anchor, suffix, start = map(np.concatenate, zip(*parts))
+        owner = pa.array(np.repeat(np.arange(len(parts)), [len(part[0]) for part in parts]))
+        id_, digest = (pa.array(column, pa.int64()).take(owner) for column in zip(*owners))
+        return pa.record_batch({"anchor": anchor, "suffix": suffix, "id": id_, "digest": digest, "first": start})
+
+    for batch in batches:
+        for id_, digest, data, runs in zip(*(batch.column(i) for i in range(4))):
+            anchor, first, last = (runs.values.field(name).to_numpy() for name in ("anchor", "first", "last"))
+            count = last - first + 1
+            run = np.repeat(np.arange(len(count)), count)
+            start = first[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+            hashes = RollingHash(data.as_py()).at(start, length)
+            owners.append((id_.as_py(), digest.as_py()))
+            parts.append((anchor[run], hashes.view(np.int64), start.astype(np.int32)))
+            held += len(run)
+            if held >= SUFFIXES_AT_ONCE:
+                yield gathered()
+                owners, parts, held = [], [], 0
+    if parts:
+        yield gathered()
 
 
 def _repeated_starts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Sorts the suffixes of whole buckets, which come one after another, and returns stretches of repeated ones."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        group = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
-        new = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(axis=0)) + 1
-        same = held and (held[-1].column(0)[-1], held[-1].column(1)[-1]) == (batch.column(0)[0], batch.column(1)[0])
+        new = np.flatnonzero(np.diff(batch.column(0).to_numpy())) + 1
+        same = held and held[-1].column(0)[-1] == batch.column(0)[0]
         starts = new if same else np.insert(new, 0, 0)
         at = 0
         for start in starts:
@@ -152,7 +174,7 @@ def _sorted(parts: list[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch
     offset = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
     hashes = RollingHash(b"".join(texts)).at(np.repeat(np.cumsum(sizes) - sizes, count) + offset, length)
     # The bucket joins the key, so that only suffixes of one bucket can be equal.
-    bucket = rows["anchor"].to_numpy().view(np.uint64) * np.uint64(3) + rows["slice"].to_numpy().astype(np.uint64)
+    bucket = rows["anchor"].to_numpy()
     order = np.lexsort((hashes, bucket[run]))
     differs = (np.diff(hashes[order]) != 0) | (np.diff(bucket[run][order]) != 0)
     rank = np.empty(len(run), np.int64)
@@ -189,7 +211,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     content = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_digest(F.col(text_col)).alias("digest"), content.alias("text"))
     repeated = _runs(texts, length, ["anchor"]).groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    columns = ["id", "digest", "anchor", "sample", "span", "first", "last"]
+    columns = ["id", "digest", "anchor", "span", "first", "last"]
     runs = stored(_runs(texts, length, columns).join(repeated, "anchor"), "runs")
 
     place = F.struct("id", "digest", "first")
@@ -203,38 +225,47 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
         .withColumn("closed", closed)
         .withColumn("sorted", (F.col("texts") > 1) & (~closed | (F.col("place") == place)))
         .where(F.col("closed") | F.col("sorted"))
-        .select("id", "digest", "anchor", "sample", "first", "last", "closed", "sorted", "texts"),
+        .select("id", "digest", "anchor", "first", "last", "closed", "sorted", "texts"),
         "judged-runs",
     )
     key = F.struct("id", "digest").alias("key")
-    wanted = (
-        judged.where("sorted")
-        .groupBy(key)
-        .agg(F.collect_set(F.struct("anchor", "sample", "first", "last", "closed", "texts")).alias("runs"))
-    )
-    single = (
-        texts.select(key, "text")
-        .join(wanted, "key")
-        .select("key.id", "key.digest", "text", "runs")
-        .mapInArrow(lambda batches: _dealt(batches, length), DEALT)
-        .repartition("anchor", "slice")
-        .sortWithinPartitions("anchor", "slice")
+
+    def with_texts(runs: DataFrame) -> DataFrame:
+        wanted = runs.groupBy(key).agg(F.collect_set(F.struct("anchor", "first", "last", "closed")).alias("runs"))
+        return texts.select(key, "text").join(wanted, "key").select("key.id", "key.digest", "text", "runs")
+
+    crowded = F.col("texts") > BUCKET_TEXTS
+    starts = judged.where("closed").select("id", "digest", "first", "last").unionByName(
+        with_texts(judged.where(F.col("sorted") & ~crowded))
+        .mapInArrow(lambda batches: _run_texts(batches, length), SINGLE)
+        .repartition("anchor")
+        .sortWithinPartitions("anchor")
         .mapInArrow(lambda batches: _repeated_starts(batches, length), "id long, digest long, first int, last int")
     )
-    removed = (
-        judged.where("closed")
-        .select("id", "digest", "first", "last")
-        .unionByName(single)
-        .groupBy(key)
-        .agg(F.collect_set(F.struct("first", "last")).alias("starts"))
-    )
+    many = judged.where(F.col("sorted") & crowded)
+    if not many.isEmpty():
+        # Stored, so that a suffix with very many copies can be split in the join; its count is summed up in parts.
+        suffixes = stored(
+            with_texts(many).mapInArrow(
+                lambda batches: _suffixes(batches, length), "anchor long, suffix long, id long, digest long, first int"
+            ),
+            "suffixes",
+        )
+        again = suffixes.groupBy("anchor", "suffix").count().where(F.col("count") > 1).select("anchor", "suffix")
+        starts = starts.unionByName(
+            suffixes.join(again, ["anchor", "suffix"]).select("id", "digest", "first", F.col("first").alias("last"))
+        )
+    removed = starts.groupBy(key).agg(F.collect_set(F.struct("first", "last")).alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in range(batch.num_rows):
-                id_, data, starts = (batch.column(i)[row].as_py() for i in range(3))
-                removed = covered(len(data), [(run["first"], run["last"] + length) for run in starts or []])
+                id_, data = (batch.column(i)[row].as_py() for i in range(2))
+                spans = batch.column(2)[row].values
+                if spans is not None:
+                    spans = np.stack([spans.field("first").to_numpy(), spans.field("last").to_numpy() + length], axis=1)
+                removed = covered(len(data), [] if spans is None else spans)
                 kept = np.frombuffer(data, np.uint8)[~removed].tobytes() if removed.any() else data
                 n_spans = int(np.count_nonzero(np.diff(removed, prepend=False) & removed))
                 rows.append((id_, len(data), int(removed.sum()), n_spans, kept))

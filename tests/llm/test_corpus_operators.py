@@ -6,6 +6,7 @@ All texts, addresses and credentials are made up for the test.
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from larder.llm import suffix_dedup
 from larder.llm.bpe_codec import ChunkEncoder, decode_ids, encode_text, token_strings
 from larder.llm.components import connected_components
 from larder.llm.decontaminate import contamination_report, decontaminate
@@ -79,6 +81,28 @@ def test_repeated_strings_match_brute_force(docs, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_no_task_gathers_all_texts_around_a_common_line(spark, monkeypatch):
+    line = prose(98, 14)
+    rows = [(i, f"{prose(1000 + i, 12)} {line} {prose(2000 + i // 2, 12)}") for i in range(60)] + [(None, line), (None, line)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = sorted(map(str, remove_repeats(df, length=40).collect()))
+    sort_suffixes = suffix_dedup._repeated_starts
+
+    def watched(batches, length):
+        def counted():
+            seen = Counter()
+            for batch in batches:
+                seen.update(batch.column("anchor").to_pylist())
+                assert max(seen.values()) <= 10
+                yield batch
+
+        return sort_suffixes(counted(), length)
+
+    monkeypatch.setattr(suffix_dedup, "BUCKET_TEXTS", 10)
+    monkeypatch.setattr(suffix_dedup, "_repeated_starts", watched)
+    assert sorted(map(str, remove_repeats(df, length=40).collect())) == expected
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     def fingerprint(text):
         words = (text or "").split()
