@@ -35,9 +35,13 @@ TRAINING_ROWS = 40_000
 MOST_TERMS = 20_000
 #: Chi-square of a term's 2x2 table with the label from which chance is ruled out.
 LEAST_CHI_SQUARE = 24.0
-#: Squared correlation with the label (chi-square by sample size) from which a term is kept. Chi-square alone
-#: grows with the sample, and would admit ever commoner and weaker terms.
+#: Chi-square grows with the sample, and would admit ever weaker terms. Those in more than this share of the examples
+#: make scoring slow and tell little, so they are left out if both limits below call them weak. Rare terms stay.
+COMMON_SHARE = 0.01
+#: Squared correlation with the label (chi-square by sample size) below which a common term may be weak.
 LEAST_CORRELATION = 0.006
+#: Ratio of a term's shares in toxic and clean examples, the larger by the smaller, below which it may be weak.
+LEAST_RATIO = 2.0
 BLOCK_EXAMPLES = 64
 #: Weight of the prior among the votes, in units of a neighbour with cosine 1.
 PRIOR_WEIGHT = 0.25
@@ -243,13 +247,19 @@ def train_toxicity(
         (toxic + clean) * F.pow(a * passed - b * missed, F.lit(2.0))
         / F.greatest((a + b) * (missed + passed) * float(toxic) * float(clean), F.lit(1.0))
     )
+    toxic_share, clean_share = a * float(clean), b * float(toxic)  # both times the same factor
+    common_and_weak = (
+        (a + b > COMMON_SHARE * (toxic + clean))
+        & (F.col("strength") < LEAST_CORRELATION * (toxic + clean))
+        & (F.greatest(toxic_share, clean_share) < LEAST_RATIO * F.least(toxic_share, clean_share))
+    )
     strongest = (
         examples.select("label", "text")
         .mapInArrow(count_terms, "term string, clean long, toxic long")
         .groupBy("term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .withColumn("strength", chi_square)
-        .where(F.col("strength") >= max(LEAST_CHI_SQUARE, LEAST_CORRELATION * (toxic + clean)))
+        .where((F.col("strength") >= LEAST_CHI_SQUARE) & ~common_and_weak)
         .orderBy(F.desc("strength"), "term")
         .limit(MOST_TERMS)
     )

@@ -267,3 +267,12 @@ def test_weak_common_words_are_no_toxicity_terms_however_large_the_sample(spark)
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     index = train_toxicity(df.drop("toxic"), df.select("doc_id", "toxic"))
     assert "grubbix" in index.term and "lantern" not in index.term
+
+
+def test_rare_insults_are_toxicity_terms_however_large_the_sample(spark):
+    # 240 made-up words stand for insults; each stands in 5 of 12,000 texts, all of them toxic.
+    insults = [f"{chr(97 + i // 16)}{chr(97 + i % 16)}zzix" for i in range(240)]
+    rows = [(i, "lantern " + (insults[i // 10 % 240] if i % 10 == 0 else "plain"), int(i % 10 == 0)) for i in range(12_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    index = train_toxicity(df.drop("toxic"), df.select("doc_id", "toxic"))
+    assert all(index.judge(f"lantern {insult}").score >= 0.5 for insult in insults)
