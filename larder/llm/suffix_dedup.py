@@ -210,14 +210,17 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     """
     content = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_digest(F.col(text_col)).alias("digest"), content.alias("text"))
-    repeated = _runs(texts, length, ["anchor"]).groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    # Joins can split a key with very many rows only if both sides are stored, not summed up on the way.
+    anchors = _runs(texts, length, ["anchor"]).groupBy("anchor").count()
+    repeated = stored(anchors.where(F.col("count") > 1).select("anchor"), "repeated-anchors")
     columns = ["id", "digest", "anchor", "span", "first", "last"]
     runs = stored(_runs(texts, length, columns).join(repeated, "anchor"), "runs")
 
     place = F.struct("id", "digest", "first")
-    ranked = runs.groupBy("anchor", "span").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place"))
-    buckets = ranked.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts"))
-    # Stored, so that a run with very many copies can be split in the join.
+    ranked = stored(
+        runs.groupBy("anchor", "span").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place")), "run-texts"
+    )
+    buckets = stored(ranked.groupBy("anchor").agg(F.count(F.lit(1)).alias("texts")), "buckets")
     ranks = stored(ranked.join(buckets, "anchor"), "ranks")
     closed = F.col("copies") > 1
     judged = stored(
@@ -244,14 +247,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     )
     many = judged.where(F.col("sorted") & crowded)
     if not many.isEmpty():
-        # Stored, so that a suffix with very many copies can be split in the join; its count is summed up in parts.
         suffixes = stored(
             with_texts(many).mapInArrow(
                 lambda batches: _suffixes(batches, length), "anchor long, suffix long, id long, digest long, first int"
             ),
             "suffixes",
         )
-        again = suffixes.groupBy("anchor", "suffix").count().where(F.col("count") > 1).select("anchor", "suffix")
+        counts = suffixes.groupBy("anchor", "suffix").count()
+        again = stored(counts.where(F.col("count") > 1).select("anchor", "suffix"), "repeated-suffixes")
         starts = starts.unionByName(
             suffixes.join(again, ["anchor", "suffix"]).select("id", "digest", "first", F.col("first").alias("last"))
         )
