@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.bpe_codec import decode_ids, encode_text
+from larder.llm.centroid_clusters import cluster_vectors
 from larder.llm.common import scratch_folder, table
 from larder.llm.decontaminate import contamination_report
+from larder.llm.filter_audit import audit_filters, judge_documents
 from larder.llm.id_files import read_id_files, write_id_files
+from larder.llm.passage_dedup import remove_known_passages
 from larder.llm.piece_counts import piece_count
 from larder.llm.secret_scan import secret_spans
 from larder.llm.simhash import near_duplicate_groups
@@ -162,3 +165,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeats(table(spark, folder, "documents"), length=200).select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove at every step of every order, per source."""
+    return audit_filters(judge_documents(table(spark, folder, "documents"), table(spark, folder, "labels")), "ABCDE")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector with its cluster, its distance to the centroid, and how tight the clusters are."""
+    found = cluster_vectors(table(spark, folder, "embeddings"), k=16, rounds=3, dims=64, scale=64.0, seed=1)
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+
+
+def known_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words lost to passages of 13 words that an earlier one holds, and a digest of the rest."""
+    return remove_known_passages(table(spark, folder, "documents"), length=13).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
