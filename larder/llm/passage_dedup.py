@@ -4,9 +4,12 @@ A suffix here is a document's text from one word on, cut off after ``length``
 words: a suffix tree of that depth. Its deepest inner nodes are the sequences of
 ``length`` words that start in several places; below each hang its occurrences.
 
-1. Suffixes that cannot repeat are left out. Every sequence of ``length`` words
-   is represented by one short word string in it, chosen by hash, so equal
-   sequences have equal strings; only those whose string occurs again go on.
+1. Suffixes that decide nothing are left out. Every sequence of ``length`` words
+   is represented by one short word string in it, its seed, chosen by hash, so
+   equal sequences have equal seeds. Neighbouring suffixes with one seed form a
+   run. Runs whose seed occurs only once cannot repeat; runs whose whole text an
+   earlier document holds repeat for certain. Only the others go on, and only
+   from the first document with each run.
 2. Range partitioning deals the other suffixes out by prefix. It takes the
    prefixes as long as they must be for groups of about equal size.
 3. Each group is sorted, which puts the leaves of a node side by side, and read
@@ -34,7 +37,7 @@ NO_ID = (1 << 63) - 1
 #: What a row of the walk through a group says.
 REPEATED, OPEN, LAST = 0, 1, 2
 
-RUNS = "rank long, seed long, first int, last int"
+RUNS = "rank long, version int, seed long, span long, first int, last int"
 SUFFIXES = "suffix binary, rank long, version int, start int"
 WALKED = "kind int, suffix binary, rank long, version int, start int"
 RESULT = pa.schema([("id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])
@@ -54,11 +57,20 @@ class WordText:
         """For each sequence of ``length`` words the lowest hash of the short word strings in it."""
         if len(self.words) < length:
             return np.empty(0, np.int64)
-        short = max(1, length * 2 // 5)
+        short = (length + 1) // 2
         starts = self.starts[: len(self.starts) - short + 1]
         hashes = RollingHash(self.data).at(starts, self.ends[short - 1 :] - starts)
         return sliding_minimum(hashes, length - short + 1).view(np.int64)
 
+    def runs(self, length: int) -> dict[str, np.ndarray]:
+        """Stretches of suffixes with one seed: its hash, that of the run's text, first and last word at which they start."""
+        seeds = self.seeds(length)
+        first = np.flatnonzero(np.concatenate([[True], np.diff(seeds) != 0])[: len(seeds)])
+        last = np.append(first[1:], len(seeds))[: len(first)] - 1
+        start, end = self.starts[first], self.ends[last + length - 1]
+        span = RollingHash(self.data, seed=1).at(start, end - start)
+        return {"seed": seeds[first], "span": span.view(np.int64), "first": first.astype("i4"), "last": last.astype("i4")}
+
 
 def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The different seeds of every text."""
@@ -68,19 +80,22 @@ def _seeds(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
 
 
 def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of suffixes with one seed: first and last word at which they start."""
+    """The runs of every text."""
+    names = ["seed", "span", "first", "last"]
     for batch in batches:
-        ranks, parts = [], []
-        for rank, text in zip(batch.column("rank").to_numpy(), batch.column("text")):
-            seeds = WordText(text.as_py()).seeds(length)
-            if len(seeds):
-                first = np.concatenate([[0], np.flatnonzero(np.diff(seeds)) + 1])
-                parts.append((seeds[first], first, np.append(first[1:], len(seeds)) - 1))
-                ranks.append(np.full(len(first), rank))
-        if parts:
-            seed, first, last = map(np.concatenate, zip(*parts))
-            columns = {"rank": np.concatenate(ranks), "seed": seed, "first": first.astype("i4"), "last": last.astype("i4")}
-            yield pa.record_batch(columns)
+        found = [WordText(text.as_py()).runs(length) for text in batch.column("text")]
+        owner = np.repeat(np.arange(len(found)), [len(runs["seed"]) for runs in found])
+        if len(owner):
+            owned = {name: batch.column(name).take(pa.array(owner)) for name in ("rank", "version")}
+            yield pa.record_batch(owned | {name: np.concatenate([runs[name] for runs in found]) for name in names})
+
+
+def _stretches(runs: pa.Scalar, version: pa.Scalar) -> np.ndarray:
+    """First suffix, and the one after the last, of the runs that belong to this version of a document."""
+    if not runs.is_valid:
+        return np.empty((0, 2), np.int64)
+    own = runs.values.field("version").to_numpy() == version.as_py()
+    return np.stack([runs.values.field(name).to_numpy()[own] for name in ("first", "last")], axis=1) + [0, 1]
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -88,10 +103,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
     for batch in batches:
         for rank, version, text, runs in zip(*(batch.column(name) for name in ("rank", "version", "text", "runs"))):
             words = WordText(text.as_py())
-            spans = np.stack([runs.values.field(name).to_numpy() for name in ("first", "last")], axis=1) + [0, 1]
-            count = max(0, len(words.words) - length + 1)
-            # Runs of another text with the same id may reach beyond this one.
-            starts = np.flatnonzero(covered(count, np.minimum(spans, count)))
+            starts = np.flatnonzero(covered(len(words.words), _stretches(runs, version)))
             bounds = zip(words.starts[starts].tolist(), words.ends[starts + length - 1].tolist())
             yield pa.record_batch(
                 {
@@ -141,15 +153,15 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Every text without its repeated passages."""
+    names = ("rank", "version", "is_first", "text", "runs")
     for batch in batches:
         rows = []
-        for rank, version, text, hits in zip(*(batch.column(name) for name in ("rank", "version", "text", "hits"))):
-            words, version = text.as_py().split(), version.as_py()
-            if version and hits.is_valid:
-                starts = hits.values.field("start").to_numpy()[hits.values.field("version").to_numpy() == version]
-                gone = covered(len(words), np.stack([starts, starts + length], axis=1))
+        for rank, version, is_first, text, runs in zip(*(batch.column(name) for name in names)):
+            words = text.as_py().split()
+            if is_first.as_py():
+                gone = covered(len(words), _stretches(runs, version) + [0, length - 1])
             else:
-                gone = np.full(len(words), not version and len(words) >= length)
+                gone = np.full(len(words), len(words) >= length)
             kept = b" ".join(compress(words, ~gone)).decode()
             rows.append((None if rank.as_py() == NO_ID else rank.as_py(), len(words), int(gone.sum()), kept))
         if rows:
@@ -170,33 +182,46 @@ def remove_known_passages(docs: DataFrame, length: int = 13, id_col: str = "doc_
     """
     texts = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("rank"),
+        # Tells apart the texts of rows that share an id.
+        F.hash(text_col).alias("version"),
         exact_digest(F.col(text_col)).alias("digest"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
+    # What is stored on the way lets Spark drop the shuffles behind it, and split keys with very many rows in the joins.
     seeds = texts.select("text").mapInArrow(lambda batches: _seeds(batches, length), "seed long")
     again = stored(seeds.groupBy("seed").count().where(F.col("count") > 1).select("seed"), "repeated-seeds")
-    runs = texts.select("rank", "text").mapInArrow(lambda batches: _runs(batches, length), RUNS)
-    # Stored, so that the shuffle behind it can be dropped before the next one.
-    places = stored(runs.join(again, "seed").select("rank", "first", "last"), "repeated-runs")
+    runs = texts.select("rank", "version", "text").mapInArrow(lambda batches: _runs(batches, length), RUNS)
+    runs = stored(runs.join(again, "seed"), "repeated-runs")
+    spans = stored(runs.groupBy("seed", "span").agg(F.min("rank").alias("smallest")), "run-texts")
+    several = stored(spans.groupBy("seed").count().select("seed", (F.col("count") > 1).alias("open")), "seeds")
+    place = ["rank", "version", "first", "last"]
+    known = F.col("smallest") < F.col("rank")
+    judged = runs.join(spans.join(several, "seed"), ["seed", "span"]).where(known | F.col("open"))
+    judged = stored(judged.select(*place, known.alias("known")), "judged-runs")
     # A text that an earlier document holds as a whole needs no closer look.
     firsts = stored(texts.groupBy("digest").agg(F.min("rank").alias("rank")), "first-texts")
-    versions = firsts.groupBy("rank").agg(F.sort_array(F.collect_list("digest")).alias("digests"))
-
-    def versioned(more: DataFrame) -> DataFrame:
-        """Texts with what ``more`` has by rank, and their number among the new texts of their id, or 0."""
-        joined = texts.join(versions.join(more, "rank", "left"), "rank", "left")
-        number = F.coalesce(F.array_position("digests", F.col("digest")), F.lit(0)).cast("int")
-        return joined.withColumn("version", number).drop("digest", "digests")
-
-    looked_at = versioned(places.groupBy("rank").agg(F.collect_list(F.struct("first", "last")).alias("runs")))
-    suffixes = looked_at.where((F.col("version") > 0) & F.col("runs").isNotNull()).mapInArrow(
-        lambda batches: _suffixes(batches, length), SUFFIXES
+    firsts = firsts.groupBy("rank").agg(F.collect_list("digest").alias("digests"))
+
+    def with_runs(runs: DataFrame) -> DataFrame:
+        """Every text with its runs among these, and whether it is the first document with this text."""
+        by_rank = runs.groupBy("rank").agg(F.collect_list(F.struct("version", "first", "last")).alias("runs"))
+        joined = texts.join(firsts.join(by_rank, "rank", "left"), "rank", "left")
+        is_first = F.coalesce(F.array_contains("digests", F.col("digest")), F.lit(False))
+        return joined.select("rank", "version", is_first.alias("is_first"), "text", "runs")
+
+    suffixes = (
+        with_runs(judged.where(~F.col("known")))
+        .where(F.col("is_first") & F.col("runs").isNotNull())
+        .mapInArrow(lambda batches: _suffixes(batches, length), SUFFIXES)
     )
     groups = suffixes.repartitionByRange("suffix", "rank").sortWithinPartitions("suffix", "rank")
     walked = stored(groups.mapInArrow(_walk, WALKED), "repeated-passages")
     ends = walked.where(F.col("kind") == LAST).groupBy("suffix").agg(F.min("rank").alias("smallest"))
     opened = walked.where(F.col("kind") == OPEN).join(ends, "suffix").where(F.col("smallest") < F.col("rank"))
-    columns = ["rank", "version", "start"]
-    hits = walked.where(F.col("kind") == REPEATED).select(columns).unionByName(opened.select(columns))
-    judged = versioned(hits.groupBy("rank").agg(F.collect_list(F.struct("version", "start")).alias("hits")))
-    return judged.mapInArrow(lambda batches: _cut(batches, length), "id long, n_words long, n_removed long, kept string")
+    single = ["rank", "version", F.col("start").alias("first"), F.col("start").alias("last")]
+    repeated = judged.where("known").select(place).unionByName(
+        walked.where(F.col("kind") == REPEATED).select(single).unionByName(opened.select(single))
+    )
+    return with_runs(repeated).mapInArrow(
+        lambda batches: _cut(batches, length), "id long, n_words long, n_removed long, kept string"
+    )
