@@ -21,17 +21,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.llm.rolling import RollingHash
-from larder.llm.tokenizer_files import byte_level_bpe
+from larder.llm.tokenizer_files import byte_level_bpe, token_strings
 
 #: Bytes under the rolling hash, and the mean number of bytes between cuts (a power of two).
 HASH_WINDOW = 32
 MEAN_CHUNK = 1024
-#: Chunks and repaired joins that a task remembers; bounds its memory, not the result.
-REMEMBERED = 10_000
+#: Bytes of chunks, repaired joins and their tokens that a task remembers; bounds its memory, not the result.
+REMEMBERED = 16_000_000
 #: Texts encoded together, in bytes.
-TEXTS_AT_ONCE = 4_000_000
+TEXTS_AT_ONCE = 2_000_000
 
 BORDER = re.compile(rb"(?<=[!-~])[ \n]")
+#: One white-space character in UTF-8.
+BLANK = (
+    rb"(?:[\x09-\x0D\x20]|\xC2[\x85\xA0]|\xE1\x9A\x80|\xE2\x80[\x80-\x8A\xA8\xA9\xAF]|\xE2\x81\x9F|\xE3\x80\x80)"
+)
+#: White space so long that the tokenizer's pattern runs out of stack; all of it but the last character is one piece.
+LONG_BLANK = re.compile(rb"(" + BLANK + rb"{10000,})(?=" + BLANK + rb"|\Z)")
 
 
 class Encoded(NamedTuple):
@@ -40,13 +46,6 @@ class Encoded(NamedTuple):
     """Byte offset at which each token ends."""
 
 
-@lru_cache(maxsize=4)
-def token_strings(path: str) -> list[bytes]:
-    """The bytes of every token id."""
-    bpe = byte_level_bpe(path)
-    return [bpe.decode_single_token_bytes(number) for number in range(bpe.n_vocab)]
-
-
 def cuts_of(data: bytes, borders: np.ndarray) -> np.ndarray:
     """Content-defined cuts of ``data``, with at least one border between and beside them."""
     if len(data) < 2 * MEAN_CHUNK or len(borders) < 2:
@@ -67,6 +66,7 @@ class ChunkEncoder:
         self.bpe = byte_level_bpe(path)
         self.sizes = np.array([len(token) for token in token_strings(path)])
         self.known: dict[bytes, Encoded] = {}
+        self.remembered = 0
         special = {text: self.bpe.encode_single_token(text) for text in self.bpe.special_tokens_set}
         self.special = {text.encode(): np.array([number], np.uint32) for text, number in special.items()}
         self.split = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")") if special else None
@@ -74,14 +74,22 @@ class ChunkEncoder:
     def learn(self, chunks: set[bytes]) -> None:
         """Encode the chunks that are not known yet."""
         for chunk in chunks - self.known.keys():
-            ids = np.array(self.bpe.encode_ordinary(chunk.decode()), np.uint32)
-            self.known[chunk] = Encoded(ids, np.cumsum(self.sizes[ids]))
+            if LONG_BLANK.fullmatch(chunk):
+                ids = np.array(self.bpe._encode_single_piece(chunk), np.uint32)
+            else:
+                ids = np.array(self.bpe.encode_ordinary(chunk.decode()), np.uint32)
+            self.known[chunk] = Encoded(ids, np.cumsum(self.sizes[ids], dtype=np.int32))
+            self.remembered += len(chunk) + 8 * len(ids)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Token ids of every text, as the tokenizer gives them without added special tokens."""
-        if len(self.known) > REMEMBERED:
+        if self.remembered > REMEMBERED:
             self.known.clear()
-        parts = [self.split.split(text) if self.split else [text] for text in texts]
+            self.remembered = 0
+        parts = [
+            [piece for part in (self.split.split(text) if self.split else [text]) for piece in LONG_BLANK.split(part)]
+            for text in texts
+        ]
         plans = {part: self.plan(part) for text in parts for part in text if part and part not in self.special}
         self.learn({piece for chunks, joins in plans.values() for piece in (*chunks, *(join[0] for join in joins))})
         empty = np.empty(0, np.uint32)
@@ -94,6 +102,8 @@ class ChunkEncoder:
 
     def plan(self, data: bytes) -> tuple[list[bytes], list[tuple[bytes, int, int]]]:
         """The chunks of ``data``, and for each join the text around it with its start and end."""
+        if LONG_BLANK.fullmatch(data):
+            return [data], []
         borders = np.array([m.start() for m in BORDER.finditer(data)] if len(data) >= 2 * MEAN_CHUNK else [], np.int64)
         cuts = cuts_of(data, borders)
         edges = [0, *cuts.tolist(), len(data)]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.common import free_name, lower_ascii, text_digest
+from larder.session import ensure_checkpoint_dir
 
 #: A run of characters between words, after lower-casing: all ASCII but digits and a-z.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -71,6 +72,7 @@ def contaminated_spans(
     item with a NULL id marks words, but is not listed. Rows with the same id
     and text appear once.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     grams = benchmark_windows(benchmark, item_col, item_text_col, window_words).checkpoint()
     lengths = [row.length for row in grams.select("length").distinct().collect()]  # at most window_words numbers
     if grams.count() <= BROADCAST_WINDOWS:

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.llm.bpe_codec import chunk_encoder
 from larder.llm.common import stored, text_digest
 from larder.llm.tokenizer_files import byte_level_bpe, encode_whole
 
@@ -30,6 +31,8 @@ BLOCK_IDS = 1 << 17
 #: Steps between two checkpoints.
 CHECKPOINT_STEPS = 256
 LOWEST_STATE = np.uint64(1 << 31)
+#: Characters beyond which a text may hold more white space than the plain encoder takes at once.
+LONG_TEXT = 100_000
 
 BLOCKS_SCHEMA = (
     "part int, first long, doc_ids array<long>, counts array<int>, crc long, "
@@ -108,13 +111,20 @@ class RangeCoder:
         return ids
 
 
+def ids_of(text: str, tokenizer_path: str) -> np.ndarray | list[int]:
+    """Token ids of ``text``; long texts go through the encoder that copes with any stretch of white space."""
+    if len(text) > LONG_TEXT:
+        return chunk_encoder(tokenizer_path).encode([text.encode()])[0]
+    return encode_whole(text, tokenizer_path)
+
+
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
     """(id, digest, ids) of every document, the ids as little-endian integers with ``end_id`` behind."""
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         kind = id_type(tokenizer_path)
-        return pa.array((np.array([*encode_whole(x.as_py(), tokenizer_path), end_id], kind).tobytes() for x in texts), pa.binary())
+        return pa.array((np.array([*ids_of(x.as_py(), tokenizer_path), end_id], kind).tobytes() for x in texts), pa.binary())
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.col(id_col).cast("long").alias("id"), text_digest(text).alias("digest"), encode(text).alias("ids"))

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -30,8 +32,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 OPERATOR = re.compile(r"(?<![=!<>:+*/-])(?::=|=>|=(?![=~])|:(?![:/]))")
-#: The name before an operator: quoted, or an identifier with its path.
-TARGET = re.compile(r"""(?:["']([\w .$-]{1,80})["']|([A-Za-z_$][\w$.-]{0,79}))[ \t]*$""")
+#: The name before an operator, read backwards: quoted, or an identifier with its path.
+TARGET = re.compile(r"""\n?[ \t]*(?:["']([\w .$-]{1,80})["']|([\w$.-]{0,79}[A-Za-z_$]))""")
 TARGET_REACH = 100
 #: A type with its arguments, nested once at most, such as ``Optional[str]``, ``&'static str`` or ``String?``.
 TYPE = (
@@ -44,7 +46,8 @@ TYPED_REACH = 200
 #: Types of texts. They are no constants, though a literal may follow them.
 TEXT_TYPES = frozenset({"&str", "Any", "String", "String?", "any", "bytes", "str", "string"})
 #: The value after an operator, or after "+": a quoted literal, or a name or bare literal.
-VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"',;(){}\[\]]+))""")
+VALUE = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|(?=([^\s"',;(){}\[\]])))""")
+BARE_END = re.compile(r"""[\s"',;(){}\[\]]|\Z""")
 JOINED = re.compile(r"[ \t]*\+")
 NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
@@ -76,6 +79,8 @@ PLACEHOLDER = re.compile(
     """,
     re.IGNORECASE | re.VERBOSE,
 )
+#: Characters up to which a literal can be a placeholder.
+LONGEST_PLACEHOLDER = 200
 #: Bits of a literal from which it counts as fully random.
 RANDOM_BITS = 40.0
 LEAST_SCORE = 0.5
@@ -89,42 +94,86 @@ def name_weight(name: str) -> float:
 def literal_score(literal: str) -> float:
     """0 to 1: how much ``literal`` looks like a random string."""
     kinds = sum(bool(re.search(kind, literal)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
-    if kinds < 2 or len(literal) < 8 or re.search(r"\s", literal) or PLACEHOLDER.fullmatch(literal):
+    if kinds < 2 or len(literal) < 8 or re.search(r"\s", literal):
+        return 0.0
+    if len(literal) <= LONGEST_PLACEHOLDER and PLACEHOLDER.fullmatch(literal):
         return 0.0
     bits = -sum(n * math.log2(n / len(literal)) for n in Counter(literal).values())
     return min(1.0, bits / RANDOM_BITS)
 
 
-def assigned_literals(text: str) -> list[tuple[str, int, int]]:
-    """(name, start, end) of every literal that reaches a name, directly or through other names."""
-    pairs = []
-    constants: dict[str, list[tuple[int, int]]] = {}
+def span_score(text: str, start: int, end: int) -> float:
+    """Score of the literal ``text[start:end]``, without reading very long ones again and again.
+
+    More characters never make a literal less random, and unquoted ones hold no
+    white space, so the first characters mostly settle it.
+    """
+    if end - start > LONGEST_PLACEHOLDER:
+        if text[start - 1] in "\"'" and re.search(r"\s", text[start:end]):
+            return 0.0
+        if literal_score(text[start : start + LONGEST_PLACEHOLDER]) == 1.0:
+            return 1.0
+    return literal_score(text[start:end])
+
+
+class Assignment:
+    """The names that one operator gives a value to, its literals, and the earlier assignments it refers to."""
+
+    __slots__ = ("weight", "literals", "sources")
+
+    def __init__(self, names: list[str]) -> None:
+        self.weight = max(map(name_weight, names))
+        self.literals: list[tuple[int, int]] = []
+        self.sources: list[Assignment] = []
+
+
+def assignments(text: str) -> list[Assignment]:
+    """Every assignment of ``text``, in order."""
+    found: list[Assignment] = []
+    constants: dict[str, Assignment] = {}
+    bare_end = 0
     for operator in OPERATOR.finditer(text):
-        names = []
-        if target := TARGET.search(text, max(0, operator.start() - TARGET_REACH), operator.start()):
-            names.append(target[1] or target[2])
-        if operator[0] == "=" and (
-            typed := TYPED_TARGET.search(text, max(0, operator.start() - TYPED_REACH), operator.start())
-        ):
+        names, end = [], operator.start()
+        if target := TARGET.match(text[max(0, end - TARGET_REACH) : end][::-1]):
+            names.append((target[1] or target[2])[::-1])
+        line = max(0, end - TYPED_REACH, text.rfind("\n", max(0, end - TYPED_REACH), max(0, end - 1)) + 1)
+        if operator[0] == "=" and ":" in text[line:end] and (typed := TYPED_TARGET.search(text, line, end)):
             # The name after the colon stays: it is no type in "if debug: password = ...".
             names.append(typed[1])
         if not names:
             continue
-        at, literals = operator.end(), []
+        at, made = operator.end(), Assignment(names)
         while value := VALUE.match(text, at):
-            group = value.lastindex
-            if group == 3 and value[3] in constants:
-                literals += constants[value[3]]
+            start, end = value.span(value.lastindex)
+            if value.lastindex == 3:
+                if start >= bare_end:  # else it ends where the bare literal around it does
+                    bare_end = BARE_END.search(text, start).start()
+                end = bare_end
+            named = constants.get(text[start:end]) if value.lastindex == 3 and end - start <= TARGET_REACH else None
+            if named:
+                made.sources.append(named)
             else:
-                literals.append(value.span(group))
-            joined = JOINED.match(text, value.end())
+                made.literals.append((start, end))
+            joined = JOINED.match(text, max(end, value.end()))
             if not joined:
                 break
             at = joined.end()
-        if literals:
-            constants |= {name: literals for name in names if name not in TEXT_TYPES}
-            pairs += [(name, start, end) for name in names for start, end in literals]
-    return pairs
+        if made.literals or made.sources:
+            constants |= {name: made for name in names if name not in TEXT_TYPES}
+            found.append(made)
+    return found
+
+
+def literal_weights(text: str) -> dict[tuple[int, int], float]:
+    """(start, end) of every literal, with the highest weight of the names that it reaches, directly or through others."""
+    weights: dict[tuple[int, int], float] = {}
+    # Names refer to earlier assignments only, so one pass from the end hands every weight on.
+    for made in reversed(assignments(text)):
+        for source in made.sources:
+            source.weight = max(source.weight, made.weight)
+        for literal in made.literals:
+            weights[literal] = max(made.weight, weights.get(literal, 0.0))
+    return weights
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
@@ -135,15 +184,18 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
         found += [
             ("assign", *m.span(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= ASSIGN_CHARS
         ]
-        known = [(start, end) for _, start, end, _ in found]
-        named = {
-            (start, end)
-            for name, start, end in assigned_literals(text)
-            if (weight := name_weight(name)) >= LEAST_SCORE
-            and weight * literal_score(text[start:end]) >= LEAST_SCORE
-            and not any(a <= start and end <= b for a, b in known)
-        }
-        found += [("named", start, end, start) for start, end in named]
+        known = sorted((start, end) for _, start, end, _ in found)
+        starts, reached = [start for start, _ in known], list(accumulate((end for _, end in known), max))
+
+        def is_known(start: int, end: int) -> bool:
+            before = bisect_right(starts, start)
+            return before > 0 and reached[before - 1] >= end
+
+        found += [
+            ("named", start, end, start)
+            for (start, end), weight in literal_weights(text).items()
+            if weight >= LEAST_SCORE and not is_known(start, end) and weight * span_score(text, start, end) >= LEAST_SCORE
+        ]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.common import free_name, stored, text_digest
 from larder.llm.components import connected_components
+from larder.session import ensure_checkpoint_dir
 
 FINGERPRINT_BITS = 64
 #: Seed of the shingle hash.
@@ -143,6 +144,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """
     if not 0 <= max_bits <= 16:
         raise ValueError("max_bits must be between 0 and 16: beyond, blocks are too short to tell fingerprints apart")
+    ensure_checkpoint_dir(prints.sparkSession)
 
     def at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,6 +237,7 @@ def near_duplicate_groups(
     has no other member. Repeated rows give repeated results, an empty table
     an empty one.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     text = F.col(text_col)
     marked = stored(
         docs.select(

@@ -28,6 +28,29 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + i): byte for i, byte in enumerate(hidden)}
 
 
+def vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of the ordinary and of the special tokens in a ``tokenizer.json`` file."""
+    with open(path, encoding="utf-8") as file:
+        described = json.load(file)
+    alphabet = byte_alphabet()
+    special = {token["content"]: token["id"] for token in described["added_tokens"]}
+    ordinary = {
+        bytes(alphabet[char] for char in token): number
+        for token, number in described["model"]["vocab"].items()
+        if token not in special
+    }
+    return ordinary, special
+
+
+@lru_cache(maxsize=4)
+def token_strings(path: str) -> list[bytes]:
+    """The bytes of every token id."""
+    ordinary, special = vocabulary(path)
+    strings = {number: token for token, number in ordinary.items()}
+    strings |= {number: token.encode() for token, number in special.items()}
+    return [strings.get(number, b"") for number in range(max(strings) + 1)]
+
+
 @lru_cache(maxsize=4)
 def byte_level_bpe(path: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizer.json`` file.
@@ -35,15 +58,7 @@ def byte_level_bpe(path: str) -> tiktoken.Encoding:
     Its ids follow the order of the merges, so they serve as merge ranks; the
     result gives the same ids as the tokenizer that the file describes.
     """
-    with open(path, encoding="utf-8") as file:
-        described = json.load(file)
-    alphabet = byte_alphabet()
-    special = {token["content"]: token["id"] for token in described["added_tokens"]}
-    ranks = {
-        bytes(alphabet[char] for char in token): rank
-        for token, rank in described["model"]["vocab"].items()
-        if token not in special
-    }
+    ranks, special = vocabulary(path)
     return tiktoken.Encoding(os.path.basename(path), pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
 
 
