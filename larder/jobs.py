@@ -477,7 +477,7 @@ def incremental_orders_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start from the fact over the extract, then merge the feed in monthly batches of arrival."""
     build = _build(spark, source_dir)
     s = build.sources
-    merge = inc.OrderFactMerge(build.warehouse, build.namespace("fct_revenue"), buckets=32)
+    merge = inc.OrderFactMerge(build.warehouse, build.namespace("fct_revenue"))
     merge.initialize(stg.stg_orders(s.orders), s.lines)
     return inc.merge_in_arrival_batches(merge, s.order_updates, s.lines, period="month")
 

@@ -2,14 +2,14 @@
 
 Three strategies keep a stored order fact current without rebuilding it:
 
-* **merge** (:class:`OrderFactMerge`): the fact is partitioned into hash
-  buckets of ``order_id``. Each refresh reads only feed rows newer than the
-  stored high-water mark of ``loaded_at``, keeps the newest change per order,
-  rewrites only the buckets those orders fall in, and stores the new
-  high-water mark with the table. Every row remembers the change it came
-  from, and deletes stay as tombstones, so a late change older than the
-  stored one never overwrites it; replaying a batch or restarting after a
-  stop therefore gives the same table.
+* **merge** (:class:`OrderFactMerge`): the fact is stored once and then grows by
+  batches. Each refresh reads only feed rows newer than the stored high-water
+  mark of ``loaded_at``, keeps the newest change per order, and adds new
+  versions of just those orders; readers take each order's last version. Every
+  version remembers the change it came from, and deletes stay as tombstones, so
+  a late change older than the stored one never overwrites it. A batch counts
+  only once it is committed together with its high-water marks, so replaying a
+  batch or restarting after a stop at any moment gives the same table.
 * **append** (:func:`append_new_orders`): orders the fact does not hold yet
   are added; existing rows are never changed.
 * **delete+insert** (:func:`replace_touched_months`): the fact is partitioned
@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from larder.functions.columns import month_start
 from larder.operators.history import current_order_state, newest_order_changes
 from larder.operators.orders import fct_orders, fct_orders_from_totals, order_line_totals
+from larder.plans.batches import BATCH, BatchStore
 from larder.plans.warehouse import Warehouse, qualified
 from larder.session import ensure_checkpoint_dir
 from larder.sources.schemas import FCT_ORDERS_SCHEMA, SUM_MONEY
@@ -81,14 +82,6 @@ def newest_arrival(feed: DataFrame) -> str | None:
     return value
 
 
-def _overwrite_partitions(df: DataFrame, table: str) -> None:
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    frozen = df.checkpoint(eager=True)
-    with dynamic_partition_overwrite(spark):
-        frozen.write.insertInto(table, overwrite=True)
-
-
 # --- merge -----------------------------------------------------------------------------
 
 
@@ -99,141 +92,107 @@ class OrderFactMerge:
     warehouse: Warehouse
     namespace: str
     name: str = "fct_orders_merged"
-    buckets: int = 128
 
     @property
-    def spark(self) -> SparkSession:
-        return self.warehouse.spark
-
-    @property
-    def table(self) -> str:
-        return qualified(self.namespace, self.name)
-
-    def _bucket(self, key: str = "order_id") -> F.Column:
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
-
-    @property
-    def totals_table(self) -> str:
-        return qualified(self.namespace, f"{self.name}_line_totals")
-
-    def line_totals(self) -> DataFrame:
-        """Totals per order over all lines loaded so far."""
-        return self.spark.table(self.totals_table).groupBy("order_id").agg(
-            F.sum("item_count").alias("item_count"), F.sum("line_revenue").cast(SUM_MONEY).alias("line_revenue")
-        )
-
-    def _add_lines(self, lines: DataFrame) -> DataFrame | None:
-        """Add the totals of lines loaded since the last refresh; returns the orders that gained lines."""
-        new = newer_than(lines, read_high_water_mark(self.spark, self.totals_table))
-        arrived = newest_arrival(new)
-        if arrived is None:
-            return None
-        ensure_checkpoint_dir(self.spark)
-        gained = order_line_totals(new.where(F.col("order_id").isNotNull())).checkpoint(eager=True)
-        stored = self.spark.table(self.totals_table)
-        gained.select(*stored.columns).write.insertInto(self.totals_table, overwrite=False)
-        store_high_water_mark(self.spark, self.totals_table, arrived)
-        return gained.select("order_id", self._bucket().alias("_bucket"))
+    def store(self) -> BatchStore:
+        return BatchStore(self.warehouse, self.namespace, self.name)
 
     def initialize(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
         """Store the fact over the extracted orders; extracted rows carry no change yet.
 
-        Per-order line totals are stored beside it, bucketed by order, so a
-        refresh looks up the changed orders' totals instead of rescanning
-        every line.
+        Per-order line totals are stored beside it, so a refresh looks up the
+        changed orders' totals instead of rescanning every line.
         """
-        totals = order_line_totals(lines.where(F.col("order_id").isNotNull()))
-        self.warehouse.write_table(
-            totals, self.namespace, f"{self.name}_line_totals", bucket_by=(self.buckets, "order_id")
-        )
-        if "loaded_at" in lines.columns:
-            store_high_water_mark(self.spark, self.totals_table, newest_arrival(lines))
-        fact = fct_orders(orders, lines).select(
+        store = self.store
+        batch = store.begin()
+        totals = store.write(order_line_totals(lines.where(F.col("order_id").isNotNull())), "line_totals", batch)
+        fact = fct_orders_from_totals(orders, totals).select(
             *FACT_COLUMNS,
-            F.lit(None).cast("timestamp").alias("_updated_at"),
-            F.lit(None).cast("long").alias("_change_id"),
-            F.lit(False).alias("_deleted"),
-            self._bucket().alias("_bucket"),
+            F.lit(None).cast("timestamp").alias("updated_at"),
+            F.lit(None).cast("long").alias("change_id"),
+            F.lit(False).alias("deleted"),
         )
-        self.warehouse.write_table(fact, self.namespace, self.name, partition_by=("_bucket",))
+        store.write(fact, "versions", batch)
+        loaded = newest_arrival(lines) if "loaded_at" in lines.columns else None
+        store.commit(batch, {"lines": loaded}, is_base=True)
         return self.current()
 
-    def refresh(self, feed: DataFrame, lines: DataFrame | None = None) -> int:
-        """Apply the feed rows newer than the high-water mark; returns the number of buckets rewritten.
+    def refresh(self, feed: DataFrame, lines: DataFrame | None = None) -> bool:
+        """Apply the feed rows newer than the high-water mark; returns whether there were any.
 
-        Line totals come from the table stored by :meth:`initialize`. If
-        ``lines`` are given with their ``loaded_at``, those loaded since the
-        last refresh are added first, and orders that gained lines are
+        If ``lines`` are given with their ``loaded_at``, those loaded since the
+        last refresh count from now on, and orders that gained lines are
         recomputed even without a change of their own.
         """
-        gained = self._add_lines(lines) if lines is not None and "loaded_at" in lines.columns else None
-        mark = read_high_water_mark(self.spark, self.table)
-        batch = newer_than(feed, mark)
-        arrived = newest_arrival(batch)
-        if arrived is None and gained is None:
-            return 0
-        ensure_checkpoint_dir(self.spark)
-        # Computed once: used for the touched buckets and for the merge.
-        changes = newest_order_changes(batch).withColumn("_bucket", self._bucket()).checkpoint(eager=True)
-        # The set of touched buckets is bounded by the bucket count.
-        buckets = changes.select("_bucket") if gained is None else changes.select("_bucket").union(gained.select("_bucket"))
-        touched = [r[0] for r in buckets.distinct().collect()]
-        stored = self.spark.table(self.table).where(F.col("_bucket").isin(touched))
-        totals = self.line_totals()
-        if gained is not None:
-            stored = self._recomputed(stored, gained.select("order_id"), totals)
-        merged = self._merge(stored, changes, totals)
-        _overwrite_partitions(merged, self.table)
-        store_high_water_mark(self.spark, self.table, arrived)
-        return len(touched)
+        store, spark = self.store, self.warehouse.spark
+        marks = store.marks()
+        new_changes, new_lines = newer_than(feed, marks.get("feed")), None
+        arrived, loaded = newest_arrival(new_changes), None
+        if lines is not None and "loaded_at" in lines.columns:
+            new_lines = newer_than(lines, marks.get("lines")).where(F.col("order_id").isNotNull())
+            loaded = newest_arrival(new_lines)
+        if arrived is None and loaded is None:
+            return False
+        batch = store.begin()
+        ensure_checkpoint_dir(spark)
+        # Computed once: used to find the touched orders and for the merge.
+        changes = newest_order_changes(new_changes).checkpoint(eager=True)
+        touched = changes.select("order_id")
+        batches = store.batches()
+        if loaded is not None:
+            gained = store.write(order_line_totals(new_lines), "line_totals", batch)
+            touched = touched.union(gained.select("order_id")).distinct()
+            batches = [*batches, batch]
+        totals = self._totals(store.rows("line_totals", batches).join(touched, "order_id", "left_semi"))
+        headers = self._merged(self.versions().join(touched, "order_id", "left_semi"), changes)
+        fact = fct_orders_from_totals(headers, totals).join(
+            headers.select("order_id", "updated_at", "change_id", "deleted"), "order_id"
+        )
+        store.write(fact, "versions", batch)
+        store.commit(batch, marks | {name: mark for name, mark in (("feed", arrived), ("lines", loaded)) if mark})
+        return True
 
     @staticmethod
-    def _recomputed(stored: DataFrame, gained: DataFrame, totals: DataFrame) -> DataFrame:
-        """``stored`` with item count and revenue of the orders in ``gained`` computed anew."""
-        headers = stored.join(gained, "order_id", "left_semi")
-        fresh = fct_orders_from_totals(headers, totals)
-        state = headers.select("order_id", "_updated_at", "_change_id", "_deleted", "_bucket")
-        return stored.join(gained, "order_id", "left_anti").unionByName(fresh.join(state, "order_id"))
-
-    def _merge(self, stored: DataFrame, changes: DataFrame, totals: DataFrame) -> DataFrame:
-        s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in stored.columns if c != "_bucket"], "order_id", "_bucket")
-        c = changes.select(
-            "order_id",
-            F.col("_bucket").alias("_c_bucket"),
-            *[F.col(x).alias(f"_c_{x}") for x in ("updated_at", "change_id", "op", "customer_id", "order_date", "status")],
-        )
-        joined = s.drop("_s_order_id").join(c, "order_id", "full_outer")
-        change_wins = F.col("_c_change_id").isNotNull() & (
-            F.col("_s__updated_at").isNull()
-            | (F.col("_c_updated_at") > F.col("_s__updated_at"))
-            | ((F.col("_c_updated_at") == F.col("_s__updated_at")) & (F.col("_c_change_id") > F.col("_s__change_id")))
-        )
-        decided = joined.withColumn("_wins", change_wins)
-        kept = decided.where(~F.col("_wins")).select(
-            "order_id", *[F.col(f"_s_{x}").alias(x) for x in FACT_COLUMNS if x != "order_id"],
-            F.col("_s__updated_at").alias("_updated_at"), F.col("_s__change_id").alias("_change_id"),
-            F.col("_s__deleted").alias("_deleted"), "_bucket",
-        )
-        winners = decided.where(F.col("_wins")).select(
-            "order_id",
-            F.col("_c_customer_id").alias("customer_id"),
-            F.col("_c_order_date").alias("order_date"),
-            F.col("_c_status").alias("status"),
-            F.col("_c_updated_at").alias("_updated_at"),
-            F.col("_c_change_id").alias("_change_id"),
-            (F.col("_c_op") == "delete").alias("_deleted"),
-            F.col("_c_bucket").alias("_bucket"),
+    def _totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id").agg(
+            F.sum("item_count").alias("item_count"), F.sum("line_revenue").cast(SUM_MONEY).alias("line_revenue")
         )
-        recomputed = fct_orders_from_totals(winners.select("order_id", "customer_id", "order_date", "status"), totals)
-        refreshed = winners.select("order_id", "_updated_at", "_change_id", "_deleted", "_bucket").join(
-            recomputed, "order_id"
+
+    @staticmethod
+    def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The header of every order: its newest change, or what is stored if that is as new."""
+        header = ("customer_id", "order_date", "status", "deleted")
+        old = stored.select("order_id", F.struct("updated_at", "change_id", *header).alias("old"))
+        new = changes.withColumn("deleted", F.col("op") == "delete").select(
+            "order_id", F.struct("updated_at", "change_id", *header).alias("new")
         )
-        columns = [*FACT_COLUMNS, "_updated_at", "_change_id", "_deleted", "_bucket"]
-        return kept.select(*columns).unionByName(refreshed.select(*columns))
+        # NULL sorts first, so any change is newer than an extracted row; an equal change has equal values.
+        newest = F.greatest("old", "new")
+        return old.join(new, "order_id", "full_outer").select("order_id", newest.alias("_newest")).select("order_id", "_newest.*")
+
+    def versions(self) -> DataFrame:
+        """The last version of every order, deleted ones included."""
+        store = self.store
+        first, *later = store.batches()
+        base = store.rows("versions", [first]).drop(BATCH)
+        if not later:
+            return base
+        values = [F.col(name) for name in base.columns if name != "order_id"]
+        newest = store.rows("versions", later).groupBy("order_id").agg(F.max_by(F.struct(*values), BATCH).alias("_last"))
+        newest = newest.select("order_id", "_last.*")
+        return base.join(newest.select("order_id"), "order_id", "left_anti").unionByName(newest)
+
+    def compact(self) -> None:
+        """Gather all batches in one, so that readers have fewer to merge. Worth it after some hundred refreshes."""
+        store = self.store
+        batch = store.begin()
+        store.write(self._totals(store.rows("line_totals")), "line_totals", batch)
+        store.write(self.versions(), "versions", batch)
+        store.commit(batch, store.marks(), is_base=True)
 
     def current(self) -> DataFrame:
         """The fact as users see it: deleted orders removed, bookkeeping columns dropped."""
-        return self.spark.table(self.table).where(~F.col("_deleted")).select(*FACT_COLUMNS)
+        return self.versions().where(~F.col("deleted")).select(*FACT_COLUMNS)
 
 
 def arrival_cutoffs(feed: DataFrame, period: str = "month") -> list:

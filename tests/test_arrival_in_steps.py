@@ -47,7 +47,7 @@ def totals(fact) -> dict:
 
 
 def test_merge_counts_lines_that_arrive_later(spark):
-    merge = OrderFactMerge(Warehouse.open(spark), "steps_merge", buckets=4)
+    merge = OrderFactMerge(Warehouse.open(spark), "steps_merge")
     first = [(1, 7, 2, "1.50", 1)]
     merge.initialize(orders(spark, (1, "completed"), (2, "placed")), lines(spark, *first))
     assert totals(merge.current()) == {1: (1, D("3.00")), 2: (0, D("0.00"))}

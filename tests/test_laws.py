@@ -89,7 +89,7 @@ def test_merge_in_any_batches_equals_rebuild_and_replay_changes_nothing(spark, s
     feed_df, orders, lines = small
     expected = rows(ords.fct_orders(hist.current_order_state(orders, feed_df), lines))
     for period in ("day", "month"):
-        merge = inc.OrderFactMerge(Warehouse.open(spark), "laws_merge", buckets=4)
+        merge = inc.OrderFactMerge(Warehouse.open(spark), "laws_merge")
         merge.initialize(orders, lines)
         assert rows(inc.merge_in_arrival_batches(merge, feed_df, lines, period)) == expected
         merge.refresh(feed_df, lines)
@@ -98,7 +98,7 @@ def test_merge_in_any_batches_equals_rebuild_and_replay_changes_nothing(spark, s
 
 def test_merge_late_older_change_never_overwrites(spark, small):
     feed_df, orders, lines = small
-    merge = inc.OrderFactMerge(Warehouse.open(spark), "laws_late", buckets=4)
+    merge = inc.OrderFactMerge(Warehouse.open(spark), "laws_late")
     merge.initialize(orders, lines)
     merge.refresh(feed_df.where(F.col("loaded_at") <= ts(5, 23)), lines)
     # The late copies of older changes (loaded on days 6 and 7) arrive afterwards.
@@ -145,13 +145,13 @@ def test_stream_survives_restart_and_equals_batch_state(spark, small, scratch_di
     feed_df, orders, lines = small
     folder = os.path.join(scratch_dir, "feed-restart")
     wh = Warehouse.open(spark)
-    apply_sink = feed.CurrentOrdersSink(wh, "laws_stream", buckets=4)
+    apply_sink = feed.CurrentOrdersSink(wh, "laws_stream")
     apply_sink.initialize(orders)
     counts = feed.VersionedTotalsSink(
         wh, "laws_stream", "status_counts", ("status",), (("orders", "bigint"),), feed.status_deltas
     )
     counts.initialize(spark)
-    transitions = feed.FeedTransitions(wh, "laws_stream", buckets=4)
+    transitions = feed.FeedTransitions(wh, "laws_stream")
     transitions.initialize(spark)
     products = spark.createDataFrame(
         [(1001, "rye loaf", "bread", Decimal("2.50"), True), (1002, "bun", "bread", Decimal("2.00"), True)],
@@ -163,7 +163,7 @@ def test_stream_survives_restart_and_equals_batch_state(spark, small, scratch_di
         (("completed_orders", "bigint"), ("revenue", "decimal(38,2)")), feed.daily_revenue_deltas(revenue),
     )
     daily.initialize(spark)
-    daily_transitions = feed.FeedTransitions(wh, "laws_stream", name="daily_feed_state", buckets=4)
+    daily_transitions = feed.FeedTransitions(wh, "laws_stream", name="daily_feed_state")
     daily_transitions.initialize(spark)
     sinks = [apply_sink, feed.TransitionSink(transitions, counts), feed.TransitionSink(daily_transitions, daily)]
     checkpoint = wh.path("stream-checkpoint")
@@ -192,7 +192,7 @@ def test_versioned_totals_replay_is_idempotent(spark, small):
         wh, "laws_replay", "status_counts", ("status",), (("orders", "bigint"),), feed.status_deltas
     )
     counts.initialize(spark)
-    transitions = feed.FeedTransitions(wh, "laws_replay", buckets=4)
+    transitions = feed.FeedTransitions(wh, "laws_replay")
     transitions.initialize(spark)
     sink = feed.TransitionSink(transitions, counts)
     newest = hist.newest_order_changes(feed_df).select("order_id", *feed.CHANGE_FIELDS)
