@@ -14,20 +14,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators import accounts as acc
 from larder.operators import approx as approx_ops
 from larder.operators import customers as cust
+from larder.operators import feed_audit as audit
 from larder.operators import history as hist
 from larder.operators import identity as ident
 from larder.operators import modeling as models
 from larder.operators import orders as ords
 from larder.operators import products as prods
 from larder.operators import quality as qual
+from larder.operators import recommendations as recs
 from larder.operators import staging as stg
 from larder.operators import timeseries as ts
 from larder.plans import incremental as inc
 from larder.plans.build import MartBuild
 from larder.plans.publish import publish_layers as publish
-from larder.sources.readers import Sources
+from larder.sources.loading import column_inventory
+from larder.sources.loading import load_named_sources as load_sources
+from larder.sources.readers import SOURCE_TABLES, Sources
 from larder.streaming import order_feed as feed
 
 
@@ -671,3 +676,53 @@ def customer_lifetime_revenue(spark: SparkSession, source_dir: str) -> DataFrame
 def customer_order_span(spark: SparkSession, source_dir: str) -> DataFrame:
     """First and last completed order date per known customer id."""
     return _customer_totals(spark, source_dir).select("customer_id", "first_order_date", "last_order_date")
+
+
+# --- named sources, audits of the feed, accounts over time -----------------------------------
+
+
+def load_named_sources(spark: SparkSession, source_dir: str, namespace: str = "bronze") -> DataFrame:
+    """Store the raw tables in a source namespace, run the full build from there, and list every stored column."""
+    build = MartBuild.open(spark, source_dir)
+    named = load_sources(build.warehouse, source_dir, namespace)
+    MartBuild(named, build.warehouse, build.environment).build()
+    return column_inventory({name: build.warehouse.table(namespace, name) for name in SOURCE_TABLES.values()})
+
+
+def order_feed_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders on which the full extract and the change feed disagree."""
+    s = _sources(spark, source_dir)
+    return audit.order_feed_reconciliation(s.orders, s.order_updates)
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late order changes moved each month's completed revenue, by day of arrival."""
+    s = _sources(spark, source_dir)
+    return audit.revenue_restatement(s.order_updates, s.lines, s.products)
+
+
+def customer_monthly_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account at the end of each month, stored as a mart."""
+    build = _plans(spark, source_dir)
+    s = build.sources
+    details = hist.scd2_customer_details(s.customers, s.customer_updates)
+    snapshot = acc.customer_monthly_snapshot(s.customers, details, build.fct_revenue)
+    return build.warehouse.write_table(snapshot, build.namespace("dim_customer"), "customer_monthly_snapshot")
+
+
+def personal_data_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts after the personal data of those inactive for 730 days was erased; profile edits are stored likewise."""
+    build = _plans(spark, source_dir)
+    s = build.sources
+    accounts, edits = acc.erase_inactive_accounts(
+        s.customers, s.customer_updates, s.orders, as_of=dt.date(2026, 1, 1), retention_days=730
+    )
+    namespace = build.namespace("stg_customers")
+    build.warehouse.write_table(edits, namespace, "customer_updates_retained")
+    return build.warehouse.write_table(accounts, namespace, "customers_retained").drop("loaded_at")
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to ten active products for every buyer that they have never bought."""
+    build = _plans(spark, source_dir)
+    return recs.product_recommendations(build.completed_lines, build.sources.customers, build.sources.products)

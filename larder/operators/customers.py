@@ -69,13 +69,16 @@ def dim_customer(customers: DataFrame) -> DataFrame:
     return tag_personal_data(customers.select(*CUSTOMER_ATTRIBUTES))
 
 
+def customer_segment(total_orders: str) -> F.Column:
+    """The segment that the number of completed orders puts an account in."""
+    n = F.col(total_orders)
+    return F.when(n <= 0, "prospect").when(n == 1, "one_time").when(n <= 4, "repeat").otherwise("loyal")
+
+
 def customer_segments(history: DataFrame) -> DataFrame:
     """Lifetime value and a segment from completed order count: prospect, one_time, repeat, loyal."""
-    n = F.col("total_orders")
-    segment = (
-        F.when(n <= 0, "prospect").when(n == 1, "one_time").when(n <= 4, "repeat").otherwise("loyal")
-    )
-    return history.select("customer_id", "total_orders", "lifetime_revenue", segment.alias("customer_segment"))
+    segment = customer_segment("total_orders").alias("customer_segment")
+    return history.select("customer_id", "total_orders", "lifetime_revenue", segment)
 
 
 def customer_churn_flags(history: DataFrame, as_of: dt.date = DEFAULT_AS_OF, window_days: int = 180) -> DataFrame:

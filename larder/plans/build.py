@@ -22,7 +22,7 @@ from larder.operators import orders as ords
 from larder.operators import products as prods
 from larder.operators.staging import stage, staging_view_sql
 from larder.plans.warehouse import Warehouse, namespace_for, new_run_id
-from larder.sources.readers import Sources
+from larder.sources.readers import Sources, SourceTables
 from larder.sources.schemas import MART_CONTRACTS, STAGING_EXPRESSIONS
 
 LAYERS = ("staging", "intermediate", "marts")
@@ -65,7 +65,7 @@ class MartBuild:
     it in the warehouse; later accesses read the stored relation.
     """
 
-    sources: Sources
+    sources: SourceTables
     warehouse: Warehouse
     environment: str = field(default_factory=scratch_environment)
     suffix: str = ""
@@ -115,8 +115,8 @@ class MartBuild:
         source, _ = STAGING_EXPRESSIONS[name]
         if not self.staging_views:
             return stage(name, self.sources.table(source))
-        relation = f"parquet.`{self.sources.path(source)}`"
-        return self.warehouse.create_view(self.namespace(name), self.stored_name(name), staging_view_sql(name, relation))
+        sql = staging_view_sql(name, self.sources.relation(source))
+        return self.warehouse.create_view(self.namespace(name), self.stored_name(name), sql)
 
     @cached_property
     def stg_customers(self) -> DataFrame:

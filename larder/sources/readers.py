@@ -1,4 +1,4 @@
-"""Reading raw sources: Parquet tables in a folder, or a CSV delivery.
+"""Reading raw sources: Parquet tables in a folder, tables of a catalog namespace, or a CSV delivery.
 
 The readers only declare the scan; column pruning and filters from later
 steps reach the Parquet reader through Catalyst.
@@ -31,18 +31,18 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames())
 
 
-@dataclass(frozen=True)
-class Sources:
-    """The raw shop tables of one folder, scanned lazily."""
+class SourceTables:
+    """The raw shop tables, scanned lazily; where they lie is up to the subclass."""
 
     spark: SparkSession
-    source_dir: str
 
-    def table(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+    def relation(self, name: str) -> str:
+        """What a SQL statement reads the source from."""
+        raise NotImplementedError
 
-    def path(self, name: str) -> str:
-        return source_path(self.source_dir, name)
+    def table(self, name: str) -> DataFrame:
+        """One raw source with its declared columns."""
+        raise NotImplementedError
 
     @property
     def customers(self) -> DataFrame:
@@ -73,6 +73,44 @@ class Sources:
         return self.table("order_updates")
 
 
+@dataclass(frozen=True)
+class Sources(SourceTables):
+    """The raw shop tables of one folder."""
+
+    spark: SparkSession
+    source_dir: str
+
+    def relation(self, name: str) -> str:
+        return f"parquet.`{source_path(self.source_dir, name)}`"
+
+    def table(self, name: str) -> DataFrame:
+        return read_source(self.spark, self.source_dir, name)
+
+
+#: Names of the raw sources in a source namespace.
+SOURCE_TABLES = {
+    "shop_customers": "brz_customers",
+    "shop_products": "brz_products",
+    "shop_orders": "brz_orders",
+    "order_lines": "brz_order_items",
+}
+
+
+@dataclass(frozen=True)
+class NamedSources(SourceTables):
+    """The raw shop tables of one catalog namespace, found by name alone."""
+
+    spark: SparkSession
+    namespace: str
+
+    def relation(self, name: str) -> str:
+        return f"`{self.namespace}`.`{SOURCE_TABLES.get(name, name)}`"
+
+    def table(self, name: str) -> DataFrame:
+        df = self.spark.table(self.relation(name))
+        return df.select(*RAW_SCHEMAS[name].fieldNames()) if name in RAW_SCHEMAS else df
+
+
 class HeaderMismatch(ValueError):
     """The CSV header does not name the declared columns."""
 

@@ -9,8 +9,21 @@ from __future__ import annotations
 import pytest
 
 from larder import jobs
-from larder.operators import approx, customers, history, identity, orders, products, quality, staging, timeseries
+from larder.operators import (
+    accounts,
+    approx,
+    customers,
+    feed_audit,
+    history,
+    identity,
+    orders,
+    products,
+    quality,
+    staging,
+    timeseries,
+)
 from larder.plans import build
+from larder.sources import loading
 from larder.streaming import order_feed
 from tests.conftest import assert_same_rows, data_dir
 
@@ -95,6 +108,11 @@ PAIRS = [
     (jobs.customer_order_count, customers.CUSTOMER_ORDER_COUNT_SQL),
     (jobs.customer_lifetime_revenue, customers.CUSTOMER_LIFETIME_REVENUE_SQL),
     (jobs.customer_order_span, customers.CUSTOMER_ORDER_SPAN_SQL),
+    (jobs.load_named_sources, loading.LOAD_NAMED_SOURCES_SQL),
+    (jobs.order_feed_reconciliation, feed_audit.ORDER_FEED_RECONCILIATION_SQL),
+    (jobs.revenue_restatement, feed_audit.REVENUE_RESTATEMENT_SQL),
+    (jobs.customer_monthly_snapshot, accounts.CUSTOMER_MONTHLY_SNAPSHOT_SQL),
+    (jobs.personal_data_retention, accounts.PERSONAL_DATA_RETENTION_SQL),
 ]
 
 
