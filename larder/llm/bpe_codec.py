@@ -168,18 +168,34 @@ def encode_text(text: Column, tokenizer_path: str) -> Column:
     return encode(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def text_of(ids: np.ndarray, tokens: list[bytes]) -> str:
+    """The text of token ids, special tokens included."""
+    return b"".join(map(tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
 def decode_ids(ids: Column, tokenizer_path: str) -> Column:
     """The text of token ids as :func:`encode_text` returns them, special tokens included; NULL gives an empty text."""
 
     @F.arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
         tokens = token_strings(tokenizer_path)
-        return pa.array(
-            (
-                b"".join(map(tokens.__getitem__, np.frombuffer(x.as_py(), "<u4").tolist())).decode("utf-8", "replace")
-                for x in batch
-            ),
-            pa.string(),
-        )
+        return pa.array((text_of(np.frombuffer(x.as_py(), "<u4"), tokens) for x in batch), pa.string())
 
     return decode(F.coalesce(ids, F.lit(b"")))
+
+
+def round_trip(text: Column, tokenizer_path: str) -> Column:
+    """(ids, decoded): what :func:`encode_text` and then :func:`decode_ids` give, from one Python worker instead of two."""
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder, tokens, ids, decoded = chunk_encoder(tokenizer_path), token_strings(tokenizer_path), [], []
+        for group in _groups(texts):
+            encoded = encoder.encode(group)
+            # Kept as Arrow data, which takes much less memory than single objects.
+            ids.append(pa.array([x.astype("<u4").tobytes() for x in encoded], pa.binary()))
+            decoded.append(pa.array([text_of(x, tokens) for x in encoded], pa.string()))
+        columns = [pa.concat_arrays([pa.array([], kind), *parts]) for kind, parts in ((pa.binary(), ids), (pa.string(), decoded))]
+        return pa.StructArray.from_arrays(columns, ["ids", "decoded"])
+
+    return both(F.coalesce(text, F.lit("")).cast("binary"))

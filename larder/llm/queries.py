@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.bpe_codec import decode_ids, encode_text
+from larder.llm.bpe_codec import round_trip
 from larder.llm.centroid_clusters import cluster_vectors
 from larder.llm.common import scratch_folder, table
 from larder.llm.decontaminate import contamination_report
@@ -70,13 +70,12 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to byte-level BPE ids and decoded again, as digests."""
     path = vocabulary_file("byte_bpe_50k.json")
-    encoded = table(spark, folder, "documents").select("doc_id", encode_text(F.col("text"), path).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_ids(F.col("ids"), path).alias("decoded"))
-    return decoded.select(
+    coded = table(spark, folder, "documents").select("doc_id", round_trip(F.col("text"), path).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -10,10 +10,11 @@ import re
 import time
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from larder.llm import queries
-from larder.llm.bpe_codec import ChunkEncoder
+from larder.llm.bpe_codec import ChunkEncoder, encode_text, round_trip
 from larder.llm.id_files import ids_of
 from larder.llm.secret_scan import find_secrets
 from larder.llm.tokenizer_files import vocabulary_file
@@ -56,6 +57,14 @@ def test_scan_time_grows_with_the_text(text, findings):
     assert time.process_time() - start < 20
 
 
+def test_one_pass_round_trip_equals_two(spark):
+    path = vocabulary_file("byte_bpe_50k.json")
+    docs = spark.createDataFrame([("tea & bread",), (None,), ("",), ("é<|endoftext|>" * 9,)], "text string")
+    ids = encode_text(F.col("text"), path)
+    for row in docs.select(round_trip(F.col("text"), path).alias("both"), ids.alias("ids"), "text").collect():
+        assert row.both.ids == row.ids and row.both.decoded == (row.text or "")
+
+
 def test_constants_reach_names_through_others():
     text = 'K = "q8Zr-41xTT"\nL = K + "mmPw-07-zZ9"\nK = "other-Value-1"\ndb_password = L'
     found = [text[start:end] for kind, start, end, _ in find_secrets(text) if kind == "named"]
