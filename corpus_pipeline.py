@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.bpe_codec import decode_ids, encode_text
+from larder.llm.bpe_codec import round_trip
 from larder.llm.common import free_name, stored, table
 from larder.llm.decontaminate import decontaminate
 from larder.llm.queries import held_out
@@ -54,12 +54,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document's token ids, and whether they decode to its exact text."""
     path = vocabulary_file("byte_bpe_50k.json")
-    encoded = docs.select("doc_id", "text", encode_text(F.col("text"), path).alias("ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", "text", round_trip(F.col("text"), path).alias("coded"))
+    return coded.select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        (decode_ids(F.col("ids"), path) == F.coalesce("text", F.lit(""))).alias("exact"),
+        (F.length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        "coded.ids",
+        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("exact"),
     )
 
 
