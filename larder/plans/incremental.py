@@ -180,7 +180,9 @@ class OrderFactMerge:
         values = [F.col(name) for name in base.columns if name != "order_id"]
         newest = store.rows("versions", later).groupBy("order_id").agg(F.max_by(F.struct(*values), BATCH).alias("_last"))
         newest = newest.select("order_id", "_last.*")
-        return base.join(newest.select("order_id"), "order_id", "left_anti").unionByName(newest)
+        rest = base.join(newest.select("order_id"), "order_id", "left_anti")
+        # Dealt out anew (few rows): Spark 4.1 wrongly joins a union on the key by which both its inputs are partitioned.
+        return rest.unionByName(newest.repartition(int(base.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
     def compact(self) -> None:
         """Gather all batches in one, so that readers have fewer to merge. Worth it after some hundred refreshes."""
