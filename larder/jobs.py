@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import accounts as acc
 from larder.operators import approx as approx_ops
+from larder.operators import customer_master as master
 from larder.operators import customers as cust
 from larder.operators import feed_audit as audit
 from larder.operators import history as hist
@@ -25,14 +26,17 @@ from larder.operators import orders as ords
 from larder.operators import products as prods
 from larder.operators import quality as qual
 from larder.operators import recommendations as recs
+from larder.operators import revenue_audit as money
 from larder.operators import staging as stg
 from larder.operators import timeseries as ts
 from larder.plans import incremental as inc
 from larder.plans.build import MartBuild
 from larder.plans.publish import publish_layers as publish
+from larder.plans.refresh import refresh_marts as refresh
 from larder.sources.loading import column_inventory
 from larder.sources.loading import load_named_sources as load_sources
 from larder.sources.readers import SOURCE_TABLES, Sources
+from larder.sources.schemas import CUSTOMER_MASTER_CONTRACT, MART_CONTRACTS
 from larder.streaming import order_feed as feed
 
 
@@ -726,3 +730,41 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to ten active products for every buyer that they have never bought."""
     build = _plans(spark, source_dir)
     return recs.product_recommendations(build.completed_lines, build.sources.customers, build.sources.products)
+
+
+# --- merged customers, audits of revenue, the nightly run --------------------------------------
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One customer per email with all its accounts' orders, stored with the revenue fact under merged ids."""
+    build = _plans(spark, source_dir)
+    marts = build.namespace("fct_revenue")
+    survivors = stg.dedupe_customers(build.stg_customers)
+    merged = build.warehouse.write_mart(
+        master.merged_revenue(build.fct_revenue, survivors), marts, "fct_revenue_merged", MART_CONTRACTS["fct_revenue"]
+    )
+    customers = master.customer_master(build.stg_customers, survivors, merged)
+    return build.warehouse.write_mart(customers, marts, "customer_master", CUSTOMER_MASTER_CONTRACT)
+
+
+def refund_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue sold and taken back per category and month."""
+    return money.refund_rate_by_category(_lines(spark, source_dir))
+
+
+def revenue_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of the money on every order line."""
+    customers, products, orders, items = _staged(spark, source_dir)
+    return money.revenue_leakage(items, orders, products, customers)
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Volume, price and range effects behind each product's monthly change in revenue."""
+    return money.revenue_change_drivers(_lines(spark, source_dir))
+
+
+def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the marts, then refresh them from both change feeds and report what changed."""
+    build = MartBuild.open(spark, source_dir)
+    build.build()
+    return refresh(build)

@@ -185,20 +185,29 @@ def monthly_kpis(revenue_fact: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_revenue(revenue_fact: DataFrame) -> DataFrame:
-    """Monthly revenue of first-month buyers, returning buyers and orders without a customer."""
-    dated = revenue_fact.where(F.col("order_date").isNotNull()).withColumn("month", month_start("order_date"))
-    with_first = dated.join(first_order_months(revenue_fact), "customer_id", "left")
-    revenue = F.col("order_revenue")
-    zero = F.lit(0).cast(SUM_MONEY)
-
-    def part(condition):
-        return F.coalesce(F.sum(F.when(condition, revenue)), zero).cast(SUM_MONEY)
+    """Monthly revenue of first-month buyers, returning buyers and orders without a customer.
 
-    return with_first.groupBy("month").agg(
-        part(F.col("customer_id").isNotNull() & (F.col("month") == F.col("first_month"))).alias("new_revenue"),
-        part(F.col("customer_id").isNotNull() & (F.col("month") > F.col("first_month"))).alias("returning_revenue"),
-        part(F.col("customer_id").isNull()).alias("unattributed_revenue"),
+    Revenue is summed per customer and month first. A customer then has one
+    row per month at most, so a window finds the first of them without a join,
+    however many orders one account places.
+    """
+    monthly = (
+        revenue_fact.where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", month_start("order_date").alias("month"))
+        .agg(F.sum("order_revenue").cast(SUM_MONEY).alias("revenue"))
     )
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
+    buyer = (
+        F.when(F.col("customer_id").isNull(), "unattributed")
+        .when(F.col("month") == first_month, "new")
+        .otherwise("returning")
+    )
+
+    def part(kind: str):
+        revenue = F.sum(F.when(F.col("_buyer") == kind, F.col("revenue")))
+        return F.coalesce(revenue, F.lit(0).cast(SUM_MONEY)).cast(SUM_MONEY).alias(f"{kind}_revenue")
+
+    return monthly.withColumn("_buyer", buyer).groupBy("month").agg(part("new"), part("returning"), part("unattributed"))
 
 
 def top_customers_by_revenue(history: DataFrame, k: int = 100) -> DataFrame:

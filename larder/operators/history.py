@@ -52,15 +52,21 @@ def current_order_state(orders: DataFrame, order_updates: DataFrame) -> DataFram
     )
 
 
-def current_customer_profile(customers: DataFrame, customer_updates: DataFrame) -> DataFrame:
-    """Accounts with their newest profile edit applied; unknown accounts' edits ignored."""
+def current_customer_profile(
+    customers: DataFrame, customer_updates: DataFrame, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Accounts with their newest profile edit applied; unknown accounts' edits ignored.
+
+    ``keep`` names further columns of the accounts that no edit changes.
+    """
     newest = newest_per_key(distinct_changes(customer_updates), "customer_id", PROFILE_COLUMNS)
     edits = newest.select("customer_id", "updated_at", *[F.col(c).alias(f"_e_{c}") for c in PROFILE_COLUMNS])
-    joined = customers.select("customer_id", *PROFILE_COLUMNS).join(edits, "customer_id", "left")
+    joined = customers.select("customer_id", *PROFILE_COLUMNS, *keep).join(edits, "customer_id", "left")
     edited = F.col("updated_at").isNotNull()
     return joined.select(
         "customer_id",
         *[F.when(edited, F.col(f"_e_{c}")).otherwise(F.col(c)).alias(c) for c in PROFILE_COLUMNS],
+        *keep,
         "updated_at",
     )
 

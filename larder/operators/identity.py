@@ -7,8 +7,8 @@ propagation: every round, each email takes the smallest label among its
 accounts, each account the smallest label among its emails, and then the
 label of its label (pointer jumping, so chains shrink geometrically). The
 label steps are grouped ``min`` aggregations, partially aggregated before
-their shuffles, so an email shared by a large share of all accounts does not
-gather them in one task. Rounds stop when no label changes; the labels are checkpointed to
+their shuffles, and joined back so that adaptive execution can split an email
+or a person with a large share of all accounts. Rounds stop when no label changes; the labels are checkpointed to
 the shared checkpoint folder every round, which keeps the plan small and
 lets a lost executor recompute only the last round.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import normalize_text
+from larder.functions.layout import own_shuffle
 from larder.session import ensure_checkpoint_dir
 
 
@@ -40,7 +41,7 @@ def connected_accounts(accounts: DataFrame, links: DataFrame, max_rounds: int =
     labels = accounts.select("customer_id", F.col("customer_id").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         email_labels = links.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label"))
-        offered = links.join(email_labels, "email").groupBy("customer_id").agg(F.min("label").alias("offered"))
+        offered = links.join(own_shuffle(email_labels), "email").groupBy("customer_id").agg(F.min("label").alias("offered"))
         propagated = labels.join(offered, "customer_id", "left").select(
             "customer_id",
             "label",
@@ -72,7 +73,7 @@ def customer_identity_resolution(customers: DataFrame, customer_updates: DataFra
     """One row per account: its person (smallest linked account id) and the person's number of accounts."""
     people = connected_accounts(customers.select("customer_id"), account_emails(customers, customer_updates))
     sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return people.join(sizes, "person_id").select("customer_id", "person_id", "group_size")
+    return people.join(own_shuffle(sizes), "person_id").select("customer_id", "person_id", "group_size")
 
 
 # --- Oracle SQL (DuckDB) ---

@@ -88,23 +88,37 @@ def null_counts(df: DataFrame, table_name: str, columns: tuple[str, ...]) -> Dat
     )
 
 
-def stacked_values(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """(column_name, value) for every non-NULL value of the given columns, as text."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
-    return df.select(F.inline(pairs)).where(F.col("value").isNotNull())
+def repeated_keys(columns: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """(table_name, column_name, value, n_records) for values held by more than one row; NULLs are ignored.
 
-
-def repeated_values(df: DataFrame, table_name: str, columns: tuple[str, ...]) -> DataFrame:
-    """(table_name, column_name, value, n_records) for values held by more than one row."""
-    return (
-        stacked_values(df, columns)
-        .groupBy("column_name", "value")
+    ``columns`` lists a relation's name, the relation and the column. Columns of
+    one type share one grouping, in which a value travels in its own type with
+    the number of its column; only repeated values are turned into text.
+    """
+    by_type: dict[str, list[DataFrame]] = {}
+    for number, (_, df, column) in enumerate(columns):
+        values = df.select(F.lit(number).alias("_column"), F.col(column).alias("value")).where(F.col("value").isNotNull())
+        by_type.setdefault(df.schema[column].dataType.simpleString(), []).append(values)
+    repeats = [
+        _union(values)
+        .groupBy("_column", "value")
         .agg(F.count(F.lit(1)).alias("n_records"))
         .where(F.col("n_records") > 1)
-        .select(F.lit(table_name).alias("table_name"), "column_name", "value", "n_records")
+        .select("_column", F.col("value").cast("string").alias("value"), "n_records")
+        for values in by_type.values()
+    ]
+    names = F.array(*[F.struct(F.lit(name).alias("table"), F.lit(column).alias("column")) for name, _, column in columns])
+    declared = F.get(names, F.col("_column"))
+    return _union(repeats).select(
+        declared["table"].alias("table_name"), declared["column"].alias("column_name"), "value", "n_records"
     )
 
 
+def repeated_values(df: DataFrame, table_name: str, columns: tuple[str, ...]) -> DataFrame:
+    """:func:`repeated_keys` for the columns of a single relation."""
+    return repeated_keys([(table_name, df, column) for column in columns])
+
+
 def unaccepted_values(df: DataFrame, table_name: str, column: str, accepted: tuple[str, ...]) -> DataFrame:
     """(table_name, column_name, value, n_records) per distinct non-NULL value outside the list."""
     c = F.col(column)
@@ -135,12 +149,14 @@ def check_not_null(staged: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_unique(staged: Mapping[str, DataFrame]) -> DataFrame:
     """Values repeated in a column the staging layer declares unique; NULLs ignored."""
-    frames = [
-        repeated_values(staged[name], name, unique)
-        for name, _, unique, _ in DECLARED_CHECKS
-        if name in STAGING_RELATIONS and unique
-    ]
-    return _union(frames)
+    return repeated_keys(
+        [
+            (name, staged[name], column)
+            for name, _, unique, _ in DECLARED_CHECKS
+            if name in STAGING_RELATIONS
+            for column in unique
+        ]
+    )
 
 
 def check_accepted_values(staged: Mapping[str, DataFrame]) -> DataFrame:
@@ -159,10 +175,9 @@ def suite_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> Dat
 
     Each relation is scanned once for its not-null and accepted-values checks
     (one aggregate of conditional counts), and the uniqueness checks of all
-    relations share one grouping over stacked (relation, column, value) rows.
+    relations share one grouping for each type of key.
     """
     frames = []
-    stacked = []
     declared_unique = []
     for name, not_null, unique, accepted in DECLARED_CHECKS:
         if name not in relations:
@@ -183,21 +198,14 @@ def suite_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> Dat
                 F.col("failures").cast("long").alias("failures"),
             )
         )
-        if unique:
-            stacked.append(stacked_values(df, unique).withColumn("table_name", F.lit(name)))
-            declared_unique.extend((name, c) for c in unique)
-    if stacked:
-        values = stacked[0]
-        for frame in stacked[1:]:
-            values = values.unionByName(frame)
+        declared_unique.extend((name, df, c) for c in unique)
+    if declared_unique:
         repeats = (
-            values.groupBy("table_name", "column_name", "value")
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1)
+            repeated_keys(declared_unique)
             .groupBy("table_name", "column_name")
             .agg(F.count(F.lit(1)).alias("_repeats"))
         )
-        declared = spark.createDataFrame(declared_unique, "table_name string, column_name string")
+        declared = spark.createDataFrame([(n, c) for n, _, c in declared_unique], "table_name string, column_name string")
         frames.append(
             declared.join(repeats, ["table_name", "column_name"], "left").select(
                 "table_name",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import normalize_text
+from larder.functions.layout import own_shuffle
 from larder.sources.schemas import STAGING_EXPRESSIONS
 
 
@@ -53,9 +54,9 @@ def dedupe_customers(customers: DataFrame) -> DataFrame:
     Accounts whose normalised emails are equal form a group; the survivor has
     the earliest ``created_at`` (NULL counts as latest), then the lowest id.
     Accounts without an email survive themselves. The survivor is found with
-    one grouped ``min`` per email (partially aggregated before the shuffle, so
-    an email shared by a third of all accounts costs no more than any other)
-    and joined back to the accounts.
+    one grouped ``min`` per email, partially aggregated before the shuffle.
+    Only emails of several accounts are joined back; the join can split an
+    email that a large part of all accounts share.
     """
     keyed = customers.select(
         "customer_id",
@@ -77,8 +78,9 @@ def dedupe_customers(customers: DataFrame) -> DataFrame:
             .alias("_survivor"),
             F.count(F.lit(1)).alias("_size"),
         )
+        .where(F.col("_size") > 1)
     )
-    joined = keyed.join(survivors, "_email", "left")
+    joined = keyed.join(own_shuffle(survivors), "_email", "left")
     return joined.select(
         "customer_id",
         F.coalesce(F.col("_survivor"), F.col("customer_id")).alias("survivor_id"),

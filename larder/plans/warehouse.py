@@ -105,12 +105,16 @@ class Warehouse:
         ``bucket_by=(n, column)`` hash-buckets the table on ``column``, so
         later joins and groupings on it read co-located rows without a shuffle.
         The rows are first hash-partitioned the same way, so each bucket is
-        written by one task as one file.
+        written by one task as one file. Rows of a partitioned table are
+        gathered by partition, so that each gets few files; adaptive execution
+        splits partitions that are too large for one task.
         """
         self.ensure_namespace(namespace)
         target = qualified(namespace, name)
         if bucket_by:
             df = df.repartition(bucket_by[0], bucket_by[1])
+        elif partition_by:
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.format("parquet").mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

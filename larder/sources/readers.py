@@ -6,6 +6,7 @@ steps reach the Parquet reader through Catalyst.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,8 +140,8 @@ def read_csv_source(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def read_csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The header row of a CSV delivery, read by Spark (one line)."""
+    """The column names in the first line of a CSV delivery, quoted or not."""
     first = spark.read.text(path).limit(1).collect()
     if not first:
         return []
-    return [name.strip() for name in first[0][0].split(",")]
+    return [name.strip() for name in next(csv.reader([first[0][0]]))]

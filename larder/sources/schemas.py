@@ -173,6 +173,13 @@ MART_CONTRACTS: dict[str, T.StructType] = {
     ),
 }
 
+# Contract of the customers merged by email.
+CUSTOMER_MASTER_CONTRACT = _schema(
+    "customer_id BIGINT, first_name STRING, last_name STRING, email STRING, city STRING, created_at DATE, "
+    "accounts BIGINT, total_orders BIGINT, lifetime_revenue DECIMAL(38,2), first_order_date DATE, "
+    "last_order_date DATE, customer_segment STRING"
+)
+
 # Schema of the order fact shared by the full build and the incremental refreshes.
 FCT_ORDERS_SCHEMA = _schema(
     "order_id BIGINT, customer_id BIGINT, order_date DATE, status STRING, item_count BIGINT, "

@@ -12,6 +12,7 @@ from larder import jobs
 from larder.operators import (
     accounts,
     approx,
+    customer_master,
     customers,
     feed_audit,
     history,
@@ -19,10 +20,11 @@ from larder.operators import (
     orders,
     products,
     quality,
+    revenue_audit,
     staging,
     timeseries,
 )
-from larder.plans import build
+from larder.plans import build, refresh
 from larder.sources import loading
 from larder.streaming import order_feed
 from tests.conftest import assert_same_rows, data_dir
@@ -113,6 +115,11 @@ PAIRS = [
     (jobs.revenue_restatement, feed_audit.REVENUE_RESTATEMENT_SQL),
     (jobs.customer_monthly_snapshot, accounts.CUSTOMER_MONTHLY_SNAPSHOT_SQL),
     (jobs.personal_data_retention, accounts.PERSONAL_DATA_RETENTION_SQL),
+    (jobs.customer_master, customer_master.CUSTOMER_MASTER_SQL),
+    (jobs.refund_rate_by_category, revenue_audit.REFUND_RATE_BY_CATEGORY_SQL),
+    (jobs.revenue_leakage, revenue_audit.REVENUE_LEAKAGE_SQL),
+    (jobs.revenue_change_drivers, revenue_audit.REVENUE_CHANGE_DRIVERS_SQL),
+    (jobs.refresh_marts, refresh.REFRESH_MARTS_SQL),
 ]
 
 

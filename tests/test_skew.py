@@ -10,10 +10,21 @@ from pyspark.sql import functions as F
 
 from larder.operators import orders as ords
 from larder.operators import products as prods
+from larder.operators.staging import dedupe_customers
 from larder.sources.schemas import RAW_SCHEMAS
 
 LOADED = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
+# Settings under which partitions as small as a test's count as skewed.
+SPLIT_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextlib.contextmanager
 def settings(spark, values):
@@ -64,15 +75,7 @@ def hot_shop(spark):
 
 def test_hot_product_join_is_split_and_complete(spark):
     orders, lines, products = hot_shop(spark)
-    skew = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, skew):
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
         joined = ords.completed_lines(orders, lines, products)
         revenue = ords.fct_revenue(joined)
         rows = revenue.collect()
@@ -84,3 +87,20 @@ def test_hot_product_join_is_split_and_complete(spark):
         pairs = prods.product_pairs(joined)
         hot_pairs = pairs.where("product_a = 1").agg(F.sum("orders")).first()[0]
         assert hot_pairs == 3000 * 2
+
+
+def test_shared_email_is_split_between_tasks(spark):
+    # Made-up accounts: a third of them share one email.
+    accounts = spark.range(6000).select(
+        F.col("id").alias("customer_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("shop@example.org"))
+        .otherwise(F.concat(F.lit("a"), (F.col("id") / 2).cast("long").cast("string"), F.lit("@example.org")))
+        .alias("email"),
+        F.lit(dt.date(2024, 1, 1)).alias("created_at"),
+    )
+    with settings(spark, SPLIT_SMALL_PARTITIONS):
+        mapped = dedupe_customers(accounts)
+        rows = mapped.collect()
+        assert "skew=true" in mapped._jdf.queryExecution().executedPlan().toString()
+    assert len(rows) == 6000
+    assert {(r.survivor_id, r.group_size) for r in rows if r.customer_id % 3 == 0} == {(0, 2000)}
