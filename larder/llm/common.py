@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +13,35 @@ from pyspark.sql import functions as F
 from larder.session import shared_dir
 
 
+#: Where the folders named inside a ``scratch_folders`` block are noted.
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def scratch_folders() -> Iterator[list[str]]:
+    """The scratch folders named inside the block, in order, for :func:`remove_folders` once they have served."""
+    made: list[str] = []
+    before = _noted.set(made)
+    try:
+        yield made
+    finally:
+        _noted.reset(before)
+
+
+def remove_folders(spark: SparkSession, made: list[str]) -> None:
+    """Delete scratch folders that this run made."""
+    for folder in made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A folder of its own on shared storage that does not exist yet."""
-    return f"{shared_dir(spark)}/larder-{name}-{uuid.uuid4().hex}"
+    folder = f"{shared_dir(spark)}/larder-{name}-{uuid.uuid4().hex}"
+    noted = _noted.get()
+    if noted is not None:
+        noted.append(folder)
+    return folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

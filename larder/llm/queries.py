@@ -98,12 +98,12 @@ SITE_RULES = (
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page with its host and path, the site rule that decides, and the verdict."""
     pages = table(spark, folder, "pages").select(
-        "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
+        "page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )
     judged = pages.select(
         "*",
         matching_rule(F.col("host"), F.col("path"), SITE_RULES).alias("site"),
-        url_terms(F.col("host"), F.col("path")).alias("terms"),
+        url_terms(F.col("url")).alias("terms"),
     )
     return judged.select(
         "page_id",

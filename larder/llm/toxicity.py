@@ -139,24 +139,29 @@ class ExampleIndex:
         weights = (1 + np.log(np.array(list(counts.values()), float))) * self.idf[terms]
         return terms, weights / np.linalg.norm(weights)
 
-    def nearest(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """(places, cosines) of the k examples with the highest cosine above 0, ties to the smaller id."""
+    def nearest(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(places, cosines, labels) of the k examples with the highest cosine above 0.
+
+        Where more examples than fit are equally near, the places left go to
+        the smaller ids, but vote with the mean label of all of them.
+        """
         terms, weights = self.weigh(counts)
         runs, of_term = ranges(self.term_begins[terms], self.term_begins[terms + 1])
         factors, blocks = weights[of_term], self.run_blocks[runs]
         bounds = np.bincount(blocks, factors * self.run_highest[runs], self.blocks)
         chosen = np.zeros(self.blocks, bool)
         chosen[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        places, cosines = self._best(runs[chosen[blocks]], factors[chosen[blocks]])
+        best = self._best(runs[chosen[blocks]], factors[chosen[blocks]])
+        cosines = best[1]
         # A little slack, as the bound and the cosine are rounded differently.
         floor = cosines[-1] * (1 - 1e-9) if len(cosines) == self.k else 0.0
         needed = (bounds > 0) & (bounds >= floor)
         if not (needed & ~chosen).any():
-            return places, cosines
+            return best
         return self._best(runs[needed[blocks]], factors[needed[blocks]])
 
-    def _best(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(places, cosines) of the k best examples in the ``runs``, whose weights count ``factors`` times."""
+    def _best(self, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(places, cosines, labels) of the k best examples in the ``runs``, whose weights count ``factors`` times."""
         entries, of_run = ranges(self.run_begins[runs], self.run_begins[runs + 1])
         # Only the blocks of the runs have a slot for each of their examples.
         present = np.flatnonzero(np.bincount(self.run_blocks[runs], minlength=self.blocks))
@@ -167,20 +172,22 @@ class ExampleIndex:
         filled = np.flatnonzero(scores)
         found = present[filled // BLOCK_EXAMPLES] * BLOCK_EXAMPLES + filled % BLOCK_EXAMPLES
         cosines = scores[filled]
-        rounded = cosines.round(12)
+        rounded, labels = cosines.round(12), self.labels[found]
         if len(found) > self.k:  # ties with the last rank stay in until the sort
-            near = rounded >= np.partition(rounded, -self.k)[-self.k]
-            found, cosines, rounded = found[near], cosines[near], rounded[near]
+            last = np.partition(rounded, -self.k)[-self.k]
+            near = rounded >= last
+            found, cosines, rounded, labels = found[near], cosines[near], rounded[near], labels[near]
+            labels[rounded == last] = labels[rounded == last].mean()
         best = np.lexsort((self.labels[found], self.ids[found], -rounded))[: self.k]
-        return found[best], cosines[best]
+        return found[best], cosines[best], labels[best]
 
     def judge(self, text: str) -> Judgement:
         """Score and evidence of one text; the prior alone if it shares no term with an example."""
         counts = self.known.count(text)
         if not counts or not len(self.ids):
             return Judgement(self.prior, [], [])
-        places, cosines = self.nearest(counts)
-        votes = PRIOR_WEIGHT * self.prior + float(cosines @ self.labels[places])
+        places, cosines, labels = self.nearest(counts)
+        votes = PRIOR_WEIGHT * self.prior + float(cosines @ labels)
         return Judgement(
             min(1.0, votes / (PRIOR_WEIGHT + float(cosines.sum()))), self.ids[places].tolist(), cosines.tolist()
         )

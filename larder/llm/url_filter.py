@@ -1,7 +1,7 @@
 """URL filter: host and path rules first, then a weighted vocabulary.
 
-One Aho-Corasick pass finds all vocabulary terms of a URL's host and path. A
-term counts only where no letter or digit touches it. One strict term rejects
+One Aho-Corasick pass finds all vocabulary terms of a whole URL, from its
+scheme to its fragment. A term counts only where no letter or digit touches it. One strict term rejects
 a URL, and so do several different soft terms.
 """
 
@@ -20,14 +20,19 @@ from larder.llm.common import lower_ascii
 
 #: Terms that reject a URL on their own.
 STRICT_TERMS = (
-    "camgirls", "casino", "escorts", "hardcore", "hentai", "milf", "nsfw", "porn", "porno", "pornhub",
-    "sexcam", "slots", "viagra", "warez", "xvideos", "xxx",
+    "blowjob", "bukkake", "camgirls", "camsex", "casino", "casinos", "creampie", "cumshot", "deepthroat", "escorts",
+    "fickfilme", "gangbang", "gluecksspiel", "hardcore", "hentai", "milf", "milfs", "nsfw", "porn", "porno", "pornhub",
+    "pornos", "redtube", "sexcam", "sexcams", "sexkontakte", "sexshop", "slots", "tragaperras", "upskirt", "viagra",
+    "warez", "xhamster", "xnxx", "xvideos", "xxx", "youporn",
 )
 #: Terms that reject a URL together with another one.
 SOFT_TERMS = (
-    "ads", "adult", "bet", "bets", "betting", "bonus", "cams", "cheap", "cialis", "clicks", "crack", "dating", "drugs",
-    "erotic", "farm", "free", "gambling", "hot", "jackpot", "keygen", "loans", "naked", "nude", "pharmacy", "pills",
-    "poker", "popup", "replica", "sex", "sexy", "singles", "spam", "torrent", "track", "tracker", "win", "x",
+    "ads", "adult", "apuestas", "bet", "bets", "betting", "bingo", "blackjack", "bonus", "cams", "cheap", "cialis",
+    "clicks", "crack", "cracked", "dating", "desnuda", "desnudas", "drogen", "drogue", "drugs", "erotic", "erotica",
+    "erotik", "erotique", "escort", "farm", "fetish", "free", "gambling", "hot", "jackpot", "keygen", "kinky", "levitra",
+    "loans", "nackt", "naked", "nude", "nudes", "payday", "pharmacy", "pills", "poker", "popup", "replica", "roulette",
+    "serialz", "sex", "sexe", "sexo", "sexy", "singles", "spam", "spins", "sportwetten", "steroids", "strip", "torrent",
+    "torrents", "track", "tracker", "webcam", "win",
 )
 SOFT_LIMIT = 2
 
@@ -83,10 +88,8 @@ def terms_in(text: str, terms: tuple[str, ...]) -> set[str]:
     }
 
 
-def url_terms(
-    host: Column, path: Column, strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS
-) -> Column:
-    """(strict, soft): how many different terms of each kind the URL holds."""
+def url_terms(url: Column, strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS) -> Column:
+    """(strict, soft): how many different terms of each kind the URL holds; none for NULL."""
     strict, soft = tuple(strict), tuple(soft)
 
     @F.arrow_udf("struct<strict: int, soft: int>")
@@ -96,7 +99,7 @@ def url_terms(
             [pa.array([a for a, _ in hits], pa.int32()), pa.array([b for _, b in hits], pa.int32())], ["strict", "soft"]
         )
 
-    return count(F.concat(host, lower_ascii(path)))
+    return count(lower_ascii(url))
 
 
 def vocabulary_verdict(terms: Column, soft_limit: int = SOFT_LIMIT) -> Column:

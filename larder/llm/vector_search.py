@@ -106,7 +106,8 @@ def top_inner_products(
     exact; they must fit 64 bits. A query is not its own result, nor are other
     rows with its id; ties go to the smaller id. Rows with a NULL id, a NULL
     vector, or a NULL or non-finite component take no part. Of repeated rows
-    each is a candidate, and the query is answered once. Shorter vectors are
+    each is a candidate, and the query is answered once, for the smallest of
+    its vectors if they differ. Shorter vectors are
     filled up with zeros.
     """
     usable = vectors.select(
@@ -141,7 +142,8 @@ def top_inner_products(
                     [{"needed": needed * (1 - SLACK), "queries": row["vectors"], "query_ids": row["ids"], "floors": floors.tobytes()}]
                 )
 
-    asked = _pack(rows.where("is_query").dropDuplicates(["id"]), dims, QUERY_VECTORS)
+    smallest = F.min(F.struct("vector", "length")).alias("smallest")
+    asked = _pack(rows.where("is_query").groupBy("id").agg(smallest).select("id", "smallest.*"), dims, QUERY_VECTORS)
     query_blocks = stored(
         asked.mapInArrow(with_floors, "needed double, queries binary, query_ids binary, floors binary"), "queries"
     )
