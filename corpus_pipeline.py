@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the stage before it kept. A stage's output
 is written as Parquet and read again before the next one starts, so a lost
-executor costs at most the work of one stage.
+executor costs at most the work of one stage. What a stage stored on its way
+is removed once its output is there, and its input with it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.bpe_codec import round_trip
-from larder.llm.common import free_name, stored, table
+from larder.llm.common import free_name, remove_folders, scratch_folders, stored, table
 from larder.llm.decontaminate import decontaminate
 from larder.llm.queries import held_out
 from larder.llm.secret_scan import redact_secrets
@@ -74,7 +75,11 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents in ``folder``."""
-    docs = table(spark, folder, "documents")
+    docs, served = table(spark, folder, "documents"), []
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name)
+        with scratch_folders() as made:
+            docs = stored(stage(spark, docs, folder), name)
+        *helpers, output = made  # the output is stored last
+        remove_folders(spark, served + helpers)
+        served = [output]
     return docs
