@@ -104,3 +104,13 @@ def test_shared_email_is_split_between_tasks(spark):
         assert "skew=true" in mapped._jdf.queryExecution().executedPlan().toString()
     assert len(rows) == 6000
     assert {(r.survivor_id, r.group_size) for r in rows if r.customer_id % 3 == 0} == {(0, 2000)}
+
+
+def test_lines_of_a_task_do_not_grow_with_the_table(spark):
+    orders, lines, products = hot_shop(spark)
+    few = ords.completed_lines(orders, lines, products, rows_per_task=300)
+    for df in (few, prods.order_products(few)):
+        sizes = [r["count"] for r in df.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+        assert sum(sizes) == 9000
+        assert max(sizes) < 900
+    assert ords.fct_revenue(few).count() == 3000
