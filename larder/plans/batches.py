@@ -37,19 +37,23 @@ class BatchStore:
         bases = [i for i, row in enumerate(commits) if row.is_base]
         return commits[bases[-1] :] if bases else commits
 
+    def committed(self) -> tuple[list[str], dict[str, str]]:
+        """The batches that count, oldest first, and how far the last of them read the sources."""
+        commits = self._commits()
+        return [row.batch for row in commits], dict(commits[-1].marks) if commits else {}
+
     def batches(self) -> list[str]:
         """The batches that count, oldest first."""
-        return [row.batch for row in self._commits()]
+        return self.committed()[0]
 
     def marks(self) -> dict[str, str]:
         """How far the sources were read by the last batch."""
-        commits = self._commits()
-        return dict(commits[-1].marks) if commits else {}
+        return self.committed()[1]
 
-    def begin(self) -> str:
-        """The name of a new batch; names sort in the order of their batches."""
-        commits = self._commits()
-        number = int(commits[-1].batch.split("-")[0]) + 1 if commits else 0
+    def begin(self, batches: list[str] | None = None) -> str:
+        """The name of a new batch after these, by default after all that count; names sort in the order of their batches."""
+        earlier = self.batches() if batches is None else batches
+        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 0
         return f"{number:08d}-{uuid.uuid4().hex[:12]}"
 
     def write(self, df: DataFrame, part: str, batch: str) -> DataFrame:

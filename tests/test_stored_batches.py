@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
@@ -54,11 +55,15 @@ def day(n: int) -> dt.date:
     return dt.date(2025, 1, n)
 
 
+def things(spark) -> ExtractHistory:
+    return ExtractHistory(BatchStore(Warehouse.open(spark), f"extracts_{new_run_id()[-8:]}", "things"), "id", ("name", "size"))
+
+
 def test_history_closes_what_changed_or_vanished(spark, monkeypatch):
     def extract(*rows):
         return spark.createDataFrame(list(rows), "id long, name string, size int")
 
-    history = ExtractHistory(BatchStore(Warehouse.open(spark), f"extracts_{new_run_id()[-8:]}", "things"), "id", ("name", "size"))
+    history = things(spark)
     history.apply(extract((1, "a", None), (2, "b", 5)), day(1))
     second = extract((1, "a", None), (2, "B", 5), (3, None, None))
     for writes in (1, 2):  # steps, commit
@@ -79,3 +84,41 @@ def test_history_closes_what_changed_or_vanished(spark, monkeypatch):
         (2, "B", 5, day(4), None, True),
         (3, None, None, day(2), day(4), False),
     ]
+
+
+def test_an_extract_is_compared_with_one_read_of_the_stored_steps(spark, monkeypatch):
+    plans, write = [], BatchStore.write
+
+    def noted(self, df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(self, df, *args)
+
+    monkeypatch.setattr(BatchStore, "write", noted)
+    history = things(spark)
+    for n, name in enumerate("abc", 1):
+        history.apply(spark.createDataFrame([(1, name, n)], "id long, name string, size int"), day(n))
+    assert [plan.count("things_steps") for plan in plans] == [0, 1, 1]
+
+
+def test_history_of_repeated_and_missing_keys(spark):
+    def extract(*rows):
+        return spark.createDataFrame(list(rows), "id long, name string, size int")
+
+    history = things(spark)
+    history.apply(extract((None, "x", 1), (5, "a", 1), (5, "b", 2), (6, None, None), (7, "", 0)), day(1))
+    history.apply(extract((None, "x", 1), (5, "a", 1), (5, "b", 2), (6, None, None)), day(2))
+    history.apply(extract(), day(3))
+    history.apply(extract((5, "a", 1), (7, "", 0)), day(4))
+    found = [(r.id, r.name, r.size, r.valid_from, r.valid_to) for r in history.history().collect()]
+    assert Counter(found) == {
+        (None, "x", 1, day(1), None): 1,
+        (None, "x", 1, day(2), None): 1,
+        (5, "a", 1, day(1), day(2)): 2,
+        (5, "a", 1, day(2), day(3)): 2,
+        (5, "a", 1, day(4), None): 1,
+        (5, "b", 2, day(1), day(2)): 2,
+        (5, "b", 2, day(2), day(3)): 2,
+        (6, None, None, day(1), day(3)): 1,
+        (7, "", 0, day(1), day(2)): 1,
+        (7, "", 0, day(4), None): 1,
+    }
