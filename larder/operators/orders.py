publish_layers: size the uniqueness checks and stored lines by their rows

Symptom: Publishing spilled to disk while it looked for repeated keys, and stored lines were sorted in a fixed number of tasks however many there were.
Evidence: With 4 million lines, a 1.6 GB heap and 8 shuffle partitions, the grouping of all declared keys spilled 56 MB to disk (1,074 MB in memory), and lines already joined by order were shuffled again into 8 buckets; 436 MB were shuffled in all (Spark's event log).
Fix: The row counts known from the build set how many tasks group the keys. Stored lines get as many buckets as the join by order has tasks, at most about 250,000 delivered lines each, so they stay where the join left them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 911 -> 924 s, shuffle 2.79 -> 2.78 GB, spill 0.53 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 772 -> 201 MB; at 6 GB of input CPU 3754 -> 3320 s, shuffle 27.90 -> 17.46 GB, spill 3.48 -> 0.00 GB, read 17.96 -> 18.80 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 772 -> 638 MB; with hot keys, at 1 GB of input CPU 970 -> 819 s, shuffle 2.68 -> 2.67 GB, spill 0.99 -> 0.45 GB, read 3.06 -> 3.06 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 1848 -> 1814 MB.

@@ -52,16 +52,22 @@ def completed_order_lines(orders: DataFrame, order_items: DataFrame) -> DataFram
 
 
 def completed_lines(
-    orders: DataFrame, order_items: DataFrame, products: DataFrame, rows_per_task: int = ROWS_PER_TASK
+    orders: DataFrame,
+    order_items: DataFrame,
+    products: DataFrame,
+    rows_per_task: int = ROWS_PER_TASK,
+    line_count: int | None = None,
 ) -> DataFrame:
     """Every line of a completed order whose product is known, with its line total.
 
     Inner joins: a completed order without lines and a line with an unknown
     (or NULL) product are both dropped. Repeated line rows stay, one output
-    row per copy. Lines are counted first: the join by order, and groupings by
-    order after it, get about ``rows_per_task`` lines a task however many there are.
+    row per copy. Lines are counted first, unless ``line_count`` tells their number:
+    the join by order, and groupings by order after it, get about ``rows_per_task``
+    lines a task however many there are.
     """
-    tasks = tasks_for(order_items.count(), order_items.sparkSession.sparkContext.defaultParallelism, rows_per_task)
+    rows = order_items.count() if line_count is None else line_count
+    tasks = tasks_for(rows, order_items.sparkSession.sparkContext.defaultParallelism, rows_per_task)
     o = completed_orders(orders).select("order_id", "customer_id", "order_date", "status")
     li = order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
     p = products.select("product_id", "product_name", "category")

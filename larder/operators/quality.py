@@ -10,12 +10,14 @@ turns failures into an error for pipelines that must stop.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.columns import hours_between, line_total
+from larder.functions.layout import ROWS_PER_TASK, by_key, tasks_for
 from larder.sources.schemas import ACCEPTED_CATEGORIES, ACCEPTED_STATUSES, SUM_MONEY
 
 NOT_NULL = "not_null"
@@ -88,24 +90,32 @@ def null_counts(df: DataFrame, table_name: str, columns: tuple[str, ...]) -> Dat
     )
 
 
-def repeated_keys(columns: list[tuple[str, DataFrame, str]]) -> DataFrame:
+def repeated_keys(
+    columns: list[tuple[str, DataFrame, str]], rows: Mapping[str, int] | None = None, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """(table_name, column_name, value, n_records) for values held by more than one row; NULLs are ignored.
 
     ``columns`` lists a relation's name, the relation and the column. Columns of
     one type share one grouping, in which a value travels in its own type with
     the number of its column; only repeated values are turned into text.
+
+    Where ``rows`` tells how many rows each relation has, a task gets about
+    ``rows_per_task`` values, however many there are.
     """
     by_type: dict[str, list[DataFrame]] = {}
-    for number, (_, df, column) in enumerate(columns):
+    sizes: Counter[str] = Counter()
+    for number, (name, df, column) in enumerate(columns):
+        sizes[df.schema[column].dataType.simpleString()] += rows[name] if rows else 0
         values = df.select(F.lit(number).alias("_column"), F.col(column).alias("value")).where(F.col("value").isNotNull())
         by_type.setdefault(df.schema[column].dataType.simpleString(), []).append(values)
+    parallelism = columns[0][1].sparkSession.sparkContext.defaultParallelism
     repeats = [
-        _union(values)
+        by_key(_union(values), "value", tasks_for(sizes[kind], parallelism, rows_per_task))
         .groupBy("_column", "value")
         .agg(F.count(F.lit(1)).alias("n_records"))
         .where(F.col("n_records") > 1)
         .select("_column", F.col("value").cast("string").alias("value"), "n_records")
-        for values in by_type.values()
+        for kind, values in by_type.items()
     ]
     names = F.array(*[F.struct(F.lit(name).alias("table"), F.lit(column).alias("column")) for name, _, column in columns])
     declared = F.get(names, F.col("_column"))
@@ -166,7 +176,9 @@ def check_accepted_values(staged: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def suite_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> DataFrame:
+def suite_report(
+    spark: SparkSession, relations: Mapping[str, DataFrame], rows: Mapping[str, int] | None = None
+) -> DataFrame:
     """Evaluate every declared check over the built relations.
 
     Relations missing from ``relations`` are skipped. One row per check:
@@ -175,7 +187,8 @@ def suite_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> Dat
 
     Each relation is scanned once for its not-null and accepted-values checks
     (one aggregate of conditional counts), and the uniqueness checks of all
-    relations share one grouping for each type of key.
+    relations share one grouping for each type of key, laid out by the number
+    of ``rows`` of each relation where the caller knows it.
     """
     frames = []
     declared_unique = []
@@ -201,7 +214,7 @@ def suite_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> Dat
         declared_unique.extend((name, df, c) for c in unique)
     if declared_unique:
         repeats = (
-            repeated_keys(declared_unique)
+            repeated_keys(declared_unique, rows)
             .groupBy("table_name", "column_name")
             .agg(F.count(F.lit(1)).alias("_repeats"))
         )

@@ -17,6 +17,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.functions.layout import ROWS_PER_TASK, tasks_for
 from larder.operators import customers as cust
 from larder.operators import orders as ords
 from larder.operators import products as prods
@@ -141,9 +142,24 @@ class MartBuild:
             return df
         return self.warehouse.write_table(df, self.namespace(name), self.stored_name(name), bucket_by=bucket_by)
 
+    @cached_property
+    def line_count(self) -> int:
+        """Rows of the staged order lines."""
+        return self.stg_order_items.count()
+
+    @property
+    def _lines_per_task(self) -> int:
+        """Half as many where they are stored: the task then sorts its lines for the join and again for their bucket."""
+        return ROWS_PER_TASK // 2 if self.stored else ROWS_PER_TASK
+
     def _order_buckets(self) -> int:
-        """Buckets of tables keyed by order: the session's shuffle partition count."""
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        """Buckets of tables keyed by order: as many as the join by order has tasks.
+
+        That is the session's shuffle partition count, or more where that would
+        leave too many lines to sort in one task.
+        """
+        tasks = tasks_for(self.line_count, self.spark.sparkContext.defaultParallelism, self._lines_per_task)
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), tasks or 0)
 
     def _mart(self, name: str, df: DataFrame) -> DataFrame:
         if not self.stored:
@@ -154,10 +170,12 @@ class MartBuild:
 
     @cached_property
     def completed_lines(self) -> DataFrame:
-        # Bucketed by order so the revenue fact groups co-located lines without a shuffle.
+        # Bucketed by order, as the join leaves them, so the revenue fact groups co-located lines without a shuffle.
         return self._table(
             "completed_lines",
-            ords.completed_lines(self.stg_orders, self.stg_order_items, self.stg_products),
+            ords.completed_lines(
+                self.stg_orders, self.stg_order_items, self.stg_products, self._lines_per_task, self.line_count
+            ),
             bucket_by=(self._order_buckets(), "order_id"),
         )
 

@@ -43,7 +43,7 @@ def publish_layers(
         "relation_name string, namespace string, row_count bigint",
     )
     checked = {name: build.published(name) for name, *_ in DECLARED_CHECKS if name in published}
-    report = suite_report(spark, checked) if checked else spark.createDataFrame(
+    report = suite_report(spark, checked, counts) if checked else spark.createDataFrame(
         [], "table_name string, column_name string, check_name string, failures bigint, status string"
     )
     stored_report = build.warehouse.write_table(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from larder.operators.quality import repeated_keys
+from larder.plans import build
 from larder.plans.publish import publish_layers
 from tests.conftest import data_dir
 
@@ -25,3 +27,30 @@ def test_failing_checks_fail_the_run_but_keep_the_tables(spark):
     assert result.report.count() == 67
     assert spark.catalog.tableExists("qa_marts.fct_revenue")
     assert spark.catalog.tableExists("qa_staging.stg_orders")
+
+
+def test_keys_are_grouped_in_as_many_tasks_as_their_number_needs(spark):
+    often = [(7, "a")] * 5 + [(None, None)] * 3
+    one = spark.createDataFrame([*often, (8, ""), (8, ""), (9, "b")], "id long, name string")
+    other = spark.createDataFrame([(7, "a"), (10, None)], "id long, name string")
+    columns = [("one", one, "id"), ("one", one, "name"), ("other", other, "id")]
+    found = repeated_keys(columns, {"one": 11, "other": 2}, rows_per_task=1)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [value" in plan and "], 13" in plan and "], 11" in plan
+    expected = [("one", "id", "7", 5), ("one", "id", "8", 2), ("one", "name", "", 2), ("one", "name", "a", 5)]
+    assert sorted(map(tuple, found.collect())) == expected
+    assert sorted(map(tuple, repeated_keys(columns).collect())) == expected
+
+
+def test_stored_lines_get_more_buckets_as_they_grow(spark, monkeypatch):
+    def stored():
+        made = build.MartBuild.open(spark, data_dir("sf0.001"), staging_views=False)
+        revenue = sorted(map(tuple, made.fct_revenue.collect()), key=str)
+        table = f"{made.namespace('completed_lines')}.completed_lines"
+        described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        return made.line_count, int(described["Num Buckets"]), revenue
+
+    lines, buckets, revenue = stored()
+    assert buckets == 8
+    monkeypatch.setattr(build, "ROWS_PER_TASK", 2 * (lines // 10))
+    assert stored() == (lines, -(-lines // (lines // 10)), revenue)
