@@ -54,3 +54,17 @@ def test_stored_lines_get_more_buckets_as_they_grow(spark, monkeypatch):
     assert buckets == 8
     monkeypatch.setattr(build, "ROWS_PER_TASK", 2 * (lines // 10))
     assert stored() == (lines, -(-lines // (lines // 10)), revenue)
+
+
+def test_a_build_counts_its_lines_once(spark, monkeypatch):
+    counted, row_count = [], build.Warehouse.row_count
+
+    def noted(self, namespace, name):
+        counted.append(name)
+        return row_count(self, namespace, name)
+
+    monkeypatch.setattr(build.Warehouse, "row_count", noted)
+    made = build.MartBuild.open(spark, data_dir("sf0.001"))
+    report = {r.relation_name: r.row_count for r in made.build().collect()}
+    assert sorted([*counted, "stg_order_items"]) == sorted(report)
+    assert report["stg_order_items"] == made.published("stg_order_items").count()
